@@ -10,7 +10,6 @@ run side by side in the same passes; a problem is identified by the values of
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -239,7 +238,7 @@ def hash_seed_centroids(
 
 def _uniform(seed: Column, step: int, key: Column) -> Column:
     """A reproducible uniform number in (0, 1) from a seed, a step and a point key."""
-    bits = F.xxhash64(seed, F.lit(step), key) & F.lit((1 << 52) - 1)
+    bits = F.xxhash64(seed, F.lit(step), key).bitwiseAND(F.lit((1 << 52) - 1))
     return (bits.cast("double") + F.lit(0.5)) / F.lit(float(1 << 52))
 
 
@@ -288,6 +287,7 @@ def best_of_restarts(
     seed: int = 42,
     problem: Sequence[str] = (),
     max_iter: int = 300,
+    drop_short: bool = False,
 ) -> tuple[KMeansResult, dict]:
     """k-means++ with several restarts run side by side; the least inertia wins per problem.
 
@@ -299,8 +299,9 @@ def best_of_restarts(
     seeds = [seed + i for i in range(restarts)]
     starts = kmeans_plus_plus_starts(points, key, features, k, seeds, problem)
     short = [kk for kk, c in starts.items() if len(c) < k]
-    if short:
+    if short and not drop_short:
         raise ValueError(f"fewer than {k} distinct points for k-means in {short[:3]}")
+    starts = {kk: c for kk, c in starts.items() if len(c) >= k}
     runs = points.withColumn("run", F.explode(F.array(*[F.lit(int(s)) for s in seeds])))
     res = lloyd(runs, features, starts, problem=problem + ["run"], max_iter=max_iter, eps=0.0)
     best: dict = {}
@@ -317,6 +318,3 @@ def empty_or_short_check(members: Sequence[int], k: int) -> None:
     if sum(1 for m in members if m > 0) < k:
         raise ValueError(f"fewer than {k} non-empty clusters")
 
-
-def log1p_safe(x: float) -> float:
-    return math.log1p(x)
