@@ -23,16 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Inner join on `keys` where NULL keys match each other (NULL groups are groups too)."""
-    renamed = right.select(*[F.col(k).alias(f"_rk{i}") for i, k in enumerate(keys)],
-                           *[c for c in right.columns if c not in keys])
-    cond = None
-    for i, k in enumerate(keys):
-        c = F.col(k).eqNullSafe(F.col(f"_rk{i}"))
-        cond = c if cond is None else cond & c
-    return left.join(renamed, cond, "inner").drop(*[f"_rk{i}" for i in range(len(keys))])
+from marketseg.operators.joins import join_null_safe
 
 
 def exact_medians(
@@ -70,7 +61,7 @@ def exact_medians(
             break
         state = _narrow(rows, state, groups, buckets, max_rows).cache()
 
-    inside = _null_safe_join(rows, state, groups).where(
+    inside = join_null_safe(rows, state, groups).where(
         (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
     )
     distinct = inside.groupBy(*groups, "_v", "_below", "_r1", "_r2", "n").agg(F.count("*").alias("_c"))
@@ -92,7 +83,7 @@ def _narrow(rows: DataFrame, state: DataFrame, groups: list[str], buckets: int,
     wide = (F.col("_inside") > max_rows) & (F.col("_lo") < F.col("_hi"))
     active = state.where(wide)
     done = state.where(~wide)
-    joined = _null_safe_join(rows, active, groups).where(
+    joined = join_null_safe(rows, active, groups).where(
         (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
     )
     width = F.col("_hi") - F.col("_lo")
@@ -100,7 +91,7 @@ def _narrow(rows: DataFrame, state: DataFrame, groups: list[str], buckets: int,
     hist = joined.withColumn("_b", bucket).groupBy(*groups, "_b").agg(
         F.count("*").alias("_c"), F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax")
     )
-    hist = _null_safe_join(hist, active.select(*groups, "n", "_below", "_r1", "_r2"), groups)
+    hist = join_null_safe(hist, active.select(*groups, "n", "_below", "_r1", "_r2"), groups)
     w = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
     hist = hist.withColumn("_end", F.col("_below") + F.sum("_c").over(w) - 1).withColumn(
         "_start", F.col("_end") - F.col("_c") + 1
