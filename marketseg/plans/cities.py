@@ -11,6 +11,8 @@ from marketseg.operators.kmeans import best_of_restarts, empty_or_short_check, h
 from marketseg.operators.labels import label_by_rank, legend_position
 from marketseg.operators.quantiles import exact_medians
 from marketseg.plans import offers as offer_jobs
+from marketseg.plans.districts import PARSE_VALUE_SQL
+from marketseg.plans.offers import CLEAN_CTE_SQL, LATEST_CTE_SQL, MONTHLY_CLEAN_CTE_SQL, MONTHLY_CTE_SQL, SALE_CTE_SQL
 from marketseg.plans.tables import CITY_LABELS, read_table
 from marketseg.session import materialize, work_dir
 from marketseg.sources.statistics import read_statistics_table, unit_code
@@ -246,3 +248,46 @@ def monthly_city_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assigned.join(labels.select("snapshot_date", "cluster", "tier", "segment"), ["snapshot_date", "cluster"]).select(
         "snapshot_date", "city", "median_unit_price", "median_wages_per_sqm", F.col("tier").cast("int"), "segment"
     )
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+
+WAGES_CTE_SQL = f"""wages AS (
+  SELECT s.city, s.official_name, CAST(w.unit_code AS BIGINT) AS code,
+         {PARSE_VALUE_SQL} AS gross_wage,
+         round_even({PARSE_VALUE_SQL} * 0.72::DOUBLE * 100, 0) / 100 AS net_wage
+  FROM wage_stats w JOIN city_slugs s ON w.unit_name = s.official_name
+  WHERE {PARSE_VALUE_SQL} IS NOT NULL)"""
+
+AFFORDABILITY_CTE_SQL = """aff AS (
+  SELECT c.*, w.net_wage, c.unit_price / w.net_wage AS wages_per_sqm
+  FROM clean c JOIN wages w ON c.city = w.city)"""
+
+CITY_NET_WAGES_SQL = f"""
+WITH {WAGES_CTE_SQL}
+SELECT * FROM wages"""
+
+OFFER_AFFORDABILITY_SQL = f"""
+WITH {SALE_CTE_SQL}, {LATEST_CTE_SQL}, {CLEAN_CTE_SQL}, {WAGES_CTE_SQL}, {AFFORDABILITY_CTE_SQL}
+SELECT id, city, unit_price, net_wage, wages_per_sqm FROM aff"""
+
+CITY_AFFORDABILITY_SQL = f"""
+WITH {SALE_CTE_SQL}, {LATEST_CTE_SQL}, {CLEAN_CTE_SQL}, {WAGES_CTE_SQL}, {AFFORDABILITY_CTE_SQL}
+SELECT city, count(*) AS offers, median(unit_price) AS median_unit_price,
+       median(wages_per_sqm) AS median_wages_per_sqm, avg(latitude) AS mean_latitude,
+       avg(longitude) AS mean_longitude, max(net_wage) AS net_wage
+FROM aff GROUP BY city"""
+
+UNMATCHED_OFFER_CITIES_SQL = f"""
+WITH {SALE_CTE_SQL}, {LATEST_CTE_SQL}, {CLEAN_CTE_SQL}, {WAGES_CTE_SQL}
+SELECT city, count(*) AS offers FROM clean
+WHERE NOT EXISTS (SELECT 1 FROM wages w WHERE w.city = clean.city)
+GROUP BY city"""
+
+MONTHLY_CITY_AFFORDABILITY_SQL = f"""
+WITH {SALE_CTE_SQL}, {MONTHLY_CTE_SQL}, {MONTHLY_CLEAN_CTE_SQL}, {WAGES_CTE_SQL},
+g AS (
+  SELECT c.city, c.snapshot_date, count(*) AS offers, median(c.unit_price / w.net_wage) AS m
+  FROM mclean c JOIN wages w ON c.city = w.city GROUP BY c.city, c.snapshot_date)
+SELECT g.city, g.snapshot_date, g.offers, g.m AS median_wages_per_sqm, g.m - p.m AS change
+FROM g LEFT JOIN g p ON p.city = g.city AND p.snapshot_date = CAST(g.snapshot_date - INTERVAL 1 MONTH AS DATE)"""

@@ -7,8 +7,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketseg.functions.numbers import net_wage, parse_decimal_text, parse_status, ratio_with_infinity, round_half_even
-from marketseg.functions.text import district_label, is_upper_case_name
+from marketseg.functions.numbers import (
+    PLAIN_DECIMAL, net_wage, parse_decimal_text, parse_status, ratio_with_infinity, round_half_even,
+)
+from marketseg.functions.text import UNICODE_SPACE, district_label, is_upper_case_name
 from marketseg.operators.kmeans import empty_or_short_check, hash_seed_centroids, lloyd, standardize
 from marketseg.operators.labels import label_by_rank
 from marketseg.plans.tables import DISTRICT_LABELS
@@ -138,7 +140,7 @@ class DistrictSegmentation:
     def __init__(self, measured: DataFrame, k: int = DISTRICT_K, seed: int = DISTRICT_SEED,
                  max_iter: int = MAX_UPDATES, eps: float = SHIFT_EPS, labels=DISTRICT_LABELS):
         self.k, self.seed, self.max_iter, self.eps, self.labels_text = k, seed, max_iter, eps, labels
-        feats = measured.withColumn("log_transactions", F.log1p("transactions"))
+        feats = measured.withColumn("log_transactions", F.log(F.lit(1.0) + F.col("transactions")))
         scaled, stats = standardize(feats, DISTRICT_FEATURES, DISTRICT_Z)
         self.points = materialize(scaled)
         self.stats = stats.first()
@@ -257,3 +259,130 @@ def segment_districts(spark: SparkSession, tables_dir: str) -> DataFrame:
     seg.table().write.parquet(f"{out}/districts")
     seg.centroids_real().withColumn("passes", F.lit(seg.result.passes[()])).write.parquet(f"{out}/centroids")
     return spark.read.parquet(f"{out}/districts")
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+
+NORMALIZED_TEXT_SQL = f"replace(regexp_replace(value_text, '{UNICODE_SPACE}+', '', 'g'), ',', '.')"
+VALID_VALUE_SQL = f"regexp_matches({NORMALIZED_TEXT_SQL}, '{PLAIN_DECIMAL}')"
+PARSE_VALUE_SQL = f"CASE WHEN {VALID_VALUE_SQL} THEN TRY_CAST({NORMALIZED_TEXT_SQL} AS DOUBLE) END"
+UPPER_NAME_SQL = "(unit_name = upper(unit_name) AND unit_name <> lower(unit_name))"
+
+STATS_CTE_SQL = """coded AS (
+  SELECT 'flat_sale_stats' AS source, CAST(unit_code AS BIGINT) AS code, unit_code, unit_name, value_text
+  FROM flat_sale_stats
+  UNION ALL SELECT 'floor_area_stats', CAST(unit_code AS BIGINT), unit_code, unit_name, value_text FROM floor_area_stats
+  UNION ALL SELECT 'wage_stats', CAST(unit_code AS BIGINT), unit_code, unit_name, value_text FROM wage_stats)"""
+
+DISTRICT_ROWS_CTE_SQL = f"""districts_only AS (
+  SELECT * FROM coded WHERE code <> 0 AND unit_name IS NOT NULL AND NOT {UPPER_NAME_SQL})"""
+
+MEASURES_CTE_SQL = f"""parsed AS (
+  SELECT source, code, unit_name, {PARSE_VALUE_SQL} AS value FROM districts_only),
+m AS (
+  SELECT f.code, f.unit_name AS name, f.value AS transactions, a.value AS total_area, w.value AS gross_wage,
+         round_even(w.value * 0.72::DOUBLE * 100, 0) / 100 AS net_wage
+  FROM parsed f
+  JOIN parsed a ON a.code = f.code AND a.source = 'floor_area_stats'
+  JOIN parsed w ON w.code = f.code AND w.source = 'wage_stats'
+  WHERE f.source = 'flat_sale_stats' AND f.value >= 10),
+m2 AS (SELECT *, total_area / transactions AS mean_area FROM m),
+dm AS (
+  SELECT code, name, transactions, total_area, gross_wage, net_wage, mean_area,
+         round_even(CASE WHEN mean_area = 0 AND 12 * net_wage = 0 THEN NULL
+                         ELSE 12 * net_wage / mean_area END * 100, 0) / 100 AS income_per_area
+  FROM m2
+  WHERE code IS NOT NULL AND name IS NOT NULL AND transactions IS NOT NULL AND total_area IS NOT NULL
+    AND gross_wage IS NOT NULL AND net_wage IS NOT NULL AND mean_area IS NOT NULL
+    AND NOT (mean_area = 0 AND 12 * net_wage = 0))"""
+
+FEATURES_CTE_SQL = """f AS (SELECT code, ln(1 + transactions) AS log_transactions, mean_area FROM dm),
+st AS (
+  SELECT avg(log_transactions) AS m1,
+         CASE WHEN coalesce(stddev_pop(log_transactions), 0) = 0 THEN 1 ELSE stddev_pop(log_transactions) END AS s1,
+         avg(mean_area) AS m2,
+         CASE WHEN coalesce(stddev_pop(mean_area), 0) = 0 THEN 1 ELSE stddev_pop(mean_area) END AS s2
+  FROM f),
+z AS (
+  SELECT code, log_transactions, mean_area, (log_transactions - m1) / s1 AS z_log_transactions,
+         (mean_area - m2) / s2 AS z_mean_area
+  FROM f, st)"""
+
+SEEDS_CTE_SQL = """seeds AS (
+  SELECT CAST(row_number() OVER (ORDER BY md5('42:' || CAST(code AS VARCHAR)), code) - 1 AS INTEGER) AS cluster,
+         code, z_log_transactions, z_mean_area
+  FROM z ORDER BY md5('42:' || CAST(code AS VARCHAR)), code LIMIT 3),
+sp AS (
+  SELECT max(CASE WHEN cluster = 0 THEN z_log_transactions END) AS c0x, max(CASE WHEN cluster = 0 THEN z_mean_area END) AS c0y,
+         max(CASE WHEN cluster = 1 THEN z_log_transactions END) AS c1x, max(CASE WHEN cluster = 1 THEN z_mean_area END) AS c1y,
+         max(CASE WHEN cluster = 2 THEN z_log_transactions END) AS c2x, max(CASE WHEN cluster = 2 THEN z_mean_area END) AS c2y
+  FROM seeds),
+d AS (
+  SELECT code, z_log_transactions, z_mean_area,
+         (z_log_transactions - c0x) * (z_log_transactions - c0x) + (z_mean_area - c0y) * (z_mean_area - c0y) AS d0,
+         (z_log_transactions - c1x) * (z_log_transactions - c1x) + (z_mean_area - c1y) * (z_mean_area - c1y) AS d1,
+         (z_log_transactions - c2x) * (z_log_transactions - c2x) + (z_mean_area - c2y) * (z_mean_area - c2y) AS d2
+  FROM z, sp),
+a AS (
+  SELECT code, z_log_transactions, z_mean_area,
+         CAST(CASE WHEN d0 <= d1 AND d0 <= d2 THEN 0 WHEN d1 <= d2 THEN 1 ELSE 2 END AS INTEGER) AS cluster,
+         least(d0, d1, d2) AS distance
+  FROM d)"""
+
+DROP_ROLLUP_UNITS_SQL = f"""
+WITH {STATS_CTE_SQL}, {DISTRICT_ROWS_CTE_SQL}
+SELECT source, code, unit_name, value_text FROM districts_only"""
+
+PARSE_STATISTIC_VALUES_SQL = f"""
+WITH {STATS_CTE_SQL}
+SELECT source, code, value_text, {PARSE_VALUE_SQL} AS value,
+       CASE WHEN value_text IS NULL THEN 'null' WHEN {VALID_VALUE_SQL} THEN 'ok' ELSE 'invalid' END AS status
+FROM coded"""
+
+LOAD_DISTRICT_STATISTICS_SQL = f"""
+WITH {STATS_CTE_SQL},
+p AS (SELECT source, code, unit_name, {PARSE_VALUE_SQL} AS value FROM coded),
+u AS (
+  SELECT code,
+         coalesce(max(unit_name) FILTER (WHERE source = 'flat_sale_stats'),
+                  max(unit_name) FILTER (WHERE source = 'floor_area_stats'),
+                  max(unit_name) FILTER (WHERE source = 'wage_stats')) AS name,
+         max(value) FILTER (WHERE source = 'flat_sale_stats') AS transactions,
+         max(value) FILTER (WHERE source = 'floor_area_stats') AS total_area,
+         max(value) FILTER (WHERE source = 'wage_stats') AS gross_wage
+  FROM p GROUP BY code)
+SELECT code, name, transactions, total_area, gross_wage,
+       code = 0 OR coalesce(name = upper(name) AND name <> lower(name), false) AS is_rollup
+FROM u"""
+
+DISTRICT_MEASURES_SQL = f"""
+WITH {STATS_CTE_SQL}, {DISTRICT_ROWS_CTE_SQL}, {MEASURES_CTE_SQL}
+SELECT * FROM dm"""
+
+TOP_VOLUME_DISTRICTS_SQL = f"""
+WITH {STATS_CTE_SQL}, {DISTRICT_ROWS_CTE_SQL}, {MEASURES_CTE_SQL}
+SELECT CAST(row_number() OVER (ORDER BY transactions DESC, code) AS INTEGER) AS rank, code, name,
+       replace(replace(replace(name, 'Powiat m. st. ', ''), 'Powiat m. ', ''), 'Powiat ', '') AS label,
+       transactions, mean_area
+FROM dm ORDER BY transactions DESC, code LIMIT 6"""
+
+STANDARDIZE_DISTRICT_FEATURES_SQL = f"""
+WITH {STATS_CTE_SQL}, {DISTRICT_ROWS_CTE_SQL}, {MEASURES_CTE_SQL}, {FEATURES_CTE_SQL}
+SELECT * FROM z"""
+
+DISTRICT_SEED_CENTROIDS_SQL = f"""
+WITH {STATS_CTE_SQL}, {DISTRICT_ROWS_CTE_SQL}, {MEASURES_CTE_SQL}, {FEATURES_CTE_SQL}, {SEEDS_CTE_SQL}
+SELECT cluster, code, z_log_transactions, z_mean_area FROM seeds"""
+
+ASSIGN_NEAREST_CENTROID_SQL = f"""
+WITH {STATS_CTE_SQL}, {DISTRICT_ROWS_CTE_SQL}, {MEASURES_CTE_SQL}, {FEATURES_CTE_SQL}, {SEEDS_CTE_SQL}
+SELECT code, cluster, distance FROM a"""
+
+UPDATE_CENTROIDS_ONCE_SQL = f"""
+WITH {STATS_CTE_SQL}, {DISTRICT_ROWS_CTE_SQL}, {MEASURES_CTE_SQL}, {FEATURES_CTE_SQL}, {SEEDS_CTE_SQL},
+g AS (SELECT cluster, count(*) AS members, avg(z_log_transactions) AS mx, avg(z_mean_area) AS my FROM a GROUP BY cluster)
+SELECT s.cluster, coalesce(g.members, 0) AS members, coalesce(g.mx, 0.0) AS z_log_transactions,
+       coalesce(g.my, 0.0) AS z_mean_area,
+       (s.z_log_transactions - coalesce(g.mx, 0.0)) * (s.z_log_transactions - coalesce(g.mx, 0.0))
+       + (s.z_mean_area - coalesce(g.my, 0.0)) * (s.z_mean_area - coalesce(g.my, 0.0)) AS shift
+FROM seeds s LEFT JOIN g ON g.cluster = s.cluster"""

@@ -115,8 +115,10 @@ def rejected_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
         .when((area <= alo) | (area >= ahi), F.lit("area"))
         .when(up.isNull() | (up <= lo) | (up >= hi), F.lit("unit_price"))
     )
+    sm = F.col("square_meters")
+    shown = F.when(sm.isNull() | (sm == 0), F.lit(None).cast("double")).otherwise(F.col("price") / sm)
     return latest.where(~_in_bounds()).select(
-        "id", "city", "price", "square_meters", up.alias("unit_price"), reason.alias("reason")
+        "id", "city", "price", "square_meters", shown.alias("unit_price"), reason.alias("reason")
     )
 
 
@@ -147,7 +149,7 @@ def snapshot_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     up = F.try_divide(price, area)
     lo, hi = UNIT_PRICE_BOUNDS
     alo, ahi = AREA_BOUNDS
-    has_values = price.isNotNull() & ~F.isnan(price) & area.isNotNull() & ~F.isnan(area)
+    has_values = price.isNotNull() & area.isNotNull()
     fails = ~F.coalesce((up > lo) & (up < hi) & (area > alo) & (area < ahi), F.lit(False))
     late = F.col("loaded_at") >= late_threshold(snapshot_date(F.col("file_name")))
     per_line = rows.groupBy("file_name", "row_no").agg(
@@ -214,3 +216,120 @@ def offer_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max_by("price", "snapshot_date").alias("last_price"),
         F.count_if("_chg").alias("price_changes"),
     )
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+# Each constant states, over the tables registered as views under their own
+# names, what the job of the same name returns. Tests compare the two.
+
+SNAPSHOT_DATE_VALID_SQL = r"""coalesce(
+    regexp_full_match(string_split(regexp_replace(file_name, '\.csv$', ''), '_')[3], '[0-9]{4}')
+    AND regexp_full_match(string_split(regexp_replace(file_name, '\.csv$', ''), '_')[4], '[0-9]{1,2}')
+    AND TRY_CAST(string_split(regexp_replace(file_name, '\.csv$', ''), '_')[4] AS INTEGER) BETWEEN 1 AND 12,
+    false)"""
+
+SNAPSHOT_DATE_SQL = f"""CASE WHEN {SNAPSHOT_DATE_VALID_SQL}
+    THEN make_date(TRY_CAST(string_split(regexp_replace(file_name, '\\.csv$', ''), '_')[3] AS INTEGER),
+                   TRY_CAST(string_split(regexp_replace(file_name, '\\.csv$', ''), '_')[4] AS INTEGER), 1)
+    ELSE DATE '2024-01-01' END"""
+
+SALE_CTE_SQL = f"""sale AS (
+  SELECT *, {SNAPSHOT_DATE_SQL} AS snapshot_date
+  FROM offer_snapshots WHERE NOT contains(file_name, 'rent'))"""
+
+LATEST_CTE_SQL = """latest AS (
+  SELECT id, file_name, row_no, city, snapshot_date, price, square_meters, latitude, longitude, loaded_at
+  FROM sale
+  QUALIFY row_number() OVER (PARTITION BY id
+                             ORDER BY snapshot_date DESC, loaded_at DESC, row_no DESC, file_name DESC) = 1)"""
+
+IN_BOUNDS_SQL = """coalesce(NOT isnan(price) AND NOT isnan(square_meters)
+    AND square_meters > 10 AND square_meters < 500
+    AND price / square_meters > 1000 AND price / square_meters < 50000, false)"""
+
+
+def clean_cte_sql(name: str, source: str) -> str:
+    return f"""{name} AS (
+  SELECT id, city, snapshot_date, price, square_meters AS area, price / square_meters AS unit_price,
+         CASE WHEN isnan(latitude) THEN NULL ELSE latitude END AS latitude,
+         CASE WHEN isnan(longitude) THEN NULL ELSE longitude END AS longitude
+  FROM {source} WHERE {IN_BOUNDS_SQL})"""
+
+
+CLEAN_CTE_SQL = clean_cte_sql("clean", "latest")
+
+MONTHLY_CTE_SQL = """mv AS (
+  SELECT id, file_name, row_no, city, snapshot_date, price, square_meters, latitude, longitude, loaded_at
+  FROM sale
+  QUALIFY row_number() OVER (PARTITION BY id, snapshot_date
+                             ORDER BY loaded_at DESC, row_no DESC, file_name DESC) = 1)"""
+
+MONTHLY_CLEAN_CTE_SQL = clean_cte_sql("mclean", "mv")
+
+SNAPSHOT_FILE_DATES_SQL = f"""
+SELECT file_name, contains(file_name, 'rent') AS is_rental, {SNAPSHOT_DATE_SQL} AS snapshot_date,
+       {SNAPSHOT_DATE_VALID_SQL} AS date_from_name, count(*) AS rows
+FROM offer_snapshots GROUP BY file_name"""
+
+LOAD_OFFER_SNAPSHOTS_SQL = f"""
+WITH {SALE_CTE_SQL}
+SELECT file_name, row_no, id, city, snapshot_date,
+       CASE WHEN isnan(price) THEN NULL ELSE price END AS price,
+       CASE WHEN isnan(square_meters) THEN NULL ELSE square_meters END AS area,
+       CASE WHEN isnan(latitude) THEN NULL ELSE latitude END AS latitude,
+       CASE WHEN isnan(longitude) THEN NULL ELSE longitude END AS longitude, loaded_at
+FROM sale"""
+
+KEEP_LATEST_OFFERS_SQL = f"""
+WITH {SALE_CTE_SQL}, {LATEST_CTE_SQL}
+SELECT * FROM latest"""
+
+FILTER_PRICE_OUTLIERS_SQL = f"""
+WITH {SALE_CTE_SQL}, {LATEST_CTE_SQL}, {CLEAN_CTE_SQL}
+SELECT * FROM clean"""
+
+COUNT_CLEAN_OFFERS_SQL = f"""
+WITH {SALE_CTE_SQL}, {LATEST_CTE_SQL}, {CLEAN_CTE_SQL}
+SELECT (SELECT count(*) FROM sale) AS sale_rows, (SELECT count(*) FROM latest) AS offers_latest,
+       (SELECT count(*) FROM clean) AS offers_clean"""
+
+REJECTED_OFFERS_SQL = f"""
+WITH {SALE_CTE_SQL}, {LATEST_CTE_SQL}
+SELECT id, city, price, square_meters,
+       CASE WHEN square_meters IS NULL OR square_meters = 0 THEN NULL ELSE price / square_meters END AS unit_price,
+       CASE WHEN square_meters IS NULL OR isnan(square_meters) THEN 'missing_area'
+            WHEN price IS NULL OR isnan(price) THEN 'missing_price'
+            WHEN square_meters <= 10 OR square_meters >= 500 THEN 'area'
+            ELSE 'unit_price' END AS reason
+FROM latest WHERE NOT {IN_BOUNDS_SQL}"""
+
+SNAPSHOT_QUALITY_REPORT_SQL = f"""
+SELECT file_name, count(*) AS rows, count(*) - count(DISTINCT row_no) AS repeated_lines,
+       count(*) FILTER (WHERE id IS NULL) AS null_id,
+       count(*) FILTER (WHERE city IS NULL) AS null_city,
+       count(*) FILTER (WHERE price IS NULL) AS null_price,
+       count(*) FILTER (WHERE isnan(price)) AS nan_price,
+       count(*) FILTER (WHERE square_meters IS NULL) AS null_area,
+       count(*) FILTER (WHERE latitude IS NULL OR longitude IS NULL) AS null_position,
+       count(*) FILTER (WHERE price IS NOT NULL AND square_meters IS NOT NULL AND NOT {IN_BOUNDS_SQL}) AS out_of_bounds,
+       count(*) FILTER (WHERE loaded_at >= ({SNAPSHOT_DATE_SQL} + INTERVAL 1 MONTH + INTERVAL 30 DAY)
+                                           AT TIME ZONE 'UTC') AS late_rows
+FROM offer_snapshots GROUP BY file_name"""
+
+MONTHLY_CITY_PRICES_SQL = f"""
+WITH {SALE_CTE_SQL}, {MONTHLY_CTE_SQL}, {MONTHLY_CLEAN_CTE_SQL}
+SELECT city, snapshot_date, count(*) AS offers, median(unit_price) AS median_unit_price,
+       avg(unit_price) AS mean_unit_price
+FROM mclean WHERE city IS NOT NULL GROUP BY city, snapshot_date"""
+
+OFFER_LIFETIMES_SQL = f"""
+WITH {SALE_CTE_SQL}, {MONTHLY_CTE_SQL},
+lagged AS (
+  SELECT id, city, snapshot_date, CASE WHEN isnan(price) THEN NULL ELSE price END AS price,
+         lag(CASE WHEN isnan(price) THEN NULL ELSE price END) OVER (PARTITION BY id ORDER BY snapshot_date) AS prev
+  FROM mv)
+SELECT id, arg_max_null(city, snapshot_date) AS city, min(snapshot_date) AS first_seen,
+       max(snapshot_date) AS last_seen, count(*) AS months,
+       arg_min_null(price, snapshot_date) AS first_price, arg_max_null(price, snapshot_date) AS last_price,
+       count(*) FILTER (WHERE prev IS NOT NULL AND price IS NOT NULL AND prev <> price) AS price_changes
+FROM lagged GROUP BY id"""
