@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketseg.session import materialize
+from marketseg.session import materialize, small_result_jobs
 
 # Most independent problems whose centroids are broadcast in one pass.
 MAX_PROBLEMS = 100_000
@@ -122,23 +122,41 @@ def _centre_frame(points: DataFrame, problem: list[str], features: list[str], ce
     return spark.createDataFrame(rows, T.StructType(fields))
 
 
+def _sql_double(x: float) -> str:
+    return f"CAST('{float(x)!r}' AS DOUBLE)"
+
+
+def _nearest_sql(features: list[str], centres: list[list[str]]) -> tuple[str, str]:
+    """SQL text of (nearest index, its squared distance); ties go to the lowest index."""
+    dists = [
+        " + ".join(f"(`{f}` - {c}) * (`{f}` - {c})" for f, c in zip(features, centre)) for centre in centres
+    ]
+    dists = [f"({d})" for d in dists]
+    best = f"least({', '.join(dists)})" if len(dists) > 1 else dists[0]
+    cases = " ".join(f"WHEN {dists[j]} = {best} THEN {j}" for j in range(len(dists)))
+    return f"CAST(CASE {cases} END AS INT)", best
+
+
 def assign(points: DataFrame, problem: list[str], features: list[str], centres: dict) -> DataFrame:
-    """Add `cluster` and `distance` (squared) to the nearest of each problem's centres."""
+    """Add `cluster` and `distance` (squared) to the nearest of each problem's centres.
+
+    The pass is one projection written as SQL text, so building it costs a
+    single analysis however many centres there are.
+    """
     if len(centres) > MAX_PROBLEMS:
         raise ValueError(f"{len(centres)} k-means problems exceed the broadcast bound {MAX_PROBLEMS}")
     if not problem:
         (cents,) = centres.values()
-        lits = [[F.lit(float(x)) for x in c] for c in cents]
-        idx, dist = nearest(features, lits)
-        return points.withColumn("cluster", idx).withColumn("distance", dist)
+        refs = [[_sql_double(x) for x in c] for c in cents]
+        idx, dist = _nearest_sql(features, refs)
+        return points.selectExpr("*", f"{idx} AS cluster", f"{dist} AS distance")
     k = max(len(c) for c in centres.values())
     frame = F.broadcast(_centre_frame(points, problem, features, centres))
-    cols = [[F.col(f"_c{j}_{i}") for i in range(len(features))] for j in range(k)]
-    idx, dist = nearest(features, cols)
+    refs = [[f"`_c{j}_{i}`" for i in range(len(features))] for j in range(k)]
+    idx, dist = _nearest_sql(features, refs)
     joined = points.join(frame, problem, "inner")
-    return joined.withColumn("cluster", idx).withColumn("distance", dist).drop(
-        *[f"_c{j}_{i}" for j in range(k) for i in range(len(features))]
-    )
+    keep = [f"`{c}`" for c in points.select(*problem, *[c for c in points.columns if c not in problem]).columns]
+    return joined.selectExpr(*keep, f"{idx} AS cluster", f"{dist} AS distance")
 
 
 def _key(row, problem: list[str]) -> tuple:
@@ -181,12 +199,18 @@ def lloyd(
         res.trace[key] = []
     active = dict(current)
     d = len(features)
+    with small_result_jobs(pts.sparkSession):
+        _lloyd_passes(res, pts, problem, features, active, d, max_iter, eps)
+    return res
+
+
+def _lloyd_passes(res: KMeansResult, pts: DataFrame, problem: list[str], features: list[str], active: dict, d: int,
+                  max_iter: int, eps: float) -> None:
     while active:
         assigned = assign(pts, problem, features, active)
         stats = assigned.groupBy(*problem, "cluster").agg(
-            F.count("*").alias("n"),
-            F.sum("distance").alias("sse"),
-            *[F.sum(f).alias(f"s{i}") for i, f in enumerate(features)],
+            F.expr("count(1) AS n"), F.expr("sum(distance) AS sse"),
+            *[F.expr(f"sum(`{f}`) AS s{i}") for i, f in enumerate(features)],
         ).collect()
         by_key: dict = {}
         for r in stats:
@@ -214,7 +238,6 @@ def lloyd(
                 continue
             still[key] = means
         active = still
-    return res
 
 
 # ---------------------------------------------------------------- starts
@@ -262,6 +285,11 @@ def kmeans_plus_plus_starts(
     runs = points.withColumn("run", F.explode(F.array(*[F.lit(int(s)) for s in seeds])))
     runs = materialize(runs)
     keys = problem + ["run"]
+    with small_result_jobs(points.sparkSession):
+        return _plus_plus_steps(runs, keys, key, features, k)
+
+
+def _plus_plus_steps(runs: DataFrame, keys: list[str], key: str, features: list[str], k: int) -> dict:
     first = runs.groupBy(*keys).agg(
         F.min_by(F.struct(*features), _uniform(F.col("run"), 0, F.col(key))).alias("c")
     ).collect()

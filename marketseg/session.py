@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.storagelevel import StorageLevel
@@ -36,5 +37,32 @@ def materialize(df: DataFrame) -> DataFrame:
     Without one it falls back to a memory-and-disk cache.
     """
     if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+        # Cache first so the checkpoint writes without computing the plan twice,
+        # then keep the checkpointed copy cached for the reuses that follow.
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        saved = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return saved.persist(StorageLevel.MEMORY_AND_DISK)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+@contextmanager
+def small_result_jobs(spark: SparkSession):
+    """Settings for a run of many jobs whose shuffles carry only a few rows.
+
+    Iterative model fitting runs one aggregate per pass whose output is k rows
+    per problem. Adaptive re-planning and many reduce tasks only add latency
+    there, so they are switched off for the loop and restored afterwards.
+    """
+    keys = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "1"}
+    before = {k: spark.conf.get(k, None) for k in keys}
+    for k, v in keys.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
