@@ -26,9 +26,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        if math.isinf(v):
-            return v
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
@@ -45,7 +43,12 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+    def part(x):
+        if isinstance(x, float) and not math.isinf(x):
+            return f"{x:.6g}"
+        return str(x)
+
+    return tuple((x is None, str(type(x)), part(x)) for x in row)
 
 
 def rows_of_spark(df) -> tuple[list[str], list[tuple]]:
