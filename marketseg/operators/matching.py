@@ -74,4 +74,4 @@ def first_related_key(names: DataFrame, keys: DataFrame) -> DataFrame:
     empty_key = ks.where(F.col("name_key") == "").agg(F.min("code").alias("code"), one)
     every_name = nm.select("name_key", one).join(empty_key, "_j").drop("_j")
     found = name_in_key.unionByName(key_in_name).unionByName(empty_name).unionByName(every_name)
-    return found.groupBy("name_key").agg(F.min("code").alias("code"))
+    return found.where(F.col("code").isNotNull()).groupBy("name_key").agg(F.min("code").alias("code"))

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketseg.operators.joins import join_null_safe
+from marketseg.session import materialize
 
 
 def exact_medians(
@@ -59,7 +60,9 @@ def exact_medians(
         wide = state.where((F.col("_inside") > max_rows) & (F.col("_lo") < F.col("_hi")))
         if wide.isEmpty():
             break
-        state = _narrow(rows, state, groups, buckets, max_rows).cache()
+        # The state (one row per group) is cut from its lineage after every pass,
+        # since each pass reads it several times.
+        state = materialize(_narrow(rows, state, groups, buckets, max_rows))
 
     inside = join_null_safe(rows, state, groups).where(
         (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
