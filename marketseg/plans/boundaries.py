@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketseg.functions.formatting import fixed_decimals
-from marketseg.functions.text import capitalize_first, district_label, name_key
+from marketseg.functions.text import UNICODE_SPACE, capitalize_first, district_label, name_key
 from marketseg.operators.matching import containment_pairs, first_related_key
 from marketseg.operators.ordinal import add_ordinal
-from marketseg.plans.districts import district_segmentation, drop_rollups, statistics_rows
+from marketseg.plans.districts import (
+    DISTRICT_ROWS_CTE_SQL, STATS_CTE_SQL, district_segmentation, drop_rollups, statistics_rows,
+)
 from marketseg.plans.tables import TIER_COLORS, read_table
 from marketseg.session import materialize, work_dir
 from marketseg.sources.boundaries import parse_features, read_boundary_table
@@ -236,3 +238,31 @@ def display_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     districts = flats.select(F.lit("district").alias("kind"), F.col("unit_name").alias("source"),
                              district_label(F.col("unit_name")).alias("label"))
     return cities.unionByName(districts)
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+NAME_KEY_SQL = (
+    "regexp_replace(replace(replace(replace(lower(coalesce(unit_name, '')), 'powiat ', ''), 'm. st. ', ''), 'm. ', ''), "
+    f"'^{UNICODE_SPACE}+|{UNICODE_SPACE}+$', '', 'g')"
+)
+
+FLAT_KEYS_CTE_SQL = f"""keyed AS (
+  SELECT code, {NAME_KEY_SQL} AS name_key FROM districts_only WHERE source = 'flat_sale_stats')"""
+
+DUPLICATE_NAME_KEYS_SQL = f"""
+WITH {STATS_CTE_SQL}, {DISTRICT_ROWS_CTE_SQL}, {FLAT_KEYS_CTE_SQL}
+SELECT name_key, count(*) AS units, list(code ORDER BY code) AS codes, min(code) AS kept_code
+FROM keyed GROUP BY name_key HAVING count(*) >= 2"""
+
+CONTAINED_NAME_PAIRS_SQL = f"""
+WITH {STATS_CTE_SQL}, {DISTRICT_ROWS_CTE_SQL}, {FLAT_KEYS_CTE_SQL},
+k AS (SELECT DISTINCT name_key FROM keyed WHERE name_key <> '')
+SELECT a.name_key AS inner_key, b.name_key AS outer_key
+FROM k a JOIN k b ON contains(b.name_key, a.name_key) AND a.name_key <> b.name_key"""
+
+DISPLAY_NAMES_SQL = """
+SELECT 'city' AS kind, city AS source, upper(substr(city, 1, 1)) || lower(substr(city, 2)) AS label FROM city_slugs
+UNION ALL
+SELECT 'district', unit_name,
+       replace(replace(replace(unit_name, 'Powiat m. st. ', ''), 'Powiat m. ', ''), 'Powiat ', '')
+FROM flat_sale_stats WHERE unit_name IS NOT NULL"""

@@ -12,6 +12,7 @@ from marketseg.functions.dates import snapshot_date
 from marketseg.operators.dedup import latest_per_key
 from marketseg.operators.joins import join_null_safe
 from marketseg.plans import offers as offer_jobs
+from marketseg.plans.offers import LOAD_OFFER_SNAPSHOTS_SQL
 from marketseg.session import work_dir
 from marketseg.sources.sinks import latest_path, publish
 
@@ -132,3 +133,25 @@ def resume_snapshot_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
         pass
     ingest_files(spark, landing, root)
     return ingest_summary(read_ingested(spark, root))
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+LANDING_CTE_SQL = f"""landing AS ({LOAD_OFFER_SNAPSHOTS_SQL})"""
+
+REFRESH_CURRENT_OFFERS_SQL = f"""
+WITH {LANDING_CTE_SQL},
+newest AS (
+  SELECT * FROM landing
+  QUALIFY row_number() OVER (PARTITION BY id
+                             ORDER BY snapshot_date DESC, loaded_at DESC, row_no DESC, file_name DESC) = 1),
+per_id AS (
+  SELECT id, min(snapshot_date) AS first_seen, count(DISTINCT (file_name, row_no)) AS versions
+  FROM landing GROUP BY id)
+SELECT n.id, n.city, n.snapshot_date, n.price, n.area, n.latitude, n.longitude, n.loaded_at, n.file_name, n.row_no,
+       p.first_seen, p.versions
+FROM newest n JOIN per_id p ON n.id IS NOT DISTINCT FROM p.id"""
+
+RESUME_SNAPSHOT_INGEST_SQL = f"""
+WITH {LANDING_CTE_SQL}
+SELECT file_name, any_value(snapshot_date) AS snapshot_date, count(*) AS rows, max(loaded_at) AS max_loaded_at
+FROM landing GROUP BY file_name"""

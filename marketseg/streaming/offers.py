@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from marketseg.functions.dates import is_rental, late_threshold, snapshot_date
 from marketseg.operators.joins import join_null_safe
 from marketseg.plans import offers as offer_jobs
-from marketseg.plans.cities import affordability_rows, city_net_wages, city_profile
+from marketseg.plans.cities import CITY_AFFORDABILITY_SQL, affordability_rows, city_net_wages, city_profile
+from marketseg.plans.offers import LATEST_CTE_SQL, SALE_CTE_SQL
 from marketseg.session import work_dir
 from marketseg.sources.sinks import latest_path, publish, read_latest_parquet
 from marketseg.sources.snapshots import OFFER_SCHEMA
@@ -134,3 +135,21 @@ def stream_snapshot_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "stream_snapshot_arrivals")
     run_arrivals(spark, tables_dir, root, file_glob=SNAPSHOT_FILE)
     return read_latest_parquet(spark, root, "arrivals")
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+STREAM_CURRENT_OFFERS_SQL = f"""
+WITH {SALE_CTE_SQL}, {LATEST_CTE_SQL}
+SELECT id, city, snapshot_date, price, square_meters, loaded_at, row_no FROM latest"""
+
+STREAM_CITY_AFFORDABILITY_SQL = CITY_AFFORDABILITY_SQL
+
+STREAM_SNAPSHOT_ARRIVALS_SQL = f"""
+WITH {SALE_CTE_SQL},
+flagged AS (
+  SELECT snapshot_date, loaded_at,
+         loaded_at >= (snapshot_date + INTERVAL 1 MONTH + INTERVAL 30 DAY) AT TIME ZONE 'UTC' AS late
+  FROM sale)
+SELECT snapshot_date, count(*) FILTER (WHERE NOT late) AS on_time_rows, count(*) FILTER (WHERE late) AS late_rows,
+       max(loaded_at) AS max_loaded_at
+FROM flagged GROUP BY snapshot_date"""

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from marketseg.plans import cities, districts, ingest, offers
+from marketseg.plans import boundaries, cities, districts, ingest, offers
 from marketseg.streaming import offers as streaming
 from tests.conftest import data_root
 from tests.oracle import assert_same, duckdb_over
@@ -35,6 +35,14 @@ CASES = {
     "district_seed_centroids": (districts.district_seed_centroids, districts.DISTRICT_SEED_CENTROIDS_SQL),
     "assign_nearest_centroid": (districts.assign_nearest_centroid, districts.ASSIGN_NEAREST_CENTROID_SQL),
     "update_centroids_once": (districts.update_centroids_once, districts.UPDATE_CENTROIDS_ONCE_SQL),
+    "refresh_current_offers": (ingest.refresh_current_offers, ingest.REFRESH_CURRENT_OFFERS_SQL),
+    "resume_snapshot_ingest": (ingest.resume_snapshot_ingest, ingest.RESUME_SNAPSHOT_INGEST_SQL),
+    "stream_current_offers": (streaming.stream_current_offers, streaming.STREAM_CURRENT_OFFERS_SQL),
+    "stream_city_affordability": (streaming.stream_city_affordability, streaming.STREAM_CITY_AFFORDABILITY_SQL),
+    "stream_snapshot_arrivals": (streaming.stream_snapshot_arrivals, streaming.STREAM_SNAPSHOT_ARRIVALS_SQL),
+    "duplicate_name_keys": (boundaries.duplicate_name_keys, boundaries.DUPLICATE_NAME_KEYS_SQL),
+    "contained_name_pairs": (boundaries.contained_name_pairs, boundaries.CONTAINED_NAME_PAIRS_SQL),
+    "display_names": (boundaries.display_names, boundaries.DISPLAY_NAMES_SQL),
 }
 
 
