@@ -191,7 +191,7 @@ def lloyd(
     features, problem = list(features), list(problem)
     pts = points.select(*problem, *[c for c in points.columns if c not in problem])
     if cut_lineage:
-        pts = materialize(pts)
+        pts = materialize(pts, rebalance=True)
     res = KMeansResult(features=features, problem=problem, points=pts)
     current = {key: [list(map(float, c)) for c in cents] for key, cents in init.items()}
     for key in current:
@@ -265,6 +265,11 @@ def _uniform(seed: Column, step: int, key: Column) -> Column:
     return (bits.cast("double") + F.lit(0.5)) / F.lit(float(1 << 52))
 
 
+def restart_points(points: DataFrame, seeds: Sequence[int]) -> DataFrame:
+    """One copy of every point per restart seed (column `run`), with its lineage cut."""
+    return materialize(points.withColumn("run", F.explode(F.array(*[F.lit(int(s)) for s in seeds]))), rebalance=True)
+
+
 def kmeans_plus_plus_starts(
     points: DataFrame,
     key: str,
@@ -272,6 +277,7 @@ def kmeans_plus_plus_starts(
     k: int,
     seeds: Sequence[int],
     problem: Sequence[str] = (),
+    runs: DataFrame | None = None,
 ) -> dict:
     """k-means++ starting centroids for every problem and seed, computed on the executors.
 
@@ -279,11 +285,11 @@ def kmeans_plus_plus_starts(
     with probability proportional to its squared distance from the nearest
     chosen centre, using weighted sampling by the largest log(u) / D^2. Draws
     come from hashes of (seed, step, key), so they do not depend on
-    partitioning. Returns {(problem..., seed): [k centroids]}.
+    partitioning. `runs` may pass in `restart_points(points, seeds)` when the
+    caller has it already. Returns {(problem..., seed): [k centroids]}.
     """
     features, problem = list(features), list(problem)
-    runs = points.withColumn("run", F.explode(F.array(*[F.lit(int(s)) for s in seeds])))
-    runs = materialize(runs)
+    runs = restart_points(points, seeds) if runs is None else runs
     keys = problem + ["run"]
     with small_result_jobs(points.sparkSession):
         return _plus_plus_steps(runs, keys, key, features, k)
@@ -325,13 +331,13 @@ def best_of_restarts(
     """
     problem = list(problem)
     seeds = [seed + i for i in range(restarts)]
-    starts = kmeans_plus_plus_starts(points, key, features, k, seeds, problem)
+    runs = restart_points(points, seeds)
+    starts = kmeans_plus_plus_starts(points, key, features, k, seeds, problem, runs=runs)
     short = [kk for kk, c in starts.items() if len(c) < k]
     if short and not drop_short:
         raise ValueError(f"fewer than {k} distinct points for k-means in {short[:3]}")
     starts = {kk: c for kk, c in starts.items() if len(c) >= k}
-    runs = points.withColumn("run", F.explode(F.array(*[F.lit(int(s)) for s in seeds])))
-    res = lloyd(runs, features, starts, problem=problem + ["run"], max_iter=max_iter, eps=0.0)
+    res = lloyd(runs, features, starts, problem=problem + ["run"], max_iter=max_iter, eps=0.0, cut_lineage=False)
     best: dict = {}
     for rkey in res.centroids:
         pkey, run = rkey[:-1], rkey[-1]

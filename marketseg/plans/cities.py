@@ -206,10 +206,10 @@ def city_kmeans_seeded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """City tiers by seeded Lloyd k-means (hash-chosen starts), fully reproducible."""
     profile = materialize(city_affordability_frame(spark, tables_dir))
     scaled, _ = standardize(profile, CITY_FEATURES, CITY_Z)
-    scaled = materialize(scaled)
+    scaled = materialize(scaled, rebalance=True)
     seeds = hash_seed_centroids(scaled, "city", CITY_Z, CITY_K, CITY_SEED).orderBy("cluster").collect()
     init = {(): [[r[z] for z in CITY_Z] for r in seeds]}
-    res = lloyd(scaled, CITY_Z, init, max_iter=100, eps=1e-4)
+    res = lloyd(scaled, CITY_Z, init, max_iter=100, eps=1e-4, cut_lineage=False)
     empty_or_short_check(res.members[()], CITY_K)
     assigned = res.assignments()
     labels = label_by_rank(assigned, "median_unit_price", CITY_LABELS)

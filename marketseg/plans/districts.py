@@ -142,7 +142,7 @@ class DistrictSegmentation:
         self.k, self.seed, self.max_iter, self.eps, self.labels_text = k, seed, max_iter, eps, labels
         feats = measured.withColumn("log_transactions", F.log(F.lit(1.0) + F.col("transactions")))
         scaled, stats = standardize(feats, DISTRICT_FEATURES, DISTRICT_Z)
-        self.points = materialize(scaled)
+        self.points = materialize(scaled, rebalance=True)
         self.stats = stats.first()
 
     def standardized(self) -> DataFrame:
@@ -159,7 +159,7 @@ class DistrictSegmentation:
 
     @cached_property
     def result(self):
-        return lloyd(self.points, DISTRICT_Z, self.init, max_iter=self.max_iter, eps=self.eps)
+        return lloyd(self.points, DISTRICT_Z, self.init, max_iter=self.max_iter, eps=self.eps, cut_lineage=False)
 
     @cached_property
     def assigned(self) -> DataFrame:

@@ -29,13 +29,26 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/marketseg/{name}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, rebalance: bool = False) -> DataFrame:
     """Cut the lineage of a frame that is reused many times (e.g. by an iterative loop).
 
     Uses a reliable checkpoint when the session has a checkpoint folder, so a
     lost executor re-reads the checkpoint instead of recomputing the pipeline.
     Without one it falls back to a memory-and-disk cache.
+
+    With `rebalance`, rows are first spread over partitions that adaptive
+    execution sizes by bytes: a few thousand aggregated points become one
+    partition, a large frame becomes many advisory-size ones. A loop that scans
+    the frame once per pass then schedules as many tasks as the data needs
+    rather than one per shuffle partition.
     """
+    if rebalance:
+        # The checkpoint re-reads the rebalancing shuffle's output, so no cache is
+        # needed first; a cache would also pin the shuffle's partition count.
+        df = df.hint("rebalance")
+        if checkpoint_dir(df.sparkSession):
+            return df.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
     if checkpoint_dir(df.sparkSession):
         # Cache first so the checkpoint writes without computing the plan twice,
         # then keep the checkpointed copy cached for the reuses that follow.
