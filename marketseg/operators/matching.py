@@ -67,12 +67,11 @@ def first_related_key(names: DataFrame, keys: DataFrame) -> DataFrame:
     key_in_name = containment_pairs(ks, nm, "name_key", "name_key").join(
         ks.withColumnRenamed("name_key", "inner"), "inner"
     ).select(F.col("outer").alias("name_key"), "code")
-    # Two scalars: the lowest code of all keys (every key contains the empty name) and
-    # of empty keys (contained in every name).
-    lowest = ks.agg(F.min("code").alias("code")).first()["code"]
-    empty_key = ks.where(F.col("name_key") == "").agg(F.min("code").alias("code")).first()["code"]
-    code_type = ks.schema["code"].dataType
-    empty_name = nm.where(F.col("name_key") == "").select("name_key", F.lit(lowest).cast(code_type).alias("code"))
-    every_name = nm.select("name_key", F.lit(empty_key).cast(code_type).alias("code"))
+    # Two scalar subqueries: the lowest code of all keys (every key contains the
+    # empty name) and of empty keys (contained in every name).
+    lowest = ks.select(F.min("code")).scalar()
+    empty_key = ks.where(F.col("name_key") == "").select(F.min("code")).scalar()
+    empty_name = nm.where(F.col("name_key") == "").select("name_key", lowest.alias("code"))
+    every_name = nm.select("name_key", empty_key.alias("code"))
     found = name_in_key.unionByName(key_in_name).unionByName(empty_name).unionByName(every_name)
     return found.where(F.col("code").isNotNull()).groupBy("name_key").agg(F.min("code").alias("code"))

@@ -42,8 +42,9 @@ def parse_features(features: DataFrame, name_property: str = NAME_PROPERTY) -> D
     v = F.try_parse_json(F.col("feature"))
     geometry = _member(v, "$.geometry")
     gtype = F.try_variant_get(geometry, "$.type", "string")
-    poly_rings = F.try_variant_get(geometry, "$.coordinates", "array<array<array<double>>>")
-    multi_rings = F.try_variant_get(geometry, "$.coordinates", "array<array<array<array<double>>>>")
+    # Positions stay variants: counting them needs no conversion of coordinates to numbers.
+    poly_rings = F.try_variant_get(geometry, "$.coordinates", "array<array<variant>>")
+    multi_rings = F.try_variant_get(geometry, "$.coordinates", "array<array<array<variant>>>")
 
     def ring_positions(rings: Column) -> Column:
         return F.aggregate(rings, F.lit(0), lambda acc, ring: acc + F.size(ring))

@@ -51,3 +51,35 @@ def test_statistics_csv_with_packed_header(spark):
         ("0000000", "KRAJ", "8000,00"), ("0100000", "PÓŁNOCNE", "7900,50"),
         ("0101000", "Powiat łąkowy", "7100,25"), ("0161000", "Powiat m. Łąka", "10 250,75"),
     ]
+
+
+def test_boundary_features_parsed_with_counts(spark):
+    from marketseg.sources.boundaries import BOUNDARY_SCHEMA, parse_features
+
+    # Made-up district features, including odd ones: no name, null geometry, broken text, a JSON array.
+    texts = [
+        '{"type":"Feature","properties":{"nazwa":"powiat łąkowy"},'
+        '"geometry":{"type":"Polygon","coordinates":[[[0,0],[1,0],[1,1],[0,0]],[[0.2,0.2],[0.3,0.2],[0.2,0.2]]]}}',
+        '{"type":"Feature","properties":{"nazwa":"Powiat m. Łąka "},"geometry":{"type":"MultiPolygon",'
+        '"coordinates":[[[[0,0],[1,0],[0,0]]],[[[5,5],[6,5],[6,6],[5,5]],[[5.1,5.1],[5.2,5.1],[5.1,5.1]]]]}}',
+        '{"type":"Feature","properties":{},"geometry":null}',
+        '{"type":"Feature","properties":{"nazwa":null},"geometry":{"type":"Polygon","coordinates":[]}}',
+        '{"type":"Feature", broken',
+        '[1, 2, 3]',
+    ]
+    rows = [(i, "shapes.json", i, t) for i, t in enumerate(texts)]
+    got = parse_features(spark.createDataFrame(rows, BOUNDARY_SCHEMA)).orderBy("shape_id").collect()
+    facts = [(r["is_feature"], r["name"], r["name_key"], r["geometry_type"], r["polygon_count"], r["vertex_count"])
+             for r in got]
+    assert facts == [
+        (True, "powiat łąkowy", "łąkowy", "Polygon", 1, 7),
+        (True, "Powiat m. Łąka ", "łąka", "MultiPolygon", 2, 10),
+        (True, "", "", None, None, None),
+        (True, "", "", "Polygon", 1, 0),
+        (False, "", "", None, None, None),
+        (False, "", "", None, None, None),
+    ]
+    assert got[2]["geometry"] is None
+    import json
+
+    assert json.loads(got[1]["geometry"]) == json.loads(texts[1])["geometry"]
