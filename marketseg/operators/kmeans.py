@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -259,6 +259,27 @@ def hash_seed_centroids(
     return spark.createDataFrame([(r[key], j, *[r[f] for f in features]) for j, r in enumerate(top)], schema)
 
 
+def hash_seed_centroids_by(
+    points: DataFrame, problem: Sequence[str], key: str, features: Sequence[str], k: int, seed: str
+) -> dict:
+    """Per problem, the k points with the smallest md5('<seed>:<key>'), seed read from column `seed`.
+
+    The same choice as `hash_seed_centroids` for each problem's seed. The
+    row-number filter becomes a group limit applied before the shuffle, so
+    each map task sends at most k rows per problem. Returns {problem key:
+    [k centroids]}; a problem with fewer than k points gets fewer.
+    """
+    problem, features = list(problem), list(features)
+    h = F.md5(F.concat(F.col(seed).cast("string"), F.lit(":"), F.col(key).cast("string")))
+    w = Window.partitionBy(*problem).orderBy("_h", key)
+    firsts = points.select(*problem, key, *features, h.alias("_h")).withColumn("_j", F.row_number().over(w))
+    rows = firsts.where(F.col("_j") <= k).collect()
+    starts: dict = {}
+    for r in sorted(rows, key=lambda r: r["_j"]):
+        starts.setdefault(_key(r, problem), []).append([float(r[f]) for f in features])
+    return starts
+
+
 def _uniform(seed: Column, step: int, key: Column) -> Column:
     """A reproducible uniform number in (0, 1) from a seed, a step and a point key."""
     bits = F.xxhash64(seed, F.lit(step), key).bitwiseAND(F.lit((1 << 52) - 1))

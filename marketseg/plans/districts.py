@@ -11,7 +11,9 @@ from marketseg.functions.numbers import (
     PLAIN_DECIMAL, net_wage, parse_decimal_text, parse_status, ratio_with_infinity, round_half_even,
 )
 from marketseg.functions.text import UNICODE_SPACE, district_label, is_upper_case_name
-from marketseg.operators.kmeans import empty_or_short_check, hash_seed_centroids, lloyd, standardize
+from marketseg.operators.kmeans import (
+    empty_or_short_check, hash_seed_centroids, hash_seed_centroids_by, lloyd, standardize,
+)
 from marketseg.operators.labels import label_by_rank
 from marketseg.plans.tables import DISTRICT_LABELS
 from marketseg.session import materialize, work_dir
@@ -27,6 +29,10 @@ MAX_UPDATES = 100
 SHIFT_EPS = 1e-4
 TOP_N = 6
 
+# Settings of the stability check, the standard one first: (least flats sold, seed).
+SEGMENT_VARIANTS = ((MIN_TRANSACTIONS, DISTRICT_SEED), (MIN_TRANSACTIONS, 43), (MIN_TRANSACTIONS, 44),
+                    (20.0, DISTRICT_SEED))
+
 
 def statistics_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three statistics tables stacked, tagged by `source`, with a numeric code."""
@@ -252,6 +258,69 @@ def district_centroids_real(spark: SparkSession, tables_dir: str) -> DataFrame:
     return district_segmentation(spark, tables_dir).centroids_real()
 
 
+def _variant_settings(variants) -> F.Column:
+    return F.array(*[
+        F.struct(F.lit(i).alias("variant"), F.lit(float(v)).alias("min_volume"), F.lit(int(s)).alias("seed"))
+        for i, (v, s) in enumerate(variants)
+    ])
+
+
+def segments_under_variants(
+    measured: DataFrame, variants=SEGMENT_VARIANTS, k: int = DISTRICT_K, max_iter: int = MAX_UPDATES,
+    eps: float = SHIFT_EPS, labels=DISTRICT_LABELS,
+) -> DataFrame:
+    """Liquidity segment of every district under each (least flats sold, seed) setting.
+
+    Each setting is the district segmentation with another volume threshold
+    (at least the standard one, so it keeps a subset of the districts) or
+    another seed: its own scaling, hash-seeded starts and Lloyd passes. All
+    settings are fitted side by side, one aggregate per pass for all of them.
+    A setting other than the first that leaves fewer than k non-empty
+    clusters segments nobody. Returns variant, min_volume, seed, code, name,
+    transactions, tier, segment.
+    """
+    feats = measured.withColumn("log_transactions", F.log(F.lit(1.0) + F.col("transactions")))
+    copies = feats.withColumn("_s", F.explode(_variant_settings(variants))).select("*", "_s.*").drop("_s")
+    copies = copies.where(F.col("transactions") >= F.col("min_volume"))
+    scaled, _ = standardize(copies, DISTRICT_FEATURES, DISTRICT_Z, groups=["variant"])
+    points = materialize(scaled, rebalance=True)
+    starts = {p: c for p, c in hash_seed_centroids_by(points, ["variant"], "code", DISTRICT_Z, k, "seed").items()
+              if len(c) == k}
+    if (0,) not in starts:
+        raise ValueError(f"k-means needs at least {k} districts")
+    res = lloyd(points, DISTRICT_Z, starts, problem=["variant"], max_iter=max_iter, eps=eps, cut_lineage=False)
+    empty_or_short_check(res.members[(0,)], k)
+    kept = [p[0] for p, m in res.members.items() if sum(1 for x in m if x > 0) >= k]
+    assigned = res.assignments().where(F.col("variant").isin(kept))
+    ranks = label_by_rank(assigned, "transactions", labels, groups=["variant"])
+    return assigned.join(ranks.select("variant", "cluster", "tier", "segment"), ["variant", "cluster"]).select(
+        "variant", "min_volume", "seed", "code", "name", "transactions", F.col("tier").cast("int"), "segment"
+    )
+
+
+def segment_changes(segmented: DataFrame, variants=SEGMENT_VARIANTS) -> DataFrame:
+    """Districts whose segment under another setting differs from the standard one (variant 0).
+
+    A district the other setting leaves unsegmented shows a NULL segment.
+    """
+    base = segmented.where(F.col("variant") == 0).select(
+        "code", "name", F.col("segment").alias("base_segment")
+    )
+    others = segmented.where(F.col("variant") != 0).select("variant", "code", F.col("segment").alias("variant_segment"))
+    grid = base.withColumn("_s", F.explode(_variant_settings(variants))).select("*", "_s.*").drop("_s")
+    grid = grid.where(F.col("variant") != 0)
+    joined = grid.join(others, ["variant", "code"], "left")
+    return joined.where(~F.col("variant_segment").eqNullSafe(F.col("base_segment"))).select(
+        "code", "name", F.col("variant").cast("int"), "min_volume", F.col("seed").cast("int"), "base_segment",
+        "variant_segment",
+    )
+
+
+def district_segment_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How stable the liquidity segments are: districts that change segment with the threshold or seed."""
+    return segment_changes(segments_under_variants(district_measures(spark, tables_dir)))
+
+
 def segment_districts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """District segments; writes the result table, real-unit centroids and pass count."""
     seg = district_segmentation(spark, tables_dir)

@@ -54,6 +54,23 @@ def test_district_kmeans_laws(spark, sf001):
     assert len(a.result.trace[()]) == a.result.passes[()] + 1 or a.result.passes[()] == 100
 
 
+def test_segment_changes_match_separate_fits(spark, sf001):
+    measured = districts.district_measures(spark, sf001)
+    got = {(r["code"], r["variant"]): (r["base_segment"], r["variant_segment"])
+           for r in districts.district_segment_changes(spark, sf001).collect()}
+    fits = []
+    for least, seed in districts.SEGMENT_VARIANTS:
+        seg = DistrictSegmentation(measured.where(F.col("transactions") >= least), seed=seed)
+        fits.append({r["code"]: r["segment"] for r in seg.table().collect()})
+    want = {}
+    for v, fit in enumerate(fits[1:], start=1):
+        for code, segment in fits[0].items():
+            if fit.get(code) != segment:
+                want[(code, v)] = (segment, fit.get(code))
+    assert got == want
+    assert any(v == 3 for _, v in got)
+
+
 def test_boundary_matches_brute_force(spark, sf0001):
     bm = boundaries.BoundaryMatching(spark, sf0001)
     keys = sorted((r["code"], r["name_key"]) for r in bm.keys.collect())
