@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketseg.operators.joins import join_null_safe
@@ -34,28 +34,34 @@ def exact_medians(
     max_rows: int = 1_000_000,
     buckets: int = 4096,
     max_passes: int = 16,
+    extra: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Per group: n, lower and upper middle values and their mean (the exact median).
 
-    Returns `groups` + [n, lower_middle, upper_middle, median]. NULL values
+    Returns `groups` + [n, lower_middle, upper_middle, median] + the `extra`
+    aggregates (name -> aggregate expression over the group's rows that have
+    a value), which are computed in the first pass over the rows. NULL values
     are ignored; groups without values are absent. NULL group keys form their
     own group.
     """
     groups = list(groups)
+    extra = dict(extra or {})
     whole = not groups
     if whole:
         df, groups = df.withColumn("_all", F.lit(0)), ["_all"]
     v = F.col(value)
-    rows = df.select(*groups, v.alias("_v")).where(F.col("_v").isNotNull())
-    state = rows.groupBy(*groups).agg(
-        F.count("*").alias("n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
-    ).withColumns({
+    valued = df.where(v.isNotNull())
+    rows = valued.select(*groups, v.alias("_v"))
+    first = valued.groupBy(*groups).agg(
+        F.count("*").alias("n"), F.min(v).alias("_lo"), F.max(v).alias("_hi"),
+        *[agg.alias(name) for name, agg in extra.items()],
+    ).cache()
+    state = first.drop(*extra).withColumns({
         "_below": F.lit(0).cast("long"),
         "_inside": F.col("n"),
         "_r1": F.floor((F.col("n") - 1) / 2).cast("long"),
         "_r2": F.floor(F.col("n") / 2).cast("long"),
     })
-    state = state.cache()
     for _ in range(max_passes):
         wide = state.where((F.col("_inside") > max_rows) & (F.col("_lo") < F.col("_hi")))
         if wide.isEmpty():
@@ -78,6 +84,8 @@ def exact_medians(
         F.max(F.when((F.col("_start") <= F.col("_r2")) & (F.col("_r2") <= F.col("_end")), F.col("_v"))).alias("upper_middle"),
     )
     result = picked.withColumn("median", (F.col("lower_middle") + F.col("upper_middle")) / 2)
+    if extra:
+        result = join_null_safe(result, first.select(*groups, *extra), groups)
     return result.drop("_all") if whole else result
 
 

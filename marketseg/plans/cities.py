@@ -59,23 +59,27 @@ def city_profile(rows: DataFrame, groups: tuple[str, ...] = ("city",)) -> DataFr
 
     The net wage is one positive number per city and division by it keeps the
     order of values, so the two middle unit prices also give the two middle
-    ratios; one exact-median pass serves both medians.
+    ratios; one exact-median pass serves both medians, and its first aggregate
+    also takes the means. The rows are cached while the median passes read
+    them; the per-group result is cut from its lineage before they are
+    released, so it is small and no longer needs them.
     """
     rows = rows.persist()
-    med = exact_medians(rows, list(groups), "unit_price")
-    rest = rows.groupBy(*groups).agg(
-        F.avg("latitude").alias("mean_latitude"),
-        F.avg("longitude").alias("mean_longitude"),
-        F.max("net_wage").alias("net_wage"),
-    )
+    med = exact_medians(rows, list(groups), "unit_price", extra={
+        "mean_latitude": F.avg("latitude"),
+        "mean_longitude": F.avg("longitude"),
+        "net_wage": F.max("net_wage"),
+    })
     w = F.col("net_wage")
-    return med.join(rest, list(groups)).select(
+    profile = materialize(med.select(
         *groups,
         F.col("n").alias("offers"),
         F.col("median").alias("median_unit_price"),
         ((F.col("lower_middle") / w + F.col("upper_middle") / w) / 2).alias("median_wages_per_sqm"),
         "mean_latitude", "mean_longitude", "net_wage",
-    )
+    ))
+    rows.unpersist()
+    return profile
 
 
 def city_affordability_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,7 +106,6 @@ class CitySegments:
 
     def __init__(self, profile: DataFrame, k: int = CITY_K, restarts: int = CITY_RESTARTS, seed: int = CITY_SEED,
                  labels=CITY_LABELS):
-        profile = materialize(profile)
         if profile.count() < k:
             raise ValueError(f"city segmentation needs at least {k} cities")
         scaled, self.stats = standardize(profile, CITY_FEATURES, CITY_Z)
@@ -204,7 +207,7 @@ def segment_legend_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def city_kmeans_seeded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """City tiers by seeded Lloyd k-means (hash-chosen starts), fully reproducible."""
-    profile = materialize(city_affordability_frame(spark, tables_dir))
+    profile = city_affordability_frame(spark, tables_dir)
     scaled, _ = standardize(profile, CITY_FEATURES, CITY_Z)
     scaled = materialize(scaled, rebalance=True)
     seeds = hash_seed_centroids(scaled, "city", CITY_Z, CITY_K, CITY_SEED).orderBy("cluster").collect()
@@ -236,7 +239,6 @@ def monthly_city_affordability(spark: SparkSession, tables_dir: str) -> DataFram
 def monthly_city_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """City tiers per snapshot month (k-means++ restarts within each month)."""
     prof = city_profile(monthly_affordability_rows(spark, tables_dir), ("city", "snapshot_date"))
-    prof = materialize(prof)
     enough = prof.groupBy("snapshot_date").agg(F.count("*").alias("_n")).where(F.col("_n") >= CITY_K)
     prof = prof.join(enough.select("snapshot_date"), "snapshot_date")
     scaled, _ = standardize(prof, CITY_FEATURES, CITY_Z, groups=["snapshot_date"])
