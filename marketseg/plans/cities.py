@@ -14,7 +14,7 @@ from marketseg.plans import offers as offer_jobs
 from marketseg.plans.districts import PARSE_VALUE_SQL
 from marketseg.plans.offers import CLEAN_CTE_SQL, LATEST_CTE_SQL, MONTHLY_CLEAN_CTE_SQL, MONTHLY_CTE_SQL, SALE_CTE_SQL
 from marketseg.plans.tables import CITY_LABELS, read_table
-from marketseg.session import materialize, work_dir
+from marketseg.session import keep_small, materialize, work_dir
 from marketseg.sources.statistics import read_statistics_table, unit_code
 
 CITY_FEATURES = ("median_unit_price", "median_wages_per_sqm")
@@ -61,8 +61,7 @@ def city_profile(rows: DataFrame, groups: tuple[str, ...] = ("city",)) -> DataFr
     order of values, so the two middle unit prices also give the two middle
     ratios; one exact-median pass serves both medians, and its first aggregate
     also takes the means. The rows are cached while the median passes read
-    them; the per-group result is cut from its lineage before they are
-    released, so it is small and no longer needs them.
+    them and released once the small per-group result is computed and cached.
     """
     rows = rows.persist()
     med = exact_medians(rows, list(groups), "unit_price", extra={
@@ -71,7 +70,7 @@ def city_profile(rows: DataFrame, groups: tuple[str, ...] = ("city",)) -> DataFr
         "net_wage": F.max("net_wage"),
     })
     w = F.col("net_wage")
-    profile = materialize(med.select(
+    profile = keep_small(med.select(
         *groups,
         F.col("n").alias("offers"),
         F.col("median").alias("median_unit_price"),

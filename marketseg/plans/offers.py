@@ -10,7 +10,7 @@ from marketseg.functions.numbers import nan_to_null
 from marketseg.operators.dedup import latest_per_key
 from marketseg.operators.quantiles import exact_medians
 from marketseg.plans.tables import table_path
-from marketseg.session import materialize, work_dir
+from marketseg.session import keep_small, work_dir
 from marketseg.sources.snapshots import nulls_for_nan, read_offer_table, sale_rows
 
 # Newest version of an offer: latest snapshot month, then load time, line and file.
@@ -189,7 +189,7 @@ def monthly_city_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = rows.select("city", "snapshot_date", "unit_price").persist()
     med = exact_medians(rows, ["city", "snapshot_date"], "unit_price",
                         extra={"mean_unit_price": F.avg("unit_price")})
-    prices = materialize(med.select(
+    prices = keep_small(med.select(
         "city", "snapshot_date", F.col("n").alias("offers"),
         F.col("median").alias("median_unit_price"), "mean_unit_price",
     ))

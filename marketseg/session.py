@@ -59,6 +59,17 @@ def materialize(df: DataFrame, rebalance: bool = False) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def keep_small(df: DataFrame) -> DataFrame:
+    """Cache and compute a small result (one row per group, say) so that its inputs can be released.
+
+    Unlike `materialize` it writes nothing; a lost cached block is recomputed
+    from the plan.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
+
+
 @contextmanager
 def small_result_jobs(spark: SparkSession):
     """Settings for a run of many jobs whose shuffles carry only a few rows.
