@@ -53,10 +53,19 @@ def load_boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/features")
 
 
+def first_district_per_key(districts: DataFrame) -> DataFrame:
+    """One row per cleaned district name key: its lowest code and how many districts share it.
+
+    Keys in code order are keys in ordinal order, so matching can take the
+    lowest code wherever it needs the first key.
+    """
+    keyed = districts.select("code", name_key(F.col("name")).alias("name_key"))
+    return keyed.groupBy("name_key").agg(F.min("code").alias("code"), F.count("*").alias("duplicates"))
+
+
 def district_keys(districts: DataFrame) -> DataFrame:
     """One row per cleaned district name key: lowest code, its ordinal by code, and duplicates."""
-    keyed = districts.select("code", name_key(F.col("name")).alias("name_key"))
-    keys = keyed.groupBy("name_key").agg(F.min("code").alias("code"), F.count("*").alias("duplicates"))
+    keys = first_district_per_key(districts)
     return add_ordinal(keys, "code").select("name_key", "code", "ordinal", "duplicates")
 
 
@@ -70,11 +79,12 @@ class BoundaryMatching:
 
     @cached_property
     def districts(self) -> DataFrame:
-        return materialize(self.segmentation.table())
+        # A projection of the checkpointed clustering points with cached labels.
+        return self.segmentation.table()
 
     @cached_property
     def keys(self) -> DataFrame:
-        return materialize(district_keys(self.districts))
+        return materialize(first_district_per_key(self.districts))
 
     def exact(self) -> DataFrame:
         k = self.keys.select("name_key", F.col("code").alias("matched_code"))
