@@ -9,44 +9,112 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from marketseg.functions.dates import snapshot_date
-from marketseg.operators.dedup import latest_per_key
-from marketseg.operators.joins import join_null_safe
 from marketseg.plans import offers as offer_jobs
 from marketseg.plans.offers import LOAD_OFFER_SNAPSHOTS_SQL
 from marketseg.session import work_dir
-from marketseg.sources.sinks import latest_path, publish
+from marketseg.sources.sinks import committed_versions, latest_path, publish
 
 STATE_COLUMNS = ("id", "city", "snapshot_date", "price", "area", "latitude", "longitude", "loaded_at",
                  "file_name", "row_no")
 
 
 # ------------------------------------------------------------------ current offers
+# Seen line identities, one folder per merge and per file: root/lines/merge=<tag>/file_name=<name>/.
+LINES_SCHEMA = "id string, row_no bigint, merge string, file_name string"
+
+
+def _merge_tag(path: str) -> str:
+    """The tag of a merge: the folder name of the current table it committed."""
+    return path.rstrip("/").rsplit("/", 1)[-1]
+
+
+def _seen_lines(spark: SparkSession, root: str, batch_files: list[str]) -> DataFrame | None:
+    """Line identities merged by committed merges, for the files of a batch only.
+
+    Lines are appended once per merge and never rewritten; a merge that wrote
+    its lines but never committed is not read. Both filters are on folder
+    names, so only the folders of the batch's files are listed and scanned.
+    """
+    tags = [_merge_tag(r["path"]) for r in committed_versions(spark, root, "current").collect()]
+    if not tags or not batch_files:
+        return None
+    try:
+        lines = spark.read.schema(LINES_SCHEMA).parquet(f"{root}/lines")
+    except AnalysisException:
+        return None
+    return lines.where(F.col("merge").isin(tags) & F.col("file_name").isin(batch_files)).select("file_name", "row_no")
+
+
 def merge_batch(spark: SparkSession, root: str, batch: DataFrame, version: int) -> str:
     """Merge one batch of landing rows into the current-offers table under `root`.
 
-    The stored state is the current table plus the set of lines seen so far.
-    The newest version of an id wins (snapshot month, load time, line, file);
-    an older or equal row changes nothing and lines are kept as a set, so a
-    replayed batch leaves the table as it was. Each merge is a new committed
-    version of both tables.
+    The stored state is the current table plus the line identities merged so
+    far. The newest version of an id wins (snapshot month, load time, line,
+    file); an older or equal row changes nothing, and a line already merged
+    adds no version, so a replayed batch leaves the table as it was.
+
+    Per batch, only the batch's own new lines are appended, and only the lines
+    of the batch's files are read back; the current table (one row per id) is
+    rewritten by one aggregate over it and the batch. Each merge commits a new
+    version, and its lines count only once that commit exists.
     """
     rows = batch.select(*STATE_COLUMNS)
-    prev_state, prev_lines = latest_path(spark, root, "current"), latest_path(spark, root, "lines")
-    lines = rows.select("id", "file_name", "row_no")
-    first = rows.select("id", F.col("snapshot_date").alias("first_seen"))
-    if prev_state:
-        state = spark.read.parquet(prev_state)
-        rows = rows.unionByName(state.select(*STATE_COLUMNS))
-        first = first.unionByName(state.select("id", "first_seen"))
-        lines = lines.unionByName(spark.read.parquet(prev_lines))
-    lines = lines.distinct()
-    newest = latest_per_key(rows, ["id"], offer_jobs.NEWEST_ORDER)
-    firsts = first.groupBy("id").agg(F.min("first_seen").alias("first_seen"))
-    versions = lines.groupBy("id").agg(F.count("*").alias("versions"))
-    merged = join_null_safe(join_null_safe(newest, firsts, ["id"]), versions, ["id"])
-    merged = merged.select(*STATE_COLUMNS, "first_seen", "versions")
-    publish(spark, root, "lines", lambda p: lines.write.parquet(p), version)
-    return publish(spark, root, "current", lambda p: merged.write.parquet(p), version)
+    prev = latest_path(spark, root, "current")
+    batch_lines = rows.select("id", "file_name", "row_no").distinct()
+    # File names of one batch: as many as the files it was loaded from.
+    batch_files = [r["file_name"] for r in batch_lines.select("file_name").distinct().collect()]
+    seen = _seen_lines(spark, root, batch_files) if prev else None
+    new_lines = batch_lines if seen is None else batch_lines.join(seen, ["file_name", "row_no"], "left_anti")
+
+    def write(path: str) -> None:
+        tag = _merge_tag(path)
+        new_lines.withColumn("merge", F.lit(tag)).write.mode("append").partitionBy("merge", "file_name").parquet(
+            f"{root}/lines"
+        )
+        added = spark.read.schema(LINES_SCHEMA).parquet(f"{root}/lines").where(F.col("merge") == tag)
+        state = spark.read.parquet(prev) if prev else None
+        _current_table(rows, added, state).write.parquet(path)
+
+    return publish(spark, root, "current", write, version)
+
+
+def _current_table(rows: DataFrame, added: DataFrame, state: DataFrame | None) -> DataFrame:
+    """One aggregate by id over batch rows, newly merged lines and the stored table.
+
+    The newest row is the greatest struct led by the ordering columns, the
+    first month the least snapshot month, and versions the stored count plus
+    one per new line, all in a single shuffle with map-side combining.
+    """
+    order = list(offer_jobs.NEWEST_ORDER)
+    rest = [c for c in STATE_COLUMNS if c != "id" and c not in order]
+    packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], *[F.col(c) for c in rest])
+    parts = [
+        rows.select("id", packed.alias("_r"), F.col("snapshot_date").alias("first_seen"),
+                    F.lit(0).cast("long").alias("versions")),
+        added.select("id", F.lit(None).cast(_packed_type(rows, order, rest)).alias("_r"),
+                     F.lit(None).cast("date").alias("first_seen"), F.lit(1).cast("long").alias("versions")),
+    ]
+    if state is not None:
+        parts.append(state.select("id", packed.alias("_r"), "first_seen", "versions"))
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part)
+    merged = stacked.groupBy("id").agg(
+        F.max("_r").alias("_r"), F.min("first_seen").alias("first_seen"), F.sum("versions").alias("versions")
+    )
+    return merged.select(
+        "id",
+        *[F.col(f"_r._o{i}").alias(c) for i, c in enumerate(order)],
+        *[F.col(f"_r.{c}").alias(c) for c in rest],
+        "first_seen", "versions",
+    ).select(*STATE_COLUMNS, "first_seen", "versions")
+
+
+def _packed_type(rows: DataFrame, order: list[str], rest: list[str]) -> str:
+    """DDL of the ordering struct, so that rows without one can carry a typed NULL."""
+    types = dict(rows.dtypes)
+    fields = [f"_o{i}: {types[c]}" for i, c in enumerate(order)] + [f"{c}: {types[c]}" for c in rest]
+    return f"struct<{', '.join(fields)}>"
 
 
 def refresh_current_offers(spark: SparkSession, tables_dir: str) -> DataFrame:

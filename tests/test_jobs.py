@@ -176,6 +176,21 @@ def test_refresh_replay_is_harmless(spark, sf0001):
     assert joined.where(F.col("versions") != F.col("v")).isEmpty()
 
 
+def test_refresh_ignores_lines_of_uncommitted_merges(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="current-")
+    landing = offers.landing_rows(offers.offers(spark, sf0001))
+    first, second = landing.where(F.col("snapshot_date") < "2024-01-01"), landing.where(F.col("snapshot_date") >= "2024-01-01")
+    ingest.merge_batch(spark, root, first, 0)
+    # Lines of the second batch left by a merge that stopped before its commit.
+    stray = second.select("id", "file_name", "row_no").withColumn("merge", F.lit("v=1-stopped"))
+    stray.write.mode("append").partitionBy("merge", "file_name").parquet(f"{root}/lines")
+    table = spark.read.parquet(ingest.merge_batch(spark, root, second, 1))
+    versions = landing.groupBy("id").agg(F.countDistinct("file_name", "row_no").alias("v"))
+    joined = table.join(versions, table["id"].eqNullSafe(versions["id"]))
+    assert table.count() == offers.keep_latest_offers(spark, sf0001).count()
+    assert joined.where(F.col("versions") != F.col("v")).isEmpty()
+
+
 def test_approximations_within_bounds(spark, sf001):
     clean = offers.filter_price_outliers(spark, sf001).collect()
     by_city: dict = {}
