@@ -71,17 +71,24 @@ def read_snapshot_csvs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Read raw monthly snapshot CSV files into the offer table layout.
 
     Spark reads multi-file CSV by position, so files whose headers differ in
-    order would be silently mixed up. Each file is read with its own header as
-    text, the frames are stacked by column name, and only then cast to the
-    declared schema. Rental files are skipped; an empty selection is an error.
+    order would be silently mixed up. Files are therefore grouped by their
+    header line (reading it takes only each file's first line), each group is
+    read as text in one scan, the groups are stacked by column name, and only
+    then cast to the declared schema. A scan per header layout rather than per
+    file keeps the plan small and lets Spark pack many small files into one
+    task. Rental files are skipped; an empty selection is an error.
     file_name is the base name; row_no is a unique line identity within the read.
     """
     sale = [p for p in paths if "rent" not in p.rsplit("/", 1)[-1]]
     if not sale:
         raise FileNotFoundError("no sale snapshot file to read")
-    frames = []
+    reader = spark.read.option("header", True).option("inferSchema", False)
+    layouts: dict[tuple[str, ...], list[str]] = {}
     for path in sale:
-        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        layouts.setdefault(tuple(reader.csv(path).columns), []).append(path)
+    frames = []
+    for group in layouts.values():
+        raw = reader.csv(group)
         raw = raw.withColumnsRenamed({k: v for k, v in CSV_RENAMES.items() if k in raw.columns})
         frames.append(raw.withColumn("file_name", F.regexp_extract(F.col("_metadata.file_path"), r"[^/]*$", 0)))
     stacked = frames[0]

@@ -19,6 +19,8 @@ def test_snapshot_csvs_align_by_name_and_skip_rentals(spark):
         # Same columns in another order, plus an unused one.
         "apartments_pl_2024_04.csv": "price,rooms,squareMeters,city,id\n610000,3,61,radom,A\n",
         "apartments_pl_rent_2024_04.csv": "id,city,squareMeters,price\nR,radom,50,3000\n",
+        # The first file's layout again: both are read in one scan.
+        "apartments_pl_2024_05.csv": "id,city,squareMeters,price\nC,lodz,35,350000\n",
     }
     for name, text in files.items():
         with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
@@ -29,8 +31,9 @@ def test_snapshot_csvs_align_by_name_and_skip_rentals(spark):
         ("apartments_pl_2024_03.csv", "A", "radom", 50.5, 500000.0),
         ("apartments_pl_2024_03.csv", "B", "lodz", 40.0, 400000.0),
         ("apartments_pl_2024_04.csv", "A", "radom", 61.0, 610000.0),
+        ("apartments_pl_2024_05.csv", "C", "lodz", 35.0, 350000.0),
     ]
-    assert rows.select("row_no").distinct().count() == 3
+    assert rows.select("row_no").distinct().count() == 4
     dates = {r["id"] for r in landing_rows(rows).where(F.col("snapshot_date") == "2024-04-01").collect()}
     assert dates == {"A"}
 
