@@ -251,6 +251,31 @@ def monthly_city_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def tier_changes(segments: DataFrame) -> DataFrame:
+    """Rows of monthly city tiers where a city's tier differs from its tier in its previous clustered month.
+
+    Tiers are named by the rank of the month's median prices, so they compare
+    across months. The previous month is the city's latest earlier month with
+    a tier, whether or not it is the calendar month before. One row per
+    city-month is small, so the window by city stays cheap.
+    """
+    w = Window.partitionBy("city").orderBy("snapshot_date")
+    prev = segments.select(
+        "city", "snapshot_date", "tier", "segment",
+        F.lag("snapshot_date").over(w).alias("previous_date"),
+        F.lag("tier").over(w).alias("previous_tier"),
+        F.lag("segment").over(w).alias("previous_segment"),
+    )
+    return prev.where(F.col("previous_date").isNotNull() & (F.col("previous_tier") != F.col("tier"))).select(
+        "city", "snapshot_date", "previous_date", "previous_tier", "tier", "previous_segment", "segment"
+    )
+
+
+def city_tier_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cities whose monthly affordability tier changes from one clustered month to the next."""
+    return tier_changes(monthly_city_segments(spark, tables_dir))
+
+
 # ------------------------------------------------------------------ reference SQL (DuckDB)
 
 WAGES_CTE_SQL = f"""wages AS (

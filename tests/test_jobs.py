@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import math
 import os
@@ -71,6 +72,32 @@ def test_segment_changes_match_separate_fits(spark, sf001):
     assert any(v == 3 for _, v in got)
 
 
+def test_tier_changes_match_brute_force(spark, sf001):
+    segments = cities.monthly_city_segments(spark, sf001).persist()
+    got = sorted(tuple(r) for r in cities.tier_changes(segments).collect())
+    by_city = {}
+    for r in segments.collect():
+        by_city.setdefault(r["city"], []).append(r)
+    want = []
+    for rows in by_city.values():
+        rows.sort(key=lambda r: r["snapshot_date"])
+        for before, now in zip(rows, rows[1:]):
+            if before["tier"] != now["tier"]:
+                want.append((now["city"], now["snapshot_date"], before["snapshot_date"], before["tier"], now["tier"],
+                             before["segment"], now["segment"]))
+    segments.unpersist()
+    assert got == sorted(want)
+
+
+def test_tier_changes_skip_gaps_and_unchanged_months(spark):
+    rows = [("radom", "2024-01-01", 0, "a"), ("radom", "2024-03-01", 1, "b"), ("radom", "2024-04-01", 1, "b"),
+            ("lodz", "2024-01-01", 2, "c")]
+    df = spark.createDataFrame(rows, "city string, snapshot_date string, tier int, segment string").withColumn(
+        "snapshot_date", F.to_date("snapshot_date"))
+    got = [tuple(r) for r in cities.tier_changes(df).collect()]
+    assert got == [("radom", dt.date(2024, 3, 1), dt.date(2024, 1, 1), 0, 1, "a", "b")]
+
+
 def test_boundary_matches_brute_force(spark, sf0001):
     bm = boundaries.BoundaryMatching(spark, sf0001)
     keys = sorted((r["code"], r["name_key"]) for r in bm.keys.collect())
