@@ -118,16 +118,20 @@ def _packed_type(rows: DataFrame, order: list[str], rest: list[str]) -> str:
 
 
 def refresh_current_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay the snapshot rows as monthly load batches (by load time) into a current-offers table."""
+    """Replay the snapshot rows as monthly load batches (by load time) into a current-offers table.
+
+    Each batch is a range of load times, a filter the parquet scan receives, so
+    no copy of the whole snapshot table is cached between merges; listing the
+    months reads the load-time column only.
+    """
     root = work_dir(spark, "current_offers")
-    landing = offer_jobs.landing_rows(offer_jobs.offers(spark, tables_dir)).withColumn(
-        "_batch", F.date_trunc("month", F.col("loaded_at"))
-    ).persist()
-    batches = [r["_batch"] for r in landing.select("_batch").distinct().orderBy("_batch").collect()]
+    landing = offer_jobs.landing_rows(offer_jobs.offers(spark, tables_dir))
+    month = F.date_trunc("month", F.col("loaded_at"))
+    bounds = landing.select(month.alias("start"), (month + F.expr("INTERVAL 1 MONTH")).alias("end")).distinct()
     path = None
-    for i, b in enumerate(batches):
-        path = merge_batch(spark, root, landing.where(F.col("_batch") == F.lit(b)).drop("_batch"), i)
-    landing.unpersist()
+    for i, b in enumerate(bounds.orderBy("start").collect()):
+        loaded = F.col("loaded_at")
+        path = merge_batch(spark, root, landing.where((loaded >= F.lit(b["start"])) & (loaded < F.lit(b["end"]))), i)
     if path is None:
         raise ValueError("no sale snapshot rows to merge")
     return spark.read.parquet(path)
