@@ -33,7 +33,8 @@ def _seen_lines(spark: SparkSession, root: str, batch_files: list[str]) -> DataF
 
     Lines are appended once per merge and never rewritten; a merge that wrote
     its lines but never committed is not read. Both filters are on folder
-    names, so only the folders of the batch's files are listed and scanned.
+    names, so only the folders of the batch's files are scanned (the folder
+    names themselves are still listed).
     """
     tags = [_merge_tag(r["path"]) for r in committed_versions(spark, root, "current").collect()]
     if not tags or not batch_files:
@@ -54,7 +55,7 @@ def merge_batch(spark: SparkSession, root: str, batch: DataFrame, version: int)
     adds no version, so a replayed batch leaves the table as it was.
 
     Per batch, only the batch's own new lines are appended, and only the lines
-    of the batch's files are read back; the current table (one row per id) is
+    of the batch's files are scanned; the current table (one row per id) is
     rewritten by one aggregate over it and the batch. Each merge commits a new
     version, and its lines count only once that commit exists.
     """
