@@ -212,7 +212,9 @@ def enrich_boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched features; writes quarantine, one GeoJSON feature per line, and match counts."""
     bm = BoundaryMatching(spark, tables_dir)
     out = work_dir(spark, "enrich_boundaries")
-    enriched = materialize(bm.enriched())
+    # Display and style columns are projections of the checkpointed matches, so
+    # the two writes and the result recompute them instead of saving another copy.
+    enriched = bm.enriched()
     bm.features.where(~F.col("is_feature")).select("shape_id", "feature").write.parquet(f"{out}/quarantine")
     district_feature_lines(enriched).select("feature_json").write.text(f"{out}/features")
     bm.report().write.parquet(f"{out}/match_report")
