@@ -218,6 +218,19 @@ def test_refresh_ignores_lines_of_uncommitted_merges(spark, sf0001):
     assert joined.where(F.col("versions") != F.col("v")).isEmpty()
 
 
+def test_refresh_grouping_does_not_change_the_table(spark, sf0001):
+    landing = offers.landing_rows(offers.offers(spark, sf0001))
+    files = sorted(r[0] for r in landing.select("file_name").distinct().collect())
+    by_month = spark.read.parquet(ingest.merge_batch(spark, tempfile.mkdtemp(prefix="current-"), landing, 0))
+    root, path = tempfile.mkdtemp(prefix="current-"), None
+    # Newest files first, two files per batch, the last batch replayed.
+    groups = [files[::-1][i:i + 2] for i in range(0, len(files), 2)]
+    for v, group in enumerate(groups + groups[-1:]):
+        path = ingest.merge_batch(spark, root, landing.where(F.col("file_name").isin(group)), v)
+    by_file = spark.read.parquet(path)
+    assert by_file.exceptAll(by_month).isEmpty() and by_month.exceptAll(by_file).isEmpty()
+
+
 def test_approximations_within_bounds(spark, sf001):
     clean = offers.filter_price_outliers(spark, sf001).collect()
     by_city: dict = {}
