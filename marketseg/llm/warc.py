@@ -27,6 +27,7 @@ from marketseg.session import work_dir
 LEAST_REVISIT_BYTES = 1000
 FILE_BYTES = 1 << 30
 SPLIT_BYTES = 32 << 20
+MOST_TASKS = 20_000
 _MAGIC = b"\x1f\x8b\x08"
 _CHUNK = 1 << 16
 _RECORD_ID = "urn:page:"
@@ -166,7 +167,8 @@ def read_archives(files: DataFrame, split_bytes: int = SPLIT_BYTES, payloads: bo
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     splits = files.filter("bytes > 0").select("path", "bytes", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("bytes") - 1, F.lit(split_bytes).cast("bigint"))).alias("start"))
-    return splits.repartition(F.col("path"), F.col("start")).mapInArrow(
+    # The rows are tiny and what they stand for is not, so their number of partitions must not depend on their size.
+    return splits.repartition(max(1, min(splits.count(), MOST_TASKS))).mapInArrow(
         read, "page_id bigint, url string, payload binary, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint")
 
 
