@@ -342,11 +342,12 @@ def best_of_restarts(
     seed: int = 42,
     problem: Sequence[str] = (),
     max_iter: int = 300,
-    drop_short: bool = False,
 ) -> tuple[KMeansResult, dict]:
     """k-means++ with several restarts run side by side; the least inertia wins per problem.
 
-    Each restart runs until its centroids equal their members' means. Ties in
+    Each restart runs until its centroids equal their members' means; one that
+    has not after `max_iter` passes, or a problem with fewer than k distinct
+    points, is an error. Ties in
     inertia go to the earliest restart. Returns the result over all runs and
     {problem key: winning run seed}.
     """
@@ -355,10 +356,12 @@ def best_of_restarts(
     runs = restart_points(points, seeds)
     starts = kmeans_plus_plus_starts(points, key, features, k, seeds, problem, runs=runs)
     short = [kk for kk, c in starts.items() if len(c) < k]
-    if short and not drop_short:
+    if short:
         raise ValueError(f"fewer than {k} distinct points for k-means in {short[:3]}")
-    starts = {kk: c for kk, c in starts.items() if len(c) >= k}
     res = lloyd(runs, features, starts, problem=problem + ["run"], max_iter=max_iter, eps=0.0, cut_lineage=False)
+    unfinished = [kk for kk, passes in res.passes.items() if passes >= max_iter]
+    if unfinished:
+        raise RuntimeError(f"k-means did not converge within {max_iter} passes in {unfinished[:3]}")
     best: dict = {}
     for rkey in res.centroids:
         pkey, run = rkey[:-1], rkey[-1]

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketseg.session import materialize
+
 
 def add_ordinal(df: DataFrame, order_col: str, name: str = "ordinal", partitions: int | None = None) -> DataFrame:
     """Add `name`: the 0-based position of each row when ordered by `order_col`.
@@ -18,7 +20,8 @@ def add_ordinal(df: DataFrame, order_col: str, name: str = "ordinal", partitions
     `order_col` must be unique and not NULL.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, F.col(order_col)).withColumn("_part", F.spark_partition_id())
+    # Range boundaries come from a sample, so the rows are written once: counting and numbering must see the same partitions.
+    ranged = materialize(df.repartitionByRange(n, F.col(order_col)).withColumn("_part", F.spark_partition_id()))
     counts = ranged.groupBy("_part").agg(F.count("*").alias("_cnt"))
     offsets = counts.withColumn(
         "_offset",

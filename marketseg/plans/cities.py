@@ -242,7 +242,7 @@ def monthly_city_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     prof = prof.join(enough.select("snapshot_date"), "snapshot_date")
     scaled, _ = standardize(prof, CITY_FEATURES, CITY_Z, groups=["snapshot_date"])
     res, best = best_of_restarts(scaled, "city", CITY_Z, k=CITY_K, restarts=CITY_RESTARTS, seed=CITY_SEED,
-                                 problem=["snapshot_date"], drop_short=True)
+                                 problem=["snapshot_date"])
     winners = spark.createDataFrame([(k[0], v) for k, v in best.items()], "snapshot_date date, run int")
     assigned = res.assignments().join(F.broadcast(winners), ["snapshot_date", "run"])
     labels = label_by_rank(assigned, "median_unit_price", CITY_LABELS, groups=["snapshot_date"])

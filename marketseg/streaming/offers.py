@@ -22,8 +22,8 @@ from marketseg.session import work_dir
 from marketseg.sources.sinks import latest_path, publish, read_latest_parquet
 from marketseg.sources.snapshots import OFFER_SCHEMA
 
-# The snapshot table's file inside a tables folder.
-SNAPSHOT_FILE = "offer_snapshots.parquet"
+# The snapshot table inside a tables folder, as a pattern: a stream takes a single file only by one. It also matches a folder of part files.
+SNAPSHOT_TABLE = "offer_snapshots[.]parquet"
 
 CURRENT_COLUMNS = ("id", "city", "snapshot_date", "price", "square_meters", "loaded_at", "row_no",
                    "file_name", "latitude", "longitude")
@@ -89,7 +89,7 @@ def run_current_offers(
 
 def stream_current_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "stream_current_offers")
-    run_current_offers(spark, tables_dir, root, file_glob=SNAPSHOT_FILE)
+    run_current_offers(spark, f"{tables_dir}/{SNAPSHOT_TABLE}", root)
     return read_latest_parquet(spark, root, "current").select(
         "id", "city", "snapshot_date", "price", "square_meters", "loaded_at", "row_no"
     )
@@ -98,7 +98,7 @@ def stream_current_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_city_affordability(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "stream_city_affordability")
     wages = city_net_wages(spark, tables_dir).select("city", "net_wage").cache()
-    run_current_offers(spark, tables_dir, root, wages=wages, file_glob=SNAPSHOT_FILE)
+    run_current_offers(spark, f"{tables_dir}/{SNAPSHOT_TABLE}", root, wages=wages)
     return read_latest_parquet(spark, root, "city_affordability").select(
         "city", "offers", "median_unit_price", "median_wages_per_sqm", "mean_latitude", "mean_longitude", "net_wage"
     )
@@ -133,7 +133,7 @@ def run_arrivals(
 
 def stream_snapshot_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "stream_snapshot_arrivals")
-    run_arrivals(spark, tables_dir, root, file_glob=SNAPSHOT_FILE)
+    run_arrivals(spark, f"{tables_dir}/{SNAPSHOT_TABLE}", root)
     return read_latest_parquet(spark, root, "arrivals")
 
 
