@@ -24,7 +24,7 @@ def virtual_slot(*keys: str, slots: int = SLOTS):
 
 
 def edit_map(held: dict[int, int], sizes: dict[int, int], shards: int) -> dict[int, int]:
-    """Move as few slots as evens out the bytes of the shards.
+    """Move about as few bytes as evens out the shards.
 
     Slots stay where `held` has them while their shard exists and is not above the mean; the rest
     go, largest first, to the shard with the fewest bytes.
