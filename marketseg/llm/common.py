@@ -41,3 +41,13 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 def uniform(*columns: Column) -> Column:
     """A reproducible number in [0, 1) drawn from the hash of the columns."""
     return F.pmod(F.xxhash64(*columns), F.lit(1 << 52)) / F.lit(float(1 << 52))
+
+
+def hashed_sample(df: DataFrame, key: str, most: int) -> DataFrame:
+    """The `most` rows with the smallest hash of `key`, or all rows if there are fewer.
+
+    Rows far above the expected cut are left out where they are read, so the
+    sort sees few more rows than it keeps, however large the frame is.
+    """
+    draw = uniform(F.col(key))
+    return df.filter(draw <= (1.25 * most + 100) / max(1, df.count())).orderBy(draw, key).limit(most)

@@ -16,10 +16,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from marketseg.llm.common import saved, utf8
+from marketseg.llm.common import hashed_sample, saved, utf8
 
 STATES = 6
 FREQUENT = 50_000
@@ -66,6 +66,21 @@ def word_counts(texts: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("n_train").alias("n_train"), F.sum("n_all").alias("n_all")))
 
 
+def frequent_words(counts: DataFrame, most: int) -> list[Row]:
+    """The end and the most frequent words, `most` in all; ties go to the lower word.
+
+    Only words at least as frequent as the cut's power of two are sorted and gathered.
+    """
+    power = F.length(F.bin("n_all")) - 1
+    words, least = 0, 0
+    for r in counts.groupBy(power.alias("power")).agg(F.count("*").alias("n")).orderBy(F.desc("power")).collect():
+        words, least = words + r.n, 1 << r.power
+        if words > most:
+            break
+    return (counts.filter((F.col("word") == END) | (F.col("n_all") >= least))
+            .orderBy(F.col("word") != END, F.desc("n_all"), "word").limit(most).collect())
+
+
 class _Classes(dict):
     """Class of each frequent word; any other word gets that of its last two bytes."""
 
@@ -197,7 +212,8 @@ def train(texts: DataFrame, prior: np.ndarray, states: int = STATES, passes: int
     draws = np.random.default_rng(5)
     model = _normalised(Model(np.ones(states), np.ones((states, states)) + 50 * states * np.eye(states),
                               1e4 * prior[:, None] * draws.gamma(1.0, size=(len(prior), states))), prior)
-    seeds = [bytes(r.classes)[:2 * PIECE] for r in texts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SEED_TEXTS).select("classes").collect()]
+    beginnings = texts.select("doc_id", F.substring("classes", 1, 2 * PIECE).alias("classes"))
+    seeds = [bytes(r.classes) for r in hashed_sample(beginnings, "doc_id", SEED_TEXTS).collect()]
     for _ in range(SEED_ROUNDS if seeds else 0):
         model = _normalised(_sum((expected_counts(model, b) for b in _pieces(iter(seeds))), model), prior)
     for _ in range(passes):
@@ -215,7 +231,7 @@ def text_scores(documents: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", utf8(F.col("text")).alias("text"), "held_out")
     counts = saved(word_counts(texts), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n_train"), F.lit(0)), F.count_if(F.col("n_train") > 0)).first()
-    top = counts.orderBy(F.col("word") != END, F.desc("n_all"), "word").limit(FREQUENT).collect()
+    top = frequent_words(counts, FREQUENT)
     frequent = [bytes(r.word) for r in top]
     known = np.zeros(FREQUENT + ENDINGS, np.int64)
     known[:len(top)] = [r.n_train for r in top]

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketseg.llm.common import saved, utf8
+from marketseg.llm.common import hashed_sample, saved, utf8
 
 WORD_BUCKETS = 1 << 16
 BINS = 16
@@ -92,8 +92,8 @@ def _inputs(documents: DataFrame, metadata: Sequence[str]) -> list[Column]:
 
 def fit_quality(documents: DataFrame, labels: DataFrame, metadata: Sequence[str] = METADATA, most: int = MOST_LABELLED) -> FactorisationMachine:
     """Fit on at most `most` labelled documents outside the held-out third. Without any, all texts score 0.5."""
-    chosen = saved(labels.filter(F.col("quality").isNotNull() & ~held_out()).select(F.col("doc_id").alias("_id"), "quality")
-                   .orderBy(F.xxhash64("_id"), "_id").limit(most), "training-labels")
+    usable = labels.filter(F.col("quality").isNotNull() & ~held_out()).select(F.col("doc_id").alias("_id"), "quality")
+    chosen = saved(hashed_sample(usable, "_id", most), "training-labels")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

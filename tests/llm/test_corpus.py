@@ -9,7 +9,7 @@ import random
 import numpy as np
 import pytest
 
-from marketseg.llm import chat, decontamination, exact_dedup, language_model, licenses, mixing, near_dedup, quality, sharding, warc
+from marketseg.llm import chat, common, decontamination, exact_dedup, language_model, licenses, mixing, near_dedup, quality, sharding, warc
 from marketseg.llm.templates import TemplateError, compile_template
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "nu", "pe", "ri") for b in ("ta", "so", "vi", "du", "be", "fo", "ga")]
@@ -127,6 +127,19 @@ def test_forward_recursion_sums_over_all_paths():
     assert counts.start.sum() == pytest.approx(3) and counts.move.sum() == pytest.approx(5)
 
 
+def test_frequent_words_and_samples_are_those_of_a_full_sort(spark):
+    draw = random.Random(4)
+    rows = [(f"w{i}".encode(), draw.choice([1, 2, 3, 5, 9, 17, 40])) for i in range(200)] + [(language_model.END, 1)]
+    counts = spark.createDataFrame(rows, "word binary, n_all bigint")
+    expected = sorted(rows, key=lambda r: (r[0] != language_model.END, -r[1], r[0]))
+    for most in (1, 30, 120, 500):
+        assert [(bytes(r.word), r.n_all) for r in language_model.frequent_words(counts, most)] == expected[:most]
+    ids = spark.range(5000)
+    for most in (400, 4500, 6000):
+        every = [r.id for r in ids.orderBy(common.uniform("id"), "id").limit(most).collect()]
+        assert [r.id for r in common.hashed_sample(ids, "id", most).collect()] == every and len(every) == min(most, 5000)
+
+
 def test_licenses(spark, odd):
     filler = texts(30)
     rows = []
