@@ -18,21 +18,21 @@ def _name_tokens(file_name: Column) -> Column:
     return F.split(F.regexp_replace(file_name, r"\.csv$", ""), "_")
 
 
-def date_from_name_valid(file_name: Column) -> Column:
-    """True when the third and fourth '_' tokens are a 4-digit year and a month 1 to 12."""
+def date_from_name_valid(file_name: Column, year_token: int = 2) -> Column:
+    """True when the '_' token at `year_token` (from 0) is a 4-digit year and the next one a month 1 to 12."""
     tokens = _name_tokens(file_name)
-    year, month = F.get(tokens, 2), F.get(tokens, 3)
+    year, month = F.get(tokens, year_token), F.get(tokens, year_token + 1)
     month_ok = month.rlike(r"^[0-9]{1,2}$") & F.coalesce(
         F.when(month.rlike(r"^[0-9]{1,2}$"), month.cast("int").between(1, 12)), F.lit(False)
     )
     return F.coalesce(year.rlike(r"^[0-9]{4}$") & month_ok, F.lit(False))
 
 
-def snapshot_date(file_name: Column, default: dt.date = DEFAULT_SNAPSHOT_DATE) -> Column:
+def snapshot_date(file_name: Column, default: dt.date = DEFAULT_SNAPSHOT_DATE, year_token: int = 2) -> Column:
     """First day of the month named by 'prefix_pl_YYYY_MM[...].csv', else the default."""
     tokens = _name_tokens(file_name)
-    parsed = F.make_date(F.get(tokens, 2).cast("int"), F.get(tokens, 3).cast("int"), F.lit(1))
-    return F.when(date_from_name_valid(file_name), parsed).otherwise(F.lit(default))
+    parsed = F.make_date(F.get(tokens, year_token).cast("int"), F.get(tokens, year_token + 1).cast("int"), F.lit(1))
+    return F.when(date_from_name_valid(file_name, year_token), parsed).otherwise(F.lit(default))
 
 
 def is_rental(file_name: Column) -> Column:

@@ -12,10 +12,10 @@ from marketseg.functions.text import UNICODE_SPACE, capitalize_first, district_l
 from marketseg.operators.matching import containment_pairs, first_related_key
 from marketseg.operators.ordinal import add_ordinal
 from marketseg.plans.districts import (
-    DISTRICT_ROWS_CTE_SQL, STATS_CTE_SQL, district_segmentation, drop_rollups, statistics_rows,
+    DISTRICT_ROWS_CTE_SQL, STATS_CTE_SQL, DistrictSegmentation, district_measures, drop_rollups, statistics_rows,
 )
 from marketseg.plans.tables import TIER_COLORS, read_table
-from marketseg.session import materialize, work_dir
+from marketseg.session import materialize, stored, work_dir
 from marketseg.sources.boundaries import parse_features, read_boundary_table
 
 # Tooltip texts of a feature with no matched district, in display order:
@@ -44,7 +44,7 @@ def load_boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature table with name, key, geometry facts; non-object text goes to quarantine."""
     feats = load_features(spark, tables_dir)
     out = work_dir(spark, "boundaries")
-    feats.where(~F.col("is_feature")).select("shape_id", "source_file", "feature_no", "feature").write.parquet(
+    feats.where(~F.col("is_object")).select("shape_id", "source_file", "feature_no", "feature").write.parquet(
         f"{out}/quarantine"
     )
     feats.select("shape_id", "name", "name_key", "geometry_type", "polygon_count", "vertex_count", "geometry").write.parquet(
@@ -70,49 +70,47 @@ def district_keys(districts: DataFrame) -> DataFrame:
 
 
 class BoundaryMatching:
-    """Matches every boundary feature to a segmented district, computed once per job."""
+    """Matches boundary features to segmented districts by their distinct names, computed once per job."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.features = load_features(spark, tables_dir)
-        self.segmentation = district_segmentation(spark, tables_dir)
-
-    @cached_property
-    def districts(self) -> DataFrame:
-        # A projection of the checkpointed clustering points with cached labels.
-        return self.segmentation.table()
+        self.measured = district_measures(spark, tables_dir)
 
     @cached_property
     def keys(self) -> DataFrame:
-        return materialize(first_district_per_key(self.districts))
+        # Segmentation keeps every measured district, so names need no clustering.
+        return stored(first_district_per_key(self.measured), "district-keys")
 
     def exact(self) -> DataFrame:
         k = self.keys.select("name_key", F.col("code").alias("matched_code"))
         return self.features.select("shape_id", "name_key").join(k, "name_key", "left")
 
     @cached_property
-    def matches(self) -> DataFrame:
-        feats = self.features.select("shape_id", "name", "name_key", "is_feature", "geometry", "properties_json")
-        exact = self.keys.select("name_key", F.col("code").alias("exact_code"))
-        with_exact = feats.join(exact, "name_key", "left")
-        misses = with_exact.where(F.col("exact_code").isNull()).select("name_key").distinct()
+    def name_matches(self) -> DataFrame:
+        """One row per distinct feature name: how it matches, and the matched district's figures."""
+        names = self.features.select("name_key").distinct()
+        exact = stored(names.join(self.keys.select("name_key", F.col("code").alias("exact_code")), "name_key", "left"), "feature-names")
+        misses = exact.where(F.col("exact_code").isNull()).select("name_key")
         fallback = first_related_key(misses, self.keys).withColumnRenamed("code", "substring_code")
-        joined = with_exact.join(fallback, "name_key", "left")
         kind = (
             F.when(F.col("exact_code").isNotNull(), F.lit("exact"))
             .when(F.col("substring_code").isNotNull(), F.lit("substring"))
             .otherwise(F.lit("none"))
         )
-        code = F.coalesce("exact_code", "substring_code")
-        matched = joined.select(
-            "shape_id", "name", "name_key", "is_feature", "geometry", "properties_json",
-            kind.alias("match_kind"), code.alias("matched_code"),
-        )
-        d = self.districts.select(
+        matched = exact.join(fallback, "name_key", "left").select(
+            "name_key", kind.alias("match_kind"), F.coalesce("exact_code", "substring_code").alias("matched_code"))
+        d = DistrictSegmentation(self.measured).table().select(
             F.col("code").alias("matched_code"), "segment", "tier", "transactions", "mean_area", "net_wage",
             "income_per_area",
         )
-        return materialize(matched.join(d, "matched_code", "left"))
+        return stored(matched.join(d, "matched_code", "left"), "name-matches")
+
+    @cached_property
+    def matches(self) -> DataFrame:
+        """Every feature with its match. Geometry is read only by the jobs that select it."""
+        feats = self.features.select("shape_id", "name", "name_key", "is_feature", "geometry", "properties_json")
+        return feats.join(self.name_matches, "name_key")
 
     def tooltips(self) -> DataFrame:
         m = self.matches
@@ -162,7 +160,7 @@ class BoundaryMatching:
 
 
 def district_name_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return district_keys(district_segmentation(spark, tables_dir).table())
+    return district_keys(district_measures(spark, tables_dir))
 
 
 def boundary_exact_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,7 +210,7 @@ def enrich_boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched features; writes quarantine, one GeoJSON feature per line, and match counts."""
     bm = BoundaryMatching(spark, tables_dir)
     out = work_dir(spark, "enrich_boundaries")
-    # Display and style columns are projections of the checkpointed matches, so
+    # Display and style columns are projections of the stored name matches, so
     # the two writes and the result recompute them instead of saving another copy.
     enriched = bm.enriched()
     bm.features.where(~F.col("is_feature")).select("shape_id", "feature").write.parquet(f"{out}/quarantine")

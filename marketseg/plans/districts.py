@@ -70,8 +70,8 @@ def parse_statistic_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed_values(statistics_rows(spark, tables_dir)).select("source", "code", "value_text", "value", "status")
 
 
-def _pivot_measures(rows: DataFrame) -> DataFrame:
-    """One row per code with each table's name and value; one shuffle instead of joins."""
+def _pivot_measures(rows: DataFrame, keys: tuple[str, ...] = ("code",)) -> DataFrame:
+    """One row per key with each table's name and value; one shuffle instead of joins."""
     aggs = []
     for name, measure in STATISTICS_TABLES.items():
         mine = F.col("source") == name
@@ -80,7 +80,7 @@ def _pivot_measures(rows: DataFrame) -> DataFrame:
             F.max(F.when(mine, F.col("unit_name"))).alias(f"name_{measure}"),
             F.max(F.when(mine, F.col("value"))).alias(measure),
         ]
-    return rows.groupBy("code").agg(*aggs)
+    return rows.groupBy(*keys).agg(*aggs)
 
 
 def quarantine(rows: DataFrame) -> DataFrame:
@@ -108,13 +108,13 @@ def load_district_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/units")
 
 
-def measures(rows: DataFrame) -> DataFrame:
-    """Per district with at least ten flats sold: volume, area, wages, mean size, income per m2."""
-    wide = _pivot_measures(parsed_values(drop_rollups(rows)))
+def measures(rows: DataFrame, keys: tuple[str, ...] = ("code",)) -> DataFrame:
+    """Per district (and any further keys) with at least ten flats sold: volume, area, wages, mean size, income per m2."""
+    wide = _pivot_measures(parsed_values(drop_rollups(rows)), keys)
     in_all = F.col("in_transactions") & F.col("in_total_area") & F.col("in_gross_wage")
     m = wide.where(F.coalesce(in_all, F.lit(False))).where(F.col("transactions") >= MIN_TRANSACTIONS)
     m = m.select(
-        "code", F.col("name_transactions").alias("name"), "transactions", "total_area", "gross_wage",
+        *keys, F.col("name_transactions").alias("name"), "transactions", "total_area", "gross_wage",
         net_wage(F.col("gross_wage")).alias("net_wage"),
     ).withColumn("mean_area", F.try_divide(F.col("total_area"), F.col("transactions")))
     income = ratio_with_infinity(F.lit(12.0) * F.col("net_wage"), F.col("mean_area"))

@@ -67,9 +67,9 @@ def load_offer_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ newest versions
-def latest_offers(offer_rows: DataFrame) -> DataFrame:
+def latest_offers(offer_rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """The newest sale row of each offer id, whole and before any outlier filtering."""
-    rows = sale_rows(offer_rows).select(*LATEST_COLUMNS)
+    rows = sale_rows(offer_rows).select(*LATEST_COLUMNS, *extra)
     return latest_per_key(rows, ["id"], NEWEST_ORDER)
 
 
@@ -88,13 +88,13 @@ def _in_bounds() -> F.Column:
     return F.coalesce((up > lo) & (up < hi) & (area > alo) & (area < ahi), F.lit(False))
 
 
-def clean_offers(latest: DataFrame) -> DataFrame:
+def clean_offers(latest: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Newest rows with a plausible unit price and area (deduplicate first, then filter)."""
     return latest.where(_in_bounds()).select(
         "id", "city", "snapshot_date", "price", F.col("square_meters").alias("area"),
         _unit_price().alias("unit_price"),
         nan_to_null(F.col("latitude")).alias("latitude"),
-        nan_to_null(F.col("longitude")).alias("longitude"),
+        nan_to_null(F.col("longitude")).alias("longitude"), *extra,
     )
 
 

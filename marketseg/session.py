@@ -59,6 +59,13 @@ def materialize(df: DataFrame, rebalance: bool = False) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a frame to the shared work folder and read it back, so that the planner knows its size."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def keep_small(df: DataFrame) -> DataFrame:
     """Cache and compute a small result (one row per group, say) so that its inputs can be released.
 

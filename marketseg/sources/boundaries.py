@@ -34,7 +34,8 @@ def _member(v: Column, path: str) -> Column:
 def parse_features(features: DataFrame, name_property: str = NAME_PROPERTY) -> DataFrame:
     """Parse feature text into typed columns.
 
-    Adds: is_feature (text is a JSON object), name (the name property as
+    Adds: is_object (text is a JSON object), is_feature (an object of type
+    Feature), name (the name property as
     text, '' when absent or null), name_key, geometry_type, polygon_count,
     vertex_count, geometry (JSON text of the geometry member, NULL for a null
     geometry) and properties_json.
@@ -62,8 +63,9 @@ def parse_features(features: DataFrame, name_property: str = NAME_PROPERTY) -> D
     properties = _member(v, "$.properties")
     return (
         features.withColumn("_v", v)
-        .withColumn("is_feature", F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False)))
-        .withColumn("name", F.when(F.col("is_feature"), name).otherwise(F.lit("")))
+        .withColumn("is_object", F.col("_v").isNotNull() & F.ltrim(F.col("feature"), F.lit(" \t\r\n")).startswith("{"))
+        .withColumn("is_feature", F.coalesce(F.col("is_object") & (F.try_variant_get(F.col("_v"), "$.type", "string") == "Feature"), F.lit(False)))
+        .withColumn("name", F.when(F.col("is_object"), name).otherwise(F.lit("")))
         .withColumn("name_key", name_key(F.col("name")))
         .withColumn("geometry_type", gtype)
         .withColumn("polygon_count", polygon_count.cast("int"))
