@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketseg.session import materialize, small_result_jobs
+from marketseg.session import loop_copy
 
 # Most independent problems whose centroids are broadcast in one pass.
 MAX_PROBLEMS = 100_000
@@ -170,7 +170,7 @@ def lloyd(
     problem: Sequence[str] = (),
     max_iter: int = 100,
     eps: float = 1e-4,
-    cut_lineage: bool = True,
+    loop: DataFrame | None = None,
 ) -> KMeansResult:
     """Lloyd's algorithm with the stopping rule of the district segmentation.
 
@@ -184,14 +184,15 @@ def lloyd(
     ahead of the last assignment.
 
     `init` maps each problem key (a tuple of `problem` values, `()` when
-    there is one problem) to its k starting centroids.
+    there is one problem) to its k starting centroids. `loop` may pass in the
+    copy of the points that the passes scan.
     """
     if max_iter < 1:
         raise ValueError("max_iter must be at least 1")
     features, problem = list(features), list(problem)
     pts = points.select(*problem, *[c for c in points.columns if c not in problem])
-    if cut_lineage:
-        pts = materialize(pts, rebalance=True)
+    if loop is None:
+        pts, loop = loop_copy(pts)
     res = KMeansResult(features=features, problem=problem, points=pts)
     current = {key: [list(map(float, c)) for c in cents] for key, cents in init.items()}
     for key in current:
@@ -199,8 +200,8 @@ def lloyd(
         res.trace[key] = []
     active = dict(current)
     d = len(features)
-    with small_result_jobs(pts.sparkSession):
-        _lloyd_passes(res, pts, problem, features, active, d, max_iter, eps)
+    _lloyd_passes(res, loop, problem, features, active, d, max_iter, eps)
+    loop.unpersist()
     return res
 
 
@@ -286,9 +287,9 @@ def _uniform(seed: Column, step: int, key: Column) -> Column:
     return (bits.cast("double") + F.lit(0.5)) / F.lit(float(1 << 52))
 
 
-def restart_points(points: DataFrame, seeds: Sequence[int]) -> DataFrame:
-    """One copy of every point per restart seed (column `run`), with its lineage cut."""
-    return materialize(points.withColumn("run", F.explode(F.array(*[F.lit(int(s)) for s in seeds]))), rebalance=True)
+def restart_points(points: DataFrame, seeds: Sequence[int]) -> tuple[DataFrame, DataFrame]:
+    """Every point once per restart seed (column `run`), stored: for general use and for loops."""
+    return loop_copy(points.withColumn("run", F.explode(F.array(*[F.lit(int(s)) for s in seeds]))))
 
 
 def kmeans_plus_plus_starts(
@@ -306,14 +307,13 @@ def kmeans_plus_plus_starts(
     with probability proportional to its squared distance from the nearest
     chosen centre, using weighted sampling by the largest log(u) / D^2. Draws
     come from hashes of (seed, step, key), so they do not depend on
-    partitioning. `runs` may pass in `restart_points(points, seeds)` when the
+    partitioning. `runs` may pass in the loop copy of `restart_points` when the
     caller has it already. Returns {(problem..., seed): [k centroids]}.
     """
     features, problem = list(features), list(problem)
-    runs = restart_points(points, seeds) if runs is None else runs
+    runs = restart_points(points, seeds)[1] if runs is None else runs
     keys = problem + ["run"]
-    with small_result_jobs(points.sparkSession):
-        return _plus_plus_steps(runs, keys, key, features, k)
+    return _plus_plus_steps(runs, keys, key, features, k)
 
 
 def _plus_plus_steps(runs: DataFrame, keys: list[str], key: str, features: list[str], k: int) -> dict:
@@ -353,12 +353,12 @@ def best_of_restarts(
     """
     problem = list(problem)
     seeds = [seed + i for i in range(restarts)]
-    runs = restart_points(points, seeds)
-    starts = kmeans_plus_plus_starts(points, key, features, k, seeds, problem, runs=runs)
+    runs, loop = restart_points(points, seeds)
+    starts = kmeans_plus_plus_starts(points, key, features, k, seeds, problem, runs=loop)
     short = [kk for kk, c in starts.items() if len(c) < k]
     if short:
         raise ValueError(f"fewer than {k} distinct points for k-means in {short[:3]}")
-    res = lloyd(runs, features, starts, problem=problem + ["run"], max_iter=max_iter, eps=0.0, cut_lineage=False)
+    res = lloyd(runs, features, starts, problem=problem + ["run"], max_iter=max_iter, eps=0.0, loop=loop)
     unfinished = [kk for kk, passes in res.passes.items() if passes >= max_iter]
     if unfinished:
         raise RuntimeError(f"k-means did not converge within {max_iter} passes in {unfinished[:3]}")

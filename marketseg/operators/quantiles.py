@@ -1,19 +1,11 @@
 """Exact per-group medians that stay distributed under skew.
 
 Spark's `median` keeps every distinct value of a group in one buffer, so a
-group with a third of all rows would have to fit in a single task. Here each
-group's median is found by narrowing a value range with histogram passes:
-
-1. One aggregate gives each group's count, minimum and maximum.
-2. While a group's range still holds more than `max_rows` rows, its range is
-   cut into `buckets` equal-width buckets, rows are counted per bucket (a
-   partial aggregate, so hot groups are combined map-side), and the range
-   shrinks to the bucket(s) holding the two middle ranks.
-3. The rows left in each range are reduced to distinct values with counts and
-   ranked by a window whose groups hold at most `max_rows` values.
-
-Each pass moves only counts across the network, and no group is ever gathered
-into one task beyond the `max_rows` bound.
+group with a third of all rows would have to fit in a single task. Here the
+distinct values with their counts are range-partitioned by group and value,
+which splits a large group over many partitions. The row counts per group and
+partition tell which partition holds the middle ranks, and only that one is
+ranked value by value. Groups of all sizes take the same steps.
 """
 
 from __future__ import annotations
@@ -27,95 +19,40 @@ from marketseg.operators.joins import join_null_safe
 from marketseg.session import materialize
 
 
-def exact_medians(
-    df: DataFrame,
-    groups: Sequence[str],
-    value: str,
-    max_rows: int = 1_000_000,
-    buckets: int = 4096,
-    max_passes: int = 16,
-    extra: dict[str, Column] | None = None,
-) -> DataFrame:
+def exact_medians(df: DataFrame, groups: Sequence[str], value: str, extra: dict[str, Column] | None = None) -> DataFrame:
     """Per group: n, lower and upper middle values and their mean (the exact median).
 
     Returns `groups` + [n, lower_middle, upper_middle, median] + the `extra`
     aggregates (name -> aggregate expression over the group's rows that have
-    a value), which are computed in the first pass over the rows. NULL values
-    are ignored; groups without values are absent. NULL group keys form their
-    own group.
+    a value). NULL values are ignored; groups without values are absent. NULL
+    group keys form their own group.
     """
     groups = list(groups)
-    extra = dict(extra or {})
     whole = not groups
     if whole:
         df, groups = df.withColumn("_all", F.lit(0)), ["_all"]
-    v = F.col(value)
-    valued = df.where(v.isNotNull())
-    rows = valued.select(*groups, v.alias("_v"))
-    first = valued.groupBy(*groups).agg(
-        F.count("*").alias("n"), F.min(v).alias("_lo"), F.max(v).alias("_hi"),
-        *[agg.alias(name) for name, agg in extra.items()],
-    ).cache()
-    state = first.drop(*extra).withColumns({
-        "_below": F.lit(0).cast("long"),
-        "_inside": F.col("n"),
-        "_r1": F.floor((F.col("n") - 1) / 2).cast("long"),
-        "_r2": F.floor(F.col("n") / 2).cast("long"),
+    valued = df.where(F.col(value).isNotNull())
+    counted = valued.groupBy(*groups, F.col(value).alias("_v")).agg(F.count("*").alias("_c"))
+    # Saved once, because the sampled range limits may differ when they are computed again.
+    ranges = materialize(counted.repartitionByRange(*groups, "_v").withColumn("_range", F.spark_partition_id()))
+
+    every = Window.partitionBy(*groups)
+    sizes = ranges.groupBy(*groups, "_range").agg(F.sum("_c").alias("_rows")).withColumns({
+        "n": F.sum("_rows").over(every),
+        "_below": F.sum("_rows").over(every.orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_rows"),
     })
-    for _ in range(max_passes):
-        wide = state.where((F.col("_inside") > max_rows) & (F.col("_lo") < F.col("_hi")))
-        if wide.isEmpty():
-            break
-        # The state (one row per group) is cut from its lineage after every pass,
-        # since each pass reads it several times.
-        state = materialize(_narrow(rows, state, groups, buckets, max_rows))
+    lower, upper = F.floor((F.col("n") - 1) / 2), F.floor(F.col("n") / 2)
+    middle = sizes.where((F.col("_below") <= upper) & (lower < F.col("_below") + F.col("_rows")))
 
-    inside = join_null_safe(rows, state, groups).where(
-        (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
-    )
-    distinct = inside.groupBy(*groups, "_v", "_below", "_r1", "_r2", "n").agg(F.count("*").alias("_c"))
-    w = Window.partitionBy(*groups).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = distinct.withColumn("_end", F.col("_below") + F.sum("_c").over(w) - 1).withColumn(
-        "_start", F.col("_end") - F.col("_c") + 1
-    )
-    picked = ranked.groupBy(*groups).agg(
-        F.first("n").alias("n"),
-        F.max(F.when((F.col("_start") <= F.col("_r1")) & (F.col("_r1") <= F.col("_end")), F.col("_v"))).alias("lower_middle"),
-        F.max(F.when((F.col("_start") <= F.col("_r2")) & (F.col("_r2") <= F.col("_end")), F.col("_v"))).alias("upper_middle"),
-    )
-    result = picked.withColumn("median", (F.col("lower_middle") + F.col("upper_middle")) / 2)
-    if extra:
-        result = join_null_safe(result, first.select(*groups, *extra), groups)
-    return result.drop("_all") if whole else result
+    in_range = Window.partitionBy(*groups, "_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = join_null_safe(ranges, middle, [*groups, "_range"]).withColumn("_end", F.col("_below") + F.sum("_c").over(in_range))
 
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_end") - F.col("_c") <= rank) & (rank < F.col("_end")), F.col("_v")))
 
-def _narrow(rows: DataFrame, state: DataFrame, groups: list[str], buckets: int, max_rows: int) -> DataFrame:
-    """One histogram pass: shrink every wide group's range to the buckets of its middle ranks."""
-    wide = (F.col("_inside") > max_rows) & (F.col("_lo") < F.col("_hi"))
-    active = state.where(wide)
-    done = state.where(~wide)
-    joined = join_null_safe(rows, active, groups).where(
-        (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
-    )
-    width = F.col("_hi") - F.col("_lo")
-    bucket = F.least(F.floor((F.col("_v") - F.col("_lo")) / width * F.lit(buckets)), F.lit(buckets - 1))
-    hist = joined.withColumn("_b", bucket).groupBy(*groups, "_b").agg(
-        F.count("*").alias("_c"), F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax")
-    )
-    hist = join_null_safe(hist, active.select(*groups, "n", "_below", "_r1", "_r2"), groups)
-    w = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    hist = hist.withColumn("_end", F.col("_below") + F.sum("_c").over(w) - 1).withColumn(
-        "_start", F.col("_end") - F.col("_c") + 1
-    )
-    holds_r1 = (F.col("_start") <= F.col("_r1")) & (F.col("_r1") <= F.col("_end"))
-    holds_r2 = (F.col("_start") <= F.col("_r2")) & (F.col("_r2") <= F.col("_end"))
-    narrowed = hist.groupBy(*groups).agg(
-        F.first("n").alias("n"),
-        F.max(F.when(holds_r1, F.col("_bmin"))).alias("_lo"),
-        F.max(F.when(holds_r2, F.col("_bmax"))).alias("_hi"),
-        F.max(F.when(holds_r1, F.col("_start"))).alias("_below"),
-        F.max(F.when(holds_r2, F.col("_end"))).alias("_last"),
-        F.first("_r1").alias("_r1"),
-        F.first("_r2").alias("_r2"),
-    ).withColumn("_inside", F.col("_last") - F.col("_below") + 1).drop("_last")
-    return done.unionByName(narrowed)
+    result = ranked.groupBy(*groups).agg(
+        F.first("n").alias("n"), value_at(lower).alias("lower_middle"), value_at(upper).alias("upper_middle")
+    ).withColumn("median", (F.col("lower_middle") + F.col("upper_middle")) / 2)
+    if extra:
+        result = join_null_safe(result, valued.groupBy(*groups).agg(*[agg.alias(name) for name, agg in extra.items()]), groups)
+    return result.drop("_all") if whole else result

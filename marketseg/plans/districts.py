@@ -165,7 +165,7 @@ class DistrictSegmentation:
 
     @cached_property
     def result(self):
-        return lloyd(self.points, DISTRICT_Z, self.init, max_iter=self.max_iter, eps=self.eps, cut_lineage=False)
+        return lloyd(self.points, DISTRICT_Z, self.init, max_iter=self.max_iter, eps=self.eps)
 
     @cached_property
     def assigned(self) -> DataFrame:
@@ -288,7 +288,7 @@ def segments_under_variants(
               if len(c) == k}
     if (0,) not in starts:
         raise ValueError(f"k-means needs at least {k} districts")
-    res = lloyd(points, DISTRICT_Z, starts, problem=["variant"], max_iter=max_iter, eps=eps, cut_lineage=False)
+    res = lloyd(points, DISTRICT_Z, starts, problem=["variant"], max_iter=max_iter, eps=eps)
     empty_or_short_check(res.members[(0,)], k)
     kept = [p[0] for p, m in res.members.items() if sum(1 for x in m if x > 0) >= k]
     assigned = res.assignments().where(F.col("variant").isin(kept))

@@ -46,7 +46,7 @@ def _seen_lines(spark: SparkSession, root: str, batch_files: list[str]) -> DataF
     return lines.where(F.col("merge").isin(tags) & F.col("file_name").isin(batch_files)).select("file_name", "row_no")
 
 
-def merge_batch(spark: SparkSession, root: str, batch: DataFrame, version: int) -> str:
+def merge_batch(spark: SparkSession, root: str, batch: DataFrame, version: int | None = None) -> str:
     """Merge one batch of landing rows into the current-offers table under `root`.
 
     The stored state is the current table plus the line identities merged so
@@ -57,8 +57,15 @@ def merge_batch(spark: SparkSession, root: str, batch: DataFrame, version: int)
     Per batch, only the batch's own new lines are appended, and only the lines
     of the batch's files are scanned; the current table (one row per id) is
     rewritten by one aggregate over it and the batch. Each merge commits a new
-    version, and its lines count only once that commit exists.
+    version, and its lines count only once that commit exists. Versions count
+    on from the newest committed one, so later runs go on with a kept table; a
+    `version` that is not above it is an error.
     """
+    newest = committed_versions(spark, root, "current").agg(F.max("version")).first()[0]
+    if version is None:
+        version = 0 if newest is None else newest + 1
+    elif newest is not None and version <= newest:
+        raise ValueError(f"version {version} of the current offers is taken; the newest is {newest}")
     rows = batch.select(*STATE_COLUMNS)
     prev = latest_path(spark, root, "current")
     batch_lines = rows.select("id", "file_name", "row_no").distinct()
@@ -130,9 +137,9 @@ def refresh_current_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     month = F.date_trunc("month", F.col("loaded_at"))
     bounds = landing.select(month.alias("start"), (month + F.expr("INTERVAL 1 MONTH")).alias("end")).distinct()
     path = None
-    for i, b in enumerate(bounds.orderBy("start").collect()):
+    for b in bounds.orderBy("start").collect():
         loaded = F.col("loaded_at")
-        path = merge_batch(spark, root, landing.where((loaded >= F.lit(b["start"])) & (loaded < F.lit(b["end"]))), i)
+        path = merge_batch(spark, root, landing.where((loaded >= F.lit(b["start"])) & (loaded < F.lit(b["end"]))))
     if path is None:
         raise ValueError("no sale snapshot rows to merge")
     return spark.read.parquet(path)
@@ -151,11 +158,12 @@ def _progress(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def ingest_files(
-    spark: SparkSession, landing: DataFrame, root: str, files_per_commit: int = 8, stop_after: int | None = None
+    spark: SparkSession, landing: DataFrame, root: str, files_per_commit: int | None = None, stop_after: int | None = None
 ) -> None:
-    """Copy landing rows into `root` file by file, recording each completed file.
+    """Copy the landing rows of all files not loaded yet into `root`, recording each completed file.
 
-    Rows of a group of files go to a fresh attempt folder; the files are then
+    All of them are written in one pass over the landing rows, or, to lose less
+    work when a run stops, `files_per_commit` at a time with a pass each. Rows of a group of files go to a fresh attempt folder; the files are then
     appended to the progress log. A run that stops before logging leaves an
     attempt nobody reads, and the next run redoes those files in a new attempt,
     so every file is visible exactly once. `stop_after` stops after that many
@@ -165,10 +173,11 @@ def ingest_files(
     done = set() if done_log is None else {r["file_name"] for r in done_log.select("file_name").distinct().collect()}
     files = sorted(r["file_name"] for r in landing.select("file_name").distinct().collect())
     pending = [f for f in files if f not in done]
-    for n, start in enumerate(range(0, len(pending), files_per_commit)):
+    size = files_per_commit or max(1, len(pending))
+    for n, start in enumerate(range(0, len(pending), size)):
         if stop_after is not None and n >= stop_after:
             raise IngestInterrupted(f"stopped after {n} commits")
-        group = pending[start:start + files_per_commit]
+        group = pending[start:start + size]
         attempt = uuid.uuid4().hex
         rows = landing.where(F.col("file_name").isin(group))
         rows.write.parquet(f"{root}/data/attempt={attempt}")
@@ -201,7 +210,7 @@ def resume_snapshot_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "snapshot_ingest")
     landing = offer_jobs.landing_rows(offer_jobs.offers(spark, tables_dir))
     try:
-        ingest_files(spark, landing, root, stop_after=1)
+        ingest_files(spark, landing, root, files_per_commit=8, stop_after=1)
     except IngestInterrupted:
         pass
     ingest_files(spark, landing, root)

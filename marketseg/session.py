@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.storagelevel import StorageLevel
@@ -77,23 +76,17 @@ def keep_small(df: DataFrame) -> DataFrame:
     return kept
 
 
-@contextmanager
-def small_result_jobs(spark: SparkSession):
-    """Settings for a run of many jobs whose shuffles carry only a few rows.
+def loop_copy(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store a frame and read it back twice: for general use, and for a run of many jobs with small results.
 
     Iterative model fitting runs one aggregate per pass whose output is k rows
     per problem. Adaptive re-planning and many reduce tasks only add latency
-    there, so they are switched off for the loop and restored afterwards.
+    there, so the second copy belongs to a session of its own without them. The
+    caller's session keeps its settings, also for queries planned meanwhile.
     """
-    keys = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "1"}
-    before = {k: spark.conf.get(k, None) for k in keys}
-    for k, v in keys.items():
-        spark.conf.set(k, v)
-    try:
-        yield
-    finally:
-        for k, v in before.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+    path = work_dir(df.sparkSession, "loop")
+    df.hint("rebalance").write.parquet(path)
+    own = df.sparkSession.newSession()
+    own.conf.set("spark.sql.adaptive.enabled", "false")
+    own.conf.set("spark.sql.shuffle.partitions", "1")
+    return df.sparkSession.read.schema(df.schema).parquet(path), own.read.schema(df.schema).parquet(path).persist()

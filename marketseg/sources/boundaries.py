@@ -25,6 +25,19 @@ def read_boundary_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(BOUNDARY_SCHEMA).parquet(path)
 
 
+def read_feature_collections(spark: SparkSession, path: str) -> DataFrame:
+    """Features of GeoJSON collection files in the boundary table's layout; feature_no counts from 0 in each file.
+
+    One task reads a whole file, because JSON cannot be split. A file that is
+    no collection is an error.
+    """
+    features = F.coalesce(F.from_json("value", "features array<string>")["features"],
+                          F.raise_error(F.concat(F.lit("not a feature collection: "), F.col("_metadata.file_path"))))
+    rows = spark.read.text(path, wholetext=True).select(
+        F.regexp_extract("_metadata.file_path", r"[^/]*$", 0).alias("source_file"), F.posexplode(features).alias("feature_no", "feature"))
+    return rows.select(F.xxhash64("source_file", "feature_no").alias("shape_id"), "source_file", F.col("feature_no").cast("long"), "feature")
+
+
 def _member(v: Column, path: str) -> Column:
     """A JSON member as variant, NULL when absent or JSON null."""
     m = F.try_variant_get(v, path, "variant")

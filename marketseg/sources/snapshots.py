@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,6 +67,21 @@ def nulls_for_nan(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.withColumns({c: nan_to_null(F.col(c)) for c in columns})
 
 
+def _numbered(records: DataFrame) -> DataFrame:
+    """Add file_name and row_no, each record's position in its file from 1.
+
+    Records are numbered within their part of the file and moved on by the
+    records of the parts before it, so no file passes through one task.
+    """
+    placed = records.withColumns({
+        "_file": F.col("_metadata.file_path"), "_start": F.col("_metadata.file_block_start"), "_at": F.monotonically_increasing_id()})
+    before = Window.partitionBy("_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    parts = placed.groupBy("_file", "_start").agg(F.min("_at").alias("_first"), F.count("*").alias("_n")).select(
+        "_file", "_start", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    return placed.join(parts, ["_file", "_start"]).withColumns({
+        "file_name": F.regexp_extract("_file", r"[^/]*$", 0), "row_no": F.col("_at") + F.col("_shift")}).drop("_file", "_start", "_at", "_shift")
+
+
 def read_snapshot_csvs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Read raw monthly snapshot CSV files into the offer table layout.
 
@@ -77,7 +92,7 @@ def read_snapshot_csvs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     then cast to the declared schema. A scan per header layout rather than per
     file keeps the plan small and lets Spark pack many small files into one
     task. Rental files are skipped; an empty selection is an error.
-    file_name is the base name; row_no is a unique line identity within the read.
+    file_name is the base name; row_no counts a file's records from 1, whatever else is read.
     """
     sale = [p for p in paths if "rent" not in p.rsplit("/", 1)[-1]]
     if not sale:
@@ -90,19 +105,14 @@ def read_snapshot_csvs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     for group in layouts.values():
         raw = reader.csv(group)
         raw = raw.withColumnsRenamed({k: v for k, v in CSV_RENAMES.items() if k in raw.columns})
-        frames.append(raw.withColumn("file_name", F.regexp_extract(F.col("_metadata.file_path"), r"[^/]*$", 0)))
+        frames.append(_numbered(raw))
     stacked = frames[0]
     for frame in frames[1:]:
         stacked = stacked.unionByName(frame, allowMissingColumns=True)
     cols = []
     for field in OFFER_SCHEMA.fields:
-        if field.name == "row_no":
-            continue
         if field.name in stacked.columns:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    # row_no identifies a line: ids grow with the position inside each input split, so
-    # no file is funnelled through one task just to number its lines.
-    typed = stacked.select(*cols).withColumn("row_no", F.monotonically_increasing_id())
-    return typed.select(*[f.name for f in OFFER_SCHEMA.fields])
+    return stacked.select(*cols)

@@ -194,7 +194,10 @@ def test_refresh_replay_is_harmless(spark, sf0001):
     first, second = landing.where(F.col("snapshot_date") < "2024-01-01"), landing.where(F.col("snapshot_date") >= "2024-01-01")
     ingest.merge_batch(spark, root, second, 0)
     ingest.merge_batch(spark, root, first, 1)
-    path = ingest.merge_batch(spark, root, second, 2)
+    with pytest.raises(ValueError, match="is taken"):
+        ingest.merge_batch(spark, root, second, 1)
+    # A later run into the kept table needs no version.
+    path = ingest.merge_batch(spark, root, second)
     table = spark.read.parquet(path)
     latest = offers.keep_latest_offers(spark, sf0001)
     assert table.count() == latest.count()

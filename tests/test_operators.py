@@ -26,12 +26,12 @@ def _rows(rng, n):
     return out
 
 
-@pytest.mark.parametrize("max_rows,buckets", [(1_000_000, 4096), (7, 4), (3, 2)])
-def test_exact_medians_match_brute_force(spark, max_rows, buckets):
+def test_exact_medians_match_brute_force(spark):
     rng = random.Random(7)
-    rows = _rows(rng, 400) + [("ties", 5.0)] * 50 + [("single", 3.0)]
+    # The middle ranks of the last group lie far apart, with nothing between them.
+    rows = _rows(rng, 4000) + [("ties", 5.0)] * 50 + [("single", 3.0)] + [("apart", float(i + 10**9 * (i >= 500))) for i in range(1000)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(5)
-    got = {r["g"]: (r["n"], r["median"]) for r in exact_medians(df, ["g"], "v", max_rows=max_rows, buckets=buckets).collect()}
+    got = {r["g"]: (r["n"], r["median"]) for r in exact_medians(df, ["g"], "v").collect()}
     want = {}
     for g in {r[0] for r in rows}:
         vals = sorted(v for gg, v in rows if gg == g and v is not None)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketseg.plans.offers import landing_rows
+from marketseg.sources.boundaries import BOUNDARY_SCHEMA, parse_features, read_feature_collections
 from marketseg.sources.snapshots import read_snapshot_csvs
 from marketseg.sources.statistics import read_statistics_csv
 
@@ -33,11 +36,38 @@ def test_snapshot_csvs_align_by_name_and_skip_rentals(spark):
         ("apartments_pl_2024_04.csv", "A", "radom", 61.0, 610000.0),
         ("apartments_pl_2024_05.csv", "C", "lodz", 35.0, 350000.0),
     ]
-    assert rows.select("row_no").distinct().count() == 4
+    assert sorted((r["id"], r["row_no"]) for r in rows.collect()) == [("A", 1), ("A", 1), ("B", 2), ("C", 1)]
     dates = {r["id"] for r in landing_rows(rows).where(F.col("snapshot_date") == "2024-04-01").collect()}
     assert dates == {"A"}
 
 
+def test_lines_are_numbered_across_the_parts_of_a_file(spark, tmp_path):
+    paths = [f"{tmp_path}/apartments_pl_2024_0{month}.csv" for month in (1, 2)]
+    for path in paths:
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write("id,price\n" + "".join(f"{i},{i * 1000}\n" for i in range(1, 501)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        rows = read_snapshot_csvs(spark, paths)
+        assert rows.rdd.getNumPartitions() > 1
+        got = rows.select("file_name", "row_no", "id").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(got) == 1000 and all(r["row_no"] == int(r["id"]) for r in got)
+
+
+def test_feature_collections(spark, tmp_path):
+    # Made-up districts.
+    features = [{"type": "Feature", "properties": {"nazwa": f"powiat {n}"}, "geometry": {"type": "Point", "coordinates": [19.123456789, 50.0]}} for n in "ab"]
+    (tmp_path / "districts.geojson").write_text(json.dumps({"type": "FeatureCollection", "features": features}, indent=1))
+    got = read_feature_collections(spark, f"{tmp_path}/districts.geojson").orderBy("feature_no").collect()
+    assert [(r["source_file"], r["feature_no"], json.loads(r["feature"])) for r in got] == [("districts.geojson", i, f) for i, f in enumerate(features)]
+    (tmp_path / "other.geojson").write_text("[1, 2]")
+    with pytest.raises(Exception, match="not a feature collection"):
+        read_feature_collections(spark, f"{tmp_path}/other.geojson").collect()
+
+
 def test_statistics_csv_with_packed_header(spark):
     folder = tempfile.mkdtemp(prefix="stats-")
     path = os.path.join(folder, "wages.csv")
@@ -57,8 +87,6 @@ def test_statistics_csv_with_packed_header(spark):
 
 
 def test_boundary_features_parsed_with_counts(spark):
-    from marketseg.sources.boundaries import BOUNDARY_SCHEMA, parse_features
-
     # Made-up district features, including odd ones: no name, null geometry, broken text, a JSON array.
     texts = [
         '{"type":"Feature","properties":{"nazwa":"powiat łąkowy"},'
@@ -83,6 +111,4 @@ def test_boundary_features_parsed_with_counts(spark):
         (False, "", "", None, None, None),
     ]
     assert got[2]["geometry"] is None
-    import json
-
     assert json.loads(got[1]["geometry"]) == json.loads(texts[1])["geometry"]
