@@ -43,27 +43,23 @@ def _words(text: bytes) -> list[bytes]:
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
-    """word, n_train and n_all: occurrences in texts that are not held out, and in all."""
+    """word and n_train: its occurrences in the texts that are not held out."""
 
-    def emitted(train: Counter, every: Counter) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(every.keys(), pa.binary()), pa.array([train[w] for w in every], pa.int64()),
-                                           pa.array(every.values(), pa.int64())], ["word", "n_train", "n_all"])
+    def emitted(counts: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n_train"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        train, every = Counter(), Counter()
+        counts = Counter()
         for batch in batches:
-            for text, held_out in zip(batch.column("text").to_pylist(), batch.column("held_out").to_pylist()):
-                words = _words(text)
-                every.update(words)
-                if not held_out:
-                    train.update(words)
-                if len(every) > 500_000:
-                    yield emitted(train, every)
-                    train, every = Counter(), Counter()
-        yield emitted(train, every)
+            for text in batch.column("text").to_pylist():
+                counts.update(_words(text))
+                if len(counts) > 500_000:
+                    yield emitted(counts)
+                    counts = Counter()
+        yield emitted(counts)
 
-    return (texts.select("text", "held_out").mapInArrow(count, "word binary, n_train bigint, n_all bigint")
-            .groupBy("word").agg(F.sum("n_train").alias("n_train"), F.sum("n_all").alias("n_all")))
+    return (texts.filter(~F.col("held_out")).select("text").mapInArrow(count, "word binary, n_train bigint")
+            .groupBy("word").agg(F.sum("n_train").alias("n_train")))
 
 
 def frequent_words(counts: DataFrame, most: int) -> list[Row]:
@@ -71,14 +67,14 @@ def frequent_words(counts: DataFrame, most: int) -> list[Row]:
 
     Only words at least as frequent as the cut's power of two are sorted and gathered.
     """
-    power = F.length(F.bin("n_all")) - 1
+    power = F.length(F.bin("n_train")) - 1
     words, least = 0, 0
     for r in counts.groupBy(power.alias("power")).agg(F.count("*").alias("n")).orderBy(F.desc("power")).collect():
         words, least = words + r.n, 1 << r.power
         if words > most:
             break
-    return (counts.filter((F.col("word") == END) | (F.col("n_all") >= least))
-            .orderBy(F.col("word") != END, F.desc("n_all"), "word").limit(most).collect())
+    return (counts.filter((F.col("word") == END) | (F.col("n_train") >= least))
+            .orderBy(F.col("word") != END, F.desc("n_train"), "word").limit(most).collect())
 
 
 class _Classes(dict):
@@ -158,8 +154,13 @@ def expected_counts(model: Model, coded: list[bytes]) -> Model:
 
 
 def _normalised(counts: Model, prior: np.ndarray) -> Model:
-    """Probabilities from counts. Every state keeps a little of each class's share of all words."""
+    """Probabilities from counts. Every state keeps a little of each class's share of all words.
+
+    Each ending's class also counts one word that was never seen, which the states share by their
+    size. So such words keep their probability where all trained words have classes of their own.
+    """
     emit = counts.emit + 50.0 * prior[:, None]
+    emit[FREQUENT:] += emit.sum(axis=0) / emit.sum()
     return Model((counts.start + 1) / (counts.start + 1).sum(), (counts.move + 1) / (counts.move + 1).sum(axis=1, keepdims=True),
                  emit / emit.sum(axis=0))
 
@@ -230,18 +231,18 @@ def text_scores(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select("doc_id", utf8(F.col("text")).alias("text"), "held_out")
     counts = saved(word_counts(texts), "word-counts")
-    tokens, distinct = counts.agg(F.coalesce(F.sum("n_train"), F.lit(0)), F.count_if(F.col("n_train") > 0)).first()
+    tokens, distinct = counts.agg(F.coalesce(F.sum("n_train"), F.lit(0)), F.count("*")).first()
     top = frequent_words(counts, FREQUENT)
     frequent = [bytes(r.word) for r in top]
     known = np.zeros(FREQUENT + ENDINGS, np.int64)
     known[:len(top)] = [r.n_train for r in top]
-    least = (top[-1].n_all, frequent[-1]) if len(top) == FREQUENT else (0, b"")
+    least = (top[-1].n_train, frequent[-1]) if len(top) == FREQUENT else (0, b"")
     # The words after the last frequent one in the order above.
-    rare = counts.filter((F.col("word") != END) & ((F.col("n_all") < least[0]) | ((F.col("n_all") == least[0]) & (F.col("word") > F.lit(least[1])))))
+    rare = counts.filter((F.col("word") != END) & ((F.col("n_train") < least[0]) | ((F.col("n_train") == least[0]) & (F.col("word") > F.lit(least[1])))))
     ending = F.crc32(F.expr("substring(word, -2, 2)")) % ENDINGS
     sizes = np.zeros(FREQUENT + ENDINGS)
     totals = np.ones(FREQUENT + ENDINGS)
-    for r in rare.groupBy(ending.alias("ending")).agg(F.sum("n_train").alias("n"), F.count_if(F.col("n_train") > 0).alias("v")).collect():
+    for r in rare.groupBy(ending.alias("ending")).agg(F.sum("n_train").alias("n"), F.count("*").alias("v")).collect():
         sizes[FREQUENT + r.ending], totals[FREQUENT + r.ending] = r.n, r.n + r.v + 1
 
     coded = saved(_encode(texts, frequent).withColumn("row", F.monotonically_increasing_id()), "coded-texts")
@@ -263,8 +264,7 @@ def text_scores(documents: DataFrame) -> DataFrame:
     kind = coded.schema["doc_id"].dataType.simpleString()
     scored = coded.select("row", "doc_id", "held_out", "classes").mapInArrow(
         score, f"row bigint, doc_id {kind}, held_out boolean, n_tokens bigint, known bigint, logs double, found double")
-    seen = rare.filter("n_train > 0").select("word", "n_train")
-    extra = (coded.select("row", F.inline("rare")).join(seen, "word").groupBy(F.col("row").alias("of"))
+    extra = (coded.select("row", F.inline("rare")).join(rare, "word").groupBy(F.col("row").alias("of"))
              .agg(F.sum("n").alias("more"), F.sum(F.col("n") * F.log10(F.col("n_train") + 1)).alias("rare_logs")))
     more, logs = F.coalesce("more", F.lit(0)), F.coalesce("rare_logs", F.lit(0.0))
     return scored.join(extra, F.col("row") == F.col("of"), "left").select(

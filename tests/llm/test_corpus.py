@@ -130,16 +130,28 @@ def test_forward_recursion_sums_over_all_paths():
 def test_frequent_words_and_samples_are_those_of_a_full_sort(spark):
     draw = random.Random(4)
     rows = [(f"w{i}".encode(), draw.choice([1, 2, 3, 5, 9, 17, 40])) for i in range(200)] + [(language_model.END, 1)]
-    counts = spark.createDataFrame(rows, "word binary, n_all bigint")
+    counts = spark.createDataFrame(rows, "word binary, n_train bigint")
     expected = sorted(rows, key=lambda r: (r[0] != language_model.END, -r[1], r[0]))
     for most in (1, 30, 120, 500):
-        assert [(bytes(r.word), r.n_all) for r in language_model.frequent_words(counts, most)] == expected[:most]
+        assert [(bytes(r.word), r.n_train) for r in language_model.frequent_words(counts, most)] == expected[:most]
     ids = spark.range(5000)
     for most in (400, 4500, 6000):
         every = [r.id for r in ids.orderBy(common.uniform("id"), "id").limit(most).collect()]
         assert [r.id for r in common.hashed_sample(ids, "id", most).collect()] == every and len(every) == min(most, 5000)
 
 
+@pytest.mark.parametrize("more_words", [0, language_model.FREQUENT + 9000])
+def test_unseen_words_score_alike_whatever_is_held_out(spark, more_words):
+    trained, scores = [(i, t, False) for i, t in enumerate([*texts(60), " ".join(f"w{i}" for i in range(more_words))])], []
+    for repeats in (1, 300):
+        rows = [*trained, (100, "zzyx", True), (101, "zzyx " * repeats, True), (102, "", True)]
+        found = {r.doc_id: r for r in language_model.text_scores(spark.createDataFrame(rows, "doc_id bigint, text string, held_out boolean")).collect()}
+        assert found[100].n_known == 1
+        scores.append(found[100].score)
+        assert abs((found[100].score - found[102].score) - (found[100].base_score - found[102].base_score)) < 1
+    assert scores[0] == pytest.approx(scores[1])
+
+
 def test_licenses(spark, odd):
     filler = texts(30)
     rows = []
