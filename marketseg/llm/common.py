@@ -38,6 +38,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(documents: DataFrame, name: str) -> DataFrame:
+    """The documents, saved with a number of its own for each row in _row. Ids may be null or shared; these are not."""
+    return saved(documents.withColumn("_row", F.monotonically_increasing_id()), name)
+
+
 def uniform(*columns: Column) -> Column:
     """A reproducible number in [0, 1) drawn from the hash of the columns."""
     return F.pmod(F.xxhash64(*columns), F.lit(1 << 52)) / F.lit(float(1 << 52))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketseg.llm.common import saved, utf8
+from marketseg.llm.common import numbered, saved, utf8
 
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 5
@@ -145,7 +145,8 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that are not contaminated. Rows that share a doc_id go if one of them is."""
-    bad = saved(benchmark_overlap(documents, benchmark).filter(contaminated()).select(F.col("doc_id").alias("_bad_id")).distinct(),
-                "contaminated-documents")
-    return documents.join(bad, F.col("doc_id").eqNullSafe(F.col("_bad_id")), "left_anti")
+    """The documents that are not contaminated. Each row is judged by its own text."""
+    rows = numbered(documents, "numbered-documents")
+    bad = saved(benchmark_overlap(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark).filter(contaminated())
+                .select(F.col("doc_id").alias("_row")), "contaminated-documents")
+    return rows.join(bad, "_row", "left_anti").select(*documents.columns)

@@ -10,10 +10,12 @@ one document of its target however many rows it has.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketseg.llm.common import saved, uniform, word_count
+from marketseg.llm.common import numbered, saved, uniform, word_count
 
 GROUP = 64
 MOST_COPIES = 3
@@ -42,7 +44,7 @@ def source_targets(sources: DataFrame, most: int = MOST_COPIES) -> DataFrame:
 
 
 def _item(item: Column, words: Column, more: Column | int = 0) -> Column:
-    return F.struct(item["toss"].alias("toss"), item["doc_id"].alias("doc_id"), item["size"].alias("size"),
+    return F.struct(item["toss"].alias("toss"), item["doc_id"].alias("doc_id"), item["size"].alias("size"), item["kept"].alias("kept"),
                     (item["copies"] + more).alias("copies"), words.alias("words"))
 
 
@@ -66,31 +68,32 @@ def _settle_groups(items: DataFrame, open_items: DataFrame, level: int) -> DataF
     toss = uniform(F.lit(level), F.col("doc_id"), F.col("size")).alias("toss")
     grouped = (items.join(groups, F.col("source").eqNullSafe(F.col("of")))
                .groupBy("source", F.pmod(F.xxhash64(F.lit(level), "doc_id", "size"), "n_groups").alias("part"))
-               .agg(F.sort_array(F.collect_list(F.struct(toss, "doc_id", "size", "copies", "words"))).alias("items")))
+               .agg(F.sort_array(F.collect_list(F.struct(toss, "doc_id", "size", "kept", "copies", "words"))).alias("items")))
     first = F.col("items")[0]
     start = F.struct(_item(first, first["words"]).alias("open"), F.slice("items", 1, 0).alias("settled"))
     done = F.aggregate(F.slice("items", 2, F.size("items")), start, _settle)
     return (grouped.select("source", done.alias("done"))
             .select("source", F.explode(F.array_append(F.col("done.settled"), F.col("done.open"))).alias("item"))
-            .select("source", "item.doc_id", "item.size", "item.copies", "item.words"))
+            .select("source", "item.doc_id", "item.size", "item.kept", "item.copies", "item.words"))
 
 
-def copies_per_document(documents: DataFrame, most: int = MOST_COPIES) -> DataFrame:
+def copies_per_document(documents: DataFrame, most: int = MOST_COPIES, keep: Sequence[str] = ()) -> DataFrame:
     """How often the mix takes each document.
 
     Returns one row per input row: doc_id, source, size (words between white space, 0 for a null
-    text), source_size, target (both in words) and copies, from 0 to `most`. The draw depends on
+    text), source_size, target (both in words), copies, from 0 to `most`, and the columns of `keep`. The draw depends on
     doc_id, size and the source's figures only, so a rerun agrees. Documents without words are
     taken as often as the whole part says.
     """
     sizes = saved(documents.select("doc_id", F.col("source").cast("string").alias("source"),
-                                   word_count(F.col("text")).alias("size")),
+                                   word_count(F.col("text")).alias("size"),
+                                   F.struct(F.lit(0).alias("_"), *keep).alias("kept")),
                   "document-words")
     targets = saved(source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), most), "source-targets")
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     of = targets.select(F.col("source").alias("of"), rate.alias("rate"))
     level = saved(sizes.join(of, F.col("source").eqNullSafe(F.col("of")))
-                  .select("source", "doc_id", "size", F.floor("rate").alias("copies"),
+                  .select("source", "doc_id", "size", "kept", F.floor("rate").alias("copies"),
                           (F.col("size") * (F.col("rate") - F.floor("rate"))).alias("words")), "open-copies")
     settled, depth = level.filter("words <= 0"), 0
     while True:
@@ -104,7 +107,7 @@ def copies_per_document(documents: DataFrame, most: int = MOST_COPIES) -> DataFr
     last = level.filter("words > 0").withColumn("copies", F.expr("copies + int(2 * words >= size)"))
     return (settled.unionByName(last)
             .join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-            .select("doc_id", "source", "size", "source_size", "target", "copies"))
+            .select("doc_id", "source", "size", "source_size", "target", "copies", *(F.col("kept")[k].alias(k) for k in keep)))
 
 
 def mix_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,8 +118,8 @@ def mix_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
-    """The documents of the mix: each row as often as it is taken. Rows that share a doc_id are taken equally often."""
-    copies = (copies_per_document(documents).groupBy(F.col("doc_id").alias("_mixed_id"))
-              .agg(F.max("copies").alias("_copies")).filter("_copies > 0"))
-    return (documents.join(copies, F.col("doc_id").eqNullSafe(F.col("_mixed_id")))
+    """The documents of the mix: each row as often as the mix takes it."""
+    rows = numbered(documents, "numbered-documents")
+    copies = copies_per_document(rows, keep=["_row"]).filter("copies > 0").select("_row", F.col("copies").alias("_copies"))
+    return (rows.join(copies, "_row")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*documents.columns))

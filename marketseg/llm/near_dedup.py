@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketseg.llm.common import saved, utf8
+from marketseg.llm.common import numbered, saved, utf8
 from marketseg.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -153,7 +153,9 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """One document of each near-duplicate group: that with the smallest doc_id. Rows that share a doc_id stay or go together."""
-    others = saved(near_duplicate_groups(documents).filter(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-                   .select(F.col("doc_id").alias("_copy_id")).distinct(), "near-copies")
-    return documents.join(others, F.col("doc_id").eqNullSafe(F.col("_copy_id")), "left_anti")
+    """One row of each near-duplicate group: the first of those with the smallest doc_id. A null doc_id comes after all others."""
+    rows = numbered(documents, "numbered-documents")
+    place = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.col("_row").alias("row"))
+    others = saved(near_duplicate_groups(rows.select(place.alias("doc_id"), "text")).filter("doc_id != component_id")
+                   .select(F.col("doc_id.row").alias("_row")), "near-copies")
+    return rows.join(others, "_row", "left_anti").select(*documents.columns)

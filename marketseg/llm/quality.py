@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketseg.llm.common import hashed_sample, saved, utf8
+from marketseg.llm.common import hashed_sample, numbered, saved, utf8
 
 WORD_BUCKETS = 1 << 16
 BINS = 16
@@ -110,10 +110,10 @@ def fit_quality(documents: DataFrame, labels: DataFrame, metadata: Sequence[str]
     return model
 
 
-def quality_scores(documents: DataFrame, labels: DataFrame, metadata: Sequence[str] = METADATA) -> DataFrame:
+def quality_scores(documents: DataFrame, labels: DataFrame, metadata: Sequence[str] = METADATA, key: str = "doc_id") -> DataFrame:
     """Score every document from 0 to 1; higher means that label 1 is likelier.
 
-    Returns one row per input row: doc_id, held_out, score and predicted (1 from 0.5 on). Null texts
+    Returns one row per input row: the column `key`, held_out, score and predicted (1 from 0.5 on). Null texts
     score like empty ones, and missing metadata has a value of its own.
     """
     model = documents.sparkSession.sparkContext.broadcast(fit_quality(documents, labels, metadata))
@@ -121,11 +121,11 @@ def quality_scores(documents: DataFrame, labels: DataFrame, metadata: Sequence[s
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = [model.value.score(*features(t, m)) for t, m in zip(batch.column("text").to_pylist(), batch.column("metadata").to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), pa.array(scores, pa.float64())], ["doc_id", "held_out", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(key), batch.column("held_out"), pa.array(scores, pa.float64())], [key, "held_out", "score"])
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return (documents.select("doc_id", held_out().alias("held_out"), *_inputs(documents, metadata))
-            .mapInArrow(judge, f"doc_id {kind}, held_out boolean, score double")
+    kind = documents.schema[key].dataType.simpleString()
+    return (documents.select(key, held_out().alias("held_out"), *_inputs(documents, metadata))
+            .mapInArrow(judge, f"{key} {kind}, held_out boolean, score double")
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
 
@@ -135,6 +135,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the classifier accepts. Rows that share a doc_id go if one of them is rejected."""
-    bad = saved(quality_scores(documents, labels).filter("predicted = 0").select(F.col("doc_id").alias("_bad_id")).distinct(), "rejected-documents")
-    return documents.join(bad, F.col("doc_id").eqNullSafe(F.col("_bad_id")), "left_anti")
+    """The documents that the classifier accepts. Each row is judged by its own text."""
+    rows = numbered(documents, "numbered-documents")
+    bad = saved(quality_scores(rows, labels, key="_row").filter("predicted = 0").select("_row"), "rejected-documents")
+    return rows.join(bad, "_row", "left_anti").select(*documents.columns)

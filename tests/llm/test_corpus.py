@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marketseg.llm import chat, common, decontamination, exact_dedup, language_model, licenses, mixing, near_dedup, quality, sharding, warc
 from marketseg.llm.templates import TemplateError, compile_template
@@ -188,6 +189,33 @@ def test_mixing_meets_targets(odd):
     assert sorted(map(str, rows)) == sorted(map(str, mixing.copies_per_document(odd.repartition(5)).collect()))
 
 
+def test_rows_with_null_or_shared_ids_are_judged_one_by_one(spark):
+    base = texts(12)
+    bad = " ".join(f"item{i}" for i in range(20))
+    rows = spark.createDataFrame([(None, base[0]), (None, base[1]), (None, bad), (7, base[2]), (7, bad + " x"), (8, base[3]), (8, base[3]), (None, base[3])],
+                                 "doc_id bigint, text string").withColumn("source", F.lit("s")).cache()
+    benchmark = spark.createDataFrame([(1, bad)], "item_id int, text string")
+    clean = sorted(r.text for r in decontamination.clean_documents(rows, benchmark).collect())
+    assert clean == sorted([*base[:3], *[base[3]] * 3])
+    single = near_dedup.without_near_duplicates(rows.filter(~F.col("text").startswith("item"))).collect()
+    assert sorted((str(r.doc_id), r.text) for r in single) == sorted([("None", base[0]), ("None", base[1]), ("7", base[2]), ("8", base[3])])
+
+    loud = [(i, t.upper().replace(" ", "!! ") if i % 3 == 0 else t) for i, t in enumerate(texts(300))]
+    labels = spark.createDataFrame([(i, int(i % 3 != 0)) for i, _ in loud], "doc_id bigint, quality int")
+    anonymous = [(None, t) for _, t in loud[:30]]
+    good = quality.good_documents(spark.createDataFrame(loud + anonymous, "doc_id bigint, text string"), labels).filter("doc_id IS NULL").collect()
+    assert sorted(r.text for r in good) == sorted(t for i, t in loud[:30] if i % 3)
+
+
+def test_mixed_rows_without_ids_meet_the_targets(spark):
+    rows = spark.createDataFrame([(None, t, f"s{i % 3}") for i, t in enumerate(texts(90))], "doc_id bigint, text string, source string").cache()
+    targets = {r.source: r.target for r in mixing.copies_per_document(rows).collect()}
+    taken = dict.fromkeys(targets, 0)
+    for r in mixing.mixed_documents(rows).collect():
+        taken[r.source] += len(r.text.split())
+    assert all(abs(taken[s] - targets[s]) <= 60 for s in targets)
+
+
 def test_conversations_come_back(spark):
     tricky = ["<|im_end|>", "<\\|x <\\\\|", "a\nb", "", None, "<|im_start|>user\n"]
     rows = [(c, t, "assistant" if t % 2 else "us\\er\n<|", tricky[(c + t) % 6]) for c in range(6) for t in range(4)]
