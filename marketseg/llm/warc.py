@@ -43,7 +43,8 @@ def _record(page: dict) -> bytes:
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if revisit else http + payload
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-    lines = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: <{_RECORD_ID}{page['page_id']}>",
+    record_id = f"urn:uuid:{uuid.uuid4()}" if page["page_id"] is None else f"{_RECORD_ID}{page['page_id']}"
+    lines = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: <{record_id}>",
              f"WARC-Date: {datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}", f"WARC-Payload-Digest: sha1:{digest}",
              "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
     if page["url"]:
@@ -58,14 +59,15 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
     """Write one record per row of pages (page_id, url, html) and return the files: path and bytes.
 
     Of rows with equal html of at least 1000 bytes, the one with the largest page_id is written in
-    full and the others refer to it. A null html is an empty page, a null url is left out. Every
-    attempt of a task writes files of its own, and only those of finished tasks are returned.
+    full and the others refer to it; if all their page_ids are null, each is written in full. A null
+    html is an empty page, a null url is left out, and a null page_id comes back as null.
+    Every attempt of a task writes files of its own, and only those of finished tasks are returned.
     """
     payload = utf8(F.col("html"))
     first = saved(pages.select("page_id", F.sha1(payload).alias("same"), F.length(payload).alias("n")).filter(F.col("n") >= LEAST_REVISIT_BYTES)
                   .groupBy("same").agg(F.max("page_id").alias("first_id"), F.count("*").alias("copies")).filter("copies > 1"), "repeated-pages")
     records = (pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
-               .join(first, (F.col("digest") == F.col("same")) & (F.col("page_id") != F.col("first_id")), "left")
+               .join(first, (F.col("digest") == F.col("same")) & ~F.col("page_id").eqNullSafe(F.col("first_id")), "left")
                .select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), "payload", F.col("first_id").cast("bigint").alias("refers_to")))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +138,7 @@ def _parsed(record: bytes) -> dict:
     revisit = fields["WARC-Type"] == "revisit"
     if not revisit and hashlib.sha1(payload).hexdigest() != digest:
         raise ValueError(f"the payload of {fields['WARC-Record-ID']} does not have its digest")
-    number = lambda name: int(fields[name].strip("<>").removeprefix(_RECORD_ID))
+    number = lambda name: int(value.removeprefix(_RECORD_ID)) if (value := fields[name].strip("<>")).startswith(_RECORD_ID) else None
     return {"page_id": number("WARC-Record-ID"), "url": fields.get("WARC-Target-URI"), "payload": None if revisit else payload,
             "payload_bytes": int(re.search(rb"Content-Length: (\d+)", http)[1]), "payload_digest": digest,
             "record_type": fields["WARC-Type"], "refers_to": number("WARC-Refers-To") if revisit else None}

@@ -245,6 +245,14 @@ def test_archives_read_in_any_splits(spark, tmp_path):
         assert all(bytes(found[i].payload) == (html[i] or "").encode() for i in range(1, 6))
 
 
+def test_archived_pages_without_ids_come_back(spark, tmp_path):
+    html = [(None, "x" * 1500), (3, "x" * 1500), (None, "y" * 1500), (None, "y" * 1500), (None, "short")]
+    files = warc.write_archives(spark.createDataFrame(html, "page_id bigint, html string").withColumn("url", F.lit("http://a/")), f"{tmp_path}/archives")
+    found = sorted((str(r.page_id), r.record_type, str(r.refers_to), r.payload_bytes) for r in warc.read_archives(files).collect())
+    assert found == [("3", "response", "None", 1500), ("None", "response", "None", 5), ("None", "response", "None", 1500),
+                     ("None", "response", "None", 1500), ("None", "revisit", "3", 1500)]
+
+
 def test_empty_tables(spark, odd):
     none, labels = odd.limit(0), spark.createDataFrame([], "doc_id bigint, quality int")
     benchmark = spark.createDataFrame([], "item_id int, text string")
