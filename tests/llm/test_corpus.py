@@ -165,6 +165,19 @@ def test_licenses(spark, odd):
     assert licenses.find_notices(odd).count() == 0
 
 
+def test_sibling_licenses_are_told_apart(spark):
+    every = list(enumerate(text for _, text in licenses.NOTICES))
+    pair = {name: text for name, text in licenses.NOTICES if name in ("BSD-2-Clause", "BSD-3-Clause") and "1. " in text}
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2"
+    extra = [(100, f"Foo is free software; {gnu} of the License, or (at your option) any later version."), (101, " and ".join(pair.values())),
+             (102, pair["BSD-3-Clause"].replace("the copyright holder nor", "Foo Inc. nor").replace("1.", "*").replace("2.", "*").replace("3.", "*"))]
+    found = {}
+    for r in licenses.find_notices(spark.createDataFrame([*every, *extra], "doc_id bigint, text string")).collect():
+        found.setdefault(r.doc_id, []).append(r.license)
+    assert {i: found.get(i) for i, _ in every} == {i: [name] for i, (name, _) in enumerate(licenses.NOTICES)}
+    assert (found[100], sorted(found[101]), found[102]) == (["GPL-2.0-or-later"], ["BSD-2-Clause", "BSD-3-Clause"], ["BSD-3-Clause"])
+
+
 def test_sharding_is_even_and_moves_little(spark, odd):
     records = odd.select("doc_id", sharding.document_size().alias("size"), sharding.virtual_slot("doc_id").alias("virtual_slot"))
     slots = {}
