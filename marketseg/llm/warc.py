@@ -33,7 +33,7 @@ _CHUNK = 1 << 16
 _RECORD_ID = "urn:page:"
 
 
-def _filesystem(path: str) -> tuple[fs.FileSystem, str]:
+def filesystem(path: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of a shared folder, for plain paths, file: and other URIs."""
     return fs.FileSystem.from_uri(re.sub(r"^file:/*", "/", path))
 
@@ -71,7 +71,7 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
                .select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), "payload", F.col("first_id").cast("bigint").alias("refers_to")))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _filesystem(folder)
+        system, root = filesystem(folder)
         system.create_dir(root, recursive=True)
         done, out, name = [], None, ""
         for page in (row for batch in batches for row in batch.to_pylist()):
@@ -155,7 +155,7 @@ def read_archives(files: DataFrame, split_bytes: int = SPLIT_BYTES, payloads: bo
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for split in (row for batch in batches for row in batch.to_pylist()):
-            system, path = _filesystem(split["path"])
+            system, path = filesystem(split["path"])
             end, rows, size = min(split["start"] + split_bytes, split["bytes"]), [], 0
             with system.open_input_file(path) as file:
                 at = _first_record(file, split["start"], end)
