@@ -11,12 +11,14 @@ record lies, so a reader can fetch records in shuffled order, and damage never p
 
 from __future__ import annotations
 
+import functools
 import io
 import os
+import re
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,11 @@ from marketseg.session import work_dir
 TASK_BYTES = 32 << 20
 MOST_TASKS = 20_000
 FILE_BYTES = 1 << 30
-MOST_REMEMBERED = 500_000
+# Entries that a Python worker remembers, about 200 bytes each. A forgotten word is cheap as long as its pieces are known.
+MOST_WORDS = 300_000
+MOST_PIECES = 1_000_000
+# Ends where an ASCII sign follows an ASCII letter.
+_PIECE = re.compile(rb"(?:[^A-Za-z]|[A-Za-z]++(?=[\x80-\xff]))*+[A-Za-z]*+")
 _FRAME, _CHECK, _HEAD = struct.Struct("<QI"), struct.Struct("<I"), struct.Struct("<HHIq")
 INDEX_SCHEMA = "doc_id bigint, start bigint, n_tokens bigint, path string, offset bigint, bytes bigint"
 
@@ -43,30 +49,52 @@ def masked_checksum(data: bytes) -> int:
     return ((crc >> 15 | crc << 17) + 0xA282EAD8) & 0xFFFFFFFF
 
 
-class WordEncoder(dict):
-    """Token ids of words as bytes, remembered for the words met before.
+class _Memory(dict):
+    """Answers of a function, remembered for the arguments met before; it starts anew when full."""
 
-    Only for tokenizers that drop white space: there a text's ids are those of its words in a row,
-    and a corpus has far fewer different words than words.
+    def __init__(self, answer: Callable[[bytes], bytes], most: int):
+        super().__init__()
+        self.answer, self.most = answer, most
+
+    def __missing__(self, key: bytes) -> bytes:
+        found = self.answer(key)
+        if len(self) >= self.most:
+            self.clear()
+        if len(key) <= 64:
+            self[key] = found
+        return found
+
+
+class WordEncoder:
+    """Token ids of texts as bytes, put together from those of their words.
+
+    Only for tokenizers that drop white space and never join an ASCII letter with an ASCII sign
+    after it. There a text's ids are those of its pieces in a row, and a corpus has far fewer
+    different words than words, and still fewer different pieces.
     """
 
     def __init__(self, tokenizer_file: str):
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        normalizer = self.tokenizer.normalizer
+        self.ignores_case = normalizer is not None and normalizer.normalize_str("AZ") == "az"
+        self.pieces = _Memory(self._piece, MOST_PIECES)
+        self.words = _Memory(lambda word: b"".join(map(self.pieces.__getitem__, _PIECE.findall(word))), MOST_WORDS)
 
-    def __missing__(self, word: bytes) -> bytes:
-        ids = np.array(self.tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids, f"<u{self.width}").tobytes()
-        if len(self) >= MOST_REMEMBERED:
-            self.clear()
-        if len(word) <= 64:
-            self[word] = ids
-        return ids
+    def _piece(self, piece: bytes) -> bytes:
+        ids = self.tokenizer.encode(piece.decode(errors="replace"), add_special_tokens=False).ids
+        return np.array(ids, f"<u{self.width}").tobytes()
 
     def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+        return b"".join(map(self.words.__getitem__, (text.lower() if self.ignores_case else text).split()))
+
+
+@functools.lru_cache(1)
+def encoder_of(tokenizer_file: str) -> WordEncoder:
+    """The encoder of a Python worker, which keeps its memory from task to task."""
+    return WordEncoder(tokenizer_file)
 
 
 def record(doc_id: int | None, ids: bytes, width: int) -> bytes:
@@ -92,7 +120,7 @@ def _tasks(n_bytes: int | None) -> int:
 def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> DataFrame:
     """Encode every text and write the ids, each followed by `end_id`, in ascending order of doc_id.
 
-    The tokenizer must be one that drops white space. Null ids come first; a null text is empty and
+    The tokenizer must be one that `WordEncoder` can serve. Null ids come first; a null text is empty and
     has the end id alone. Returns the index, which is also written to `folder`/index: doc_id, start
     (token ids before the document, over all files), n_tokens, path, offset and bytes. Attempts that
     failed may leave files behind; the index never names them.
@@ -102,7 +130,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
     tasks = _tasks(rows.agg(F.sum(F.length("text"))).first()[0])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = WordEncoder(tokenizer_file), TaskContext.get().partitionId()
+        encoder, part = encoder_of(tokenizer_file), TaskContext.get().partitionId()
         end = np.array([end_id], f"<u{encoder.width}").tobytes()
         system, root = filesystem(folder)
         system.create_dir(root, recursive=True)

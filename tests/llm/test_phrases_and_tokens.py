@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -114,6 +116,14 @@ def test_token_files(spark, odd, tokenizer_file, monkeypatch):
     assert [r.start for r in token_files.read_token_files(shuffled).collect()] == [r.start for r in shuffled.collect()]
 
 
+def test_pieces_encoded_one_by_one_equal_whole_texts(tokenizer_file):
+    whole, encoder, draw = Tokenizer.from_file(tokenizer_file), token_files.WordEncoder(tokenizer_file), random.Random(4)
+    parts = ["'", "s", "'S", "re", "LL", "d", ",", "..", "7", "é", "\u0301", "Σ", "İ", "…", "’t", "😀", " ", "\n", "\x1c", "\x85", "\xa0", "\u3000", "x", "中"]
+    for _ in range(5000):
+        text = "".join(draw.choices(parts, k=draw.randint(1, 12)))
+        assert np.frombuffer(encoder.encode(text.encode()), "<u2").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_damaged_records_are_refused():
     framed = token_files.record(7, b"\1\0\2\0", 2)
     assert token_files.parsed(framed)[1].tolist() == [1, 2]
