@@ -39,8 +39,8 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
 
 def numbered(documents: DataFrame, name: str) -> DataFrame:
-    """The documents, saved with a number of its own for each row in _row. Ids may be null or shared; these are not."""
-    return saved(documents.withColumn("_row", F.monotonically_increasing_id()), name)
+    """The documents, saved as `document` (all their columns) and `row`, a number of its own for each. Ids may be null or shared; these are not."""
+    return saved(documents.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")), name)
 
 
 def uniform(*columns: Column) -> Column:

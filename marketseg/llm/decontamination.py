@@ -8,13 +8,14 @@ documents are probed for it, and each candidate place is checked against the win
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
-from marketseg.llm.common import numbered, saved, utf8
+from marketseg.llm.common import saved, utf8
 
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 5
@@ -104,32 +105,34 @@ def _scan(documents: DataFrame, index: dict) -> DataFrame:
                 all_items.append(sorted(items))
                 n_words.append(len(words))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text"), pa.array(hits, pa.binary()), pa.array(all_items, pa.list_(pa.string())),
+                [*(batch.column(c) for c in kept.fieldNames()), pa.array(hits, pa.binary()), pa.array(all_items, pa.list_(pa.string())),
                  pa.array(n_words, pa.int64()), pa.array([h.count(1) for h in hits], pa.int64())],
-                ["doc_id", "text", "hit", "items", "n_words", "n_hit"])
+                schema.fieldNames())
 
-    return documents.select("doc_id", "text", "hit", "items").mapInArrow(
-        scan, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, text binary, hit binary, items array<string>, n_words bigint, n_hit bigint")
+    kept = documents.drop("hit", "items", "n_words", "n_hit").schema
+    schema = StructType([*kept, StructField("hit", BinaryType()), StructField("items", ArrayType(StringType())),
+                         StructField("n_words", LongType()), StructField("n_hit", LongType())])
+    return documents.drop("n_words", "n_hit").mapInArrow(scan, schema)
 
 
-def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, block: int = BLOCK_WINDOWS) -> DataFrame:
+def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, block: int = BLOCK_WINDOWS, keep: Sequence[Column] = ()) -> DataFrame:
     """Words of each document that lie in an occurrence of a benchmark window.
 
     A window is 13 consecutive words of an item, or all words of a shorter item; texts compare by
     words alone, in lower case. Returns one row per input row: doc_id, n_words, n_hit and items
-    (sorted ids of the items with a window in the document). Null texts and items have no words.
+    (sorted ids of the items with a window in the document), and the columns of `keep`. Null texts and items have no words.
     """
     windows = saved(benchmark_windows(benchmark), "benchmark-windows")
     blocks = -(-windows.count() // block) or 1
     found = documents.select("doc_id", utf8(F.col("text")).alias("text"), F.lit(None).cast("binary").alias("hit"),
-                             F.lit(None).cast("array<string>").alias("items"))
+                             F.lit(None).cast("array<string>").alias("items"), *keep)
     texts = found
     for number in range(blocks):
         part: dict[bytes, set[str]] = {}
         for r in windows.filter(F.pmod(F.xxhash64("window"), F.lit(blocks)) == number).collect():
             part.setdefault(bytes(r.window), set()).add(r.item_id)
         found = _scan(found, _index_by_rarest(part, texts))
-    return found.select("doc_id", "n_words", "n_hit", "items")
+    return found.drop("text", "hit")
 
 
 def contaminated(n_hit="n_hit", n_words="n_words"):
@@ -146,7 +149,4 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that are not contaminated. Each row is judged by its own text."""
-    rows = numbered(documents, "numbered-documents")
-    bad = saved(benchmark_overlap(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark).filter(contaminated())
-                .select(F.col("doc_id").alias("_row")), "contaminated-documents")
-    return rows.join(bad, "_row", "left_anti").select(*documents.columns)
+    return benchmark_overlap(documents, benchmark, keep=[F.struct("*").alias("document")]).filter(~contaminated()).select("document.*")

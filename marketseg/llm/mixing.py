@@ -44,7 +44,7 @@ def source_targets(sources: DataFrame, most: int = MOST_COPIES) -> DataFrame:
 
 
 def _item(item: Column, words: Column, more: Column | int = 0) -> Column:
-    return F.struct(item["toss"].alias("toss"), item["doc_id"].alias("doc_id"), item["size"].alias("size"), item["kept"].alias("kept"),
+    return F.struct(item["order"].alias("order"), item["toss"].alias("toss"), item["doc_id"].alias("doc_id"), item["size"].alias("size"), item["spread"].alias("spread"), item["kept"].alias("kept"),
                     (item["copies"] + more).alias("copies"), words.alias("words"))
 
 
@@ -63,18 +63,21 @@ def _settle(state: Column, item: Column) -> Column:
 
 
 def _settle_groups(items: DataFrame, open_items: DataFrame, level: int) -> DataFrame:
-    """Settle all but one document of every group of about GROUP documents of a source."""
+    """Settle all but one document of every group of about GROUP documents of a source.
+
+    Large documents come first, so that the one left open is mostly a small one.
+    """
     groups = open_items.select(F.col("source").alias("of"), F.ceil(F.col("n") / GROUP).alias("n_groups"))
-    toss = uniform(F.lit(level), F.col("doc_id"), F.col("size")).alias("toss")
+    toss = uniform(F.lit(level), F.col("doc_id"), F.col("size"), F.col("spread")).alias("toss")
     grouped = (items.join(groups, F.col("source").eqNullSafe(F.col("of")))
-               .groupBy("source", F.pmod(F.xxhash64(F.lit(level), "doc_id", "size"), "n_groups").alias("part"))
-               .agg(F.sort_array(F.collect_list(F.struct(toss, "doc_id", "size", "kept", "copies", "words"))).alias("items")))
+               .groupBy("source", F.pmod(F.xxhash64(F.lit(level), "doc_id", "size", "spread"), "n_groups").alias("part"))
+               .agg(F.sort_array(F.collect_list(F.struct((-F.col("size")).alias("order"), toss, "doc_id", "size", "spread", "kept", "copies", "words"))).alias("items")))
     first = F.col("items")[0]
     start = F.struct(_item(first, first["words"]).alias("open"), F.slice("items", 1, 0).alias("settled"))
     done = F.aggregate(F.slice("items", 2, F.size("items")), start, _settle)
     return (grouped.select("source", done.alias("done"))
             .select("source", F.explode(F.array_append(F.col("done.settled"), F.col("done.open"))).alias("item"))
-            .select("source", "item.doc_id", "item.size", "item.kept", "item.copies", "item.words"))
+            .select("source", "item.doc_id", "item.size", "item.spread", "item.kept", "item.copies", "item.words"))
 
 
 def copies_per_document(documents: DataFrame, most: int = MOST_COPIES, keep: Sequence[str] = ()) -> DataFrame:
@@ -83,17 +86,21 @@ def copies_per_document(documents: DataFrame, most: int = MOST_COPIES, keep: Seq
     Returns one row per input row: doc_id, source, size (words between white space, 0 for a null
     text), source_size, target (both in words), copies, from 0 to `most`, and the columns of `keep`. The draw depends on
     doc_id, size and the source's figures only, so a rerun agrees. Documents without words are
-    taken as often as the whole part says.
+    taken as often as the whole part says. Rows that repeat id and size more than GROUP times are
+    told apart by their place in the input, so they spread over the groups like any others.
     """
     sizes = saved(documents.select("doc_id", F.col("source").cast("string").alias("source"),
                                    word_count(F.col("text")).alias("size"),
-                                   F.struct(F.lit(0).alias("_"), *keep).alias("kept")),
+                                   F.monotonically_increasing_id().alias("row"), F.struct(F.lit(0).alias("_"), *keep).alias("kept")),
                   "document-words")
+    crowded = saved(sizes.groupBy("doc_id", "size").count().filter(F.col("count") > GROUP)
+                    .select(F.col("doc_id").alias("same_id"), F.col("size").alias("same_size")), "repeated-rows")
     targets = saved(source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), most), "source-targets")
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     of = targets.select(F.col("source").alias("of"), rate.alias("rate"))
     level = saved(sizes.join(of, F.col("source").eqNullSafe(F.col("of")))
-                  .select("source", "doc_id", "size", "kept", F.floor("rate").alias("copies"),
+                  .join(crowded, F.col("doc_id").eqNullSafe(F.col("same_id")) & (F.col("size") == F.col("same_size")), "left")
+                  .select("source", "doc_id", "size", F.when(F.col("same_size").isNotNull(), F.col("row")).alias("spread"), "kept", F.floor("rate").alias("copies"),
                           (F.col("size") * (F.col("rate") - F.floor("rate"))).alias("words")), "open-copies")
     settled, depth = level.filter("words <= 0"), 0
     while True:
@@ -120,6 +127,8 @@ def mix_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_documents(documents: DataFrame) -> DataFrame:
     """The documents of the mix: each row as often as the mix takes it."""
     rows = numbered(documents, "numbered-documents")
-    copies = copies_per_document(rows, keep=["_row"]).filter("copies > 0").select("_row", F.col("copies").alias("_copies"))
-    return (rows.join(copies, "_row")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*documents.columns))
+    # Saved by themselves: the planner then knows how small the counts are, and moves them rather than the texts.
+    copies = saved(copies_per_document(rows.select("document.doc_id", "document.source", "document.text", "row"), keep=["row"])
+                   .filter("copies > 0").select("row", "copies"), "document-copies")
+    return (rows.join(copies, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+            .select("document.*"))

@@ -155,7 +155,7 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
     """One row of each near-duplicate group: the first of those with the smallest doc_id. A null doc_id comes after all others."""
     rows = numbered(documents, "numbered-documents")
-    place = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.col("_row").alias("row"))
-    others = saved(near_duplicate_groups(rows.select(place.alias("doc_id"), "text")).filter("doc_id != component_id")
-                   .select(F.col("doc_id.row").alias("_row")), "near-copies")
-    return rows.join(others, "_row", "left_anti").select(*documents.columns)
+    place = F.struct(F.col("document.doc_id").isNull().alias("missing"), F.col("document.doc_id").alias("id"), "row")
+    others = saved(near_duplicate_groups(rows.select(place.alias("doc_id"), "document.text")).filter("doc_id != component_id")
+                   .select("doc_id.row"), "near-copies")
+    return rows.join(others, "row", "left_anti").select("document.*")

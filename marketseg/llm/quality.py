@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketseg.llm.common import hashed_sample, numbered, saved, utf8
+from marketseg.llm.common import hashed_sample, saved, utf8
 
 WORD_BUCKETS = 1 << 16
 BINS = 16
@@ -65,6 +65,8 @@ class FactorisationMachine:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.raw(index, values)[0]))))
 
     def fit(self, rows: list[tuple[np.ndarray, np.ndarray, int]], epochs: int = 6, rate: float = 0.1, decay: float = 1e-5) -> None:
+        if not rows:
+            self.vectors[:] = 0
         order, seen_w, seen_v = np.random.default_rng(1), np.full_like(self.weights, 1e-3), np.full_like(self.vectors, 1e-3)
         for _ in range(epochs):
             for i in order.permutation(len(rows)):
@@ -134,8 +136,14 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_scores(spark.read.parquet(f"{tables_dir}/documents.parquet"), spark.read.parquet(f"{tables_dir}/labels.parquet"))
 
 
-def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the classifier accepts. Each row is judged by its own text."""
-    rows = numbered(documents, "numbered-documents")
-    bad = saved(quality_scores(rows, labels, key="_row").filter("predicted = 0").select("_row"), "rejected-documents")
-    return rows.join(bad, "_row", "left_anti").select(*documents.columns)
+def good_documents(documents: DataFrame, labels: DataFrame, metadata: Sequence[str] = METADATA) -> DataFrame:
+    """The documents that the classifier accepts. Each row is judged by its own text, and all stay if there are no labels."""
+    model = documents.sparkSession.sparkContext.broadcast(fit_quality(documents, labels, metadata))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            good = [model.value.score(*features(t, m)) >= 0.5 for t, m in zip(batch.column("text").to_pylist(), batch.column("metadata").to_pylist())]
+            yield batch.select(["document"]).filter(pa.array(good, pa.bool_()))
+
+    rows = documents.select(F.struct("*").alias("document"), *_inputs(documents, metadata))
+    return rows.mapInArrow(keep, rows.select("document").schema).select("document.*")

@@ -97,7 +97,7 @@ def shard_documents(spark: SparkSession, tables_dir: str, shards: int = 16) -> D
     records = saved(spark.read.parquet(f"{tables_dir}/documents.parquet").select(
         "doc_id", document_size().alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
-        virtual_slot("doc_id").alias("virtual_slot")), "document-sizes")
+        virtual_slot("doc_id", "text").alias("virtual_slot")), "document-sizes")
     return shard_records(records, shards, ["doc_id", "text_crc32", "size"]).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
@@ -105,8 +105,8 @@ def shard_documents(spark: SparkSession, tables_dir: str, shards: int = 16) -> D
 
 def with_shards(documents: DataFrame, shards: int = 16) -> DataFrame:
     """The documents with a shard column, which replaces one they may already have."""
-    sizes = documents.select(document_size().alias("size"), virtual_slot("doc_id").alias("virtual_slot"))
+    sizes = documents.select(document_size().alias("size"), virtual_slot("doc_id", "text").alias("virtual_slot"))
     slot_map = rebalance(sizes, work_dir(documents.sparkSession, "slot-map"), shards, 1)
-    found = F.broadcast(slot_map.select(F.col("virtual_slot").alias("_map_slot"), F.col("shard").alias("_map_shard")))
-    return (documents.join(found, virtual_slot("doc_id") == F.col("_map_slot"))
-            .withColumn("shard", F.col("_map_shard")).drop("_map_slot", "_map_shard"))
+    placed = (documents.select(F.struct("*").alias("document"), virtual_slot("doc_id", "text").alias("virtual_slot"))
+              .join(F.broadcast(slot_map.select("virtual_slot", "shard")), "virtual_slot"))
+    return placed.select(*(F.col("document")[c].alias(c) for c in documents.columns if c != "shard"), "shard")
