@@ -6,12 +6,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketseg.llm.common import saved
 from marketseg.llm.decontamination import clean_documents
 from marketseg.llm.mixing import mixed_documents
 from marketseg.llm.near_dedup import without_near_duplicates
 from marketseg.llm.quality import good_documents
 from marketseg.llm.sharding import with_shards
+from marketseg.llm.warc import filesystem
+from marketseg.session import work_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -49,8 +50,15 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over the documents table; each stage's result is written before the next one reads it."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    """All stages over the documents table. Each stage's result is written before the next one reads it, and goes once that has read it."""
+    docs, before = spark.read.parquet(f"{tables_dir}/documents.parquet"), None
     for name, stage in STAGES:
-        docs = saved(stage(spark, docs, tables_dir), f"pipeline-{name}")
+        result = stage(spark, docs, tables_dir)
+        path = work_dir(spark, f"pipeline-{name}")
+        result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
+        if before:
+            system, folder = filesystem(before)
+            system.delete_dir(folder)
+        before = path
     return docs
