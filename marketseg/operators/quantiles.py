@@ -1,11 +1,10 @@
 """Exact per-group medians that stay distributed under skew.
 
 Spark's `median` keeps every distinct value of a group in one buffer, so a
-group with a third of all rows would have to fit in a single task. Here the
-distinct values with their counts are range-partitioned by group and value,
-which splits a large group over many partitions. The row counts per group and
-partition tell which partition holds the middle ranks, and only that one is
-ranked value by value. Groups of all sizes take the same steps.
+group with a third of all rows would have to fit in a single task. Here one
+aggregate sketches the values and gives two bounds close around the middle
+rank. Counting the rows below the lower bound then leaves only the few values
+between the bounds to be ranked. Groups of all sizes take the same steps.
 """
 
 from __future__ import annotations
@@ -16,7 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketseg.operators.joins import join_null_safe
-from marketseg.session import materialize
+
+# The sketch's ranks are off by at most n / ACCURACY. The bounds lie four times as far from the middle.
+ACCURACY = 1000
 
 
 def exact_medians(df: DataFrame, groups: Sequence[str], value: str, extra: dict[str, Column] | None = None) -> DataFrame:
@@ -27,32 +28,25 @@ def exact_medians(df: DataFrame, groups: Sequence[str], value: str, extra: dict[
     a value). NULL values are ignored; groups without values are absent. NULL
     group keys form their own group.
     """
-    groups = list(groups)
-    whole = not groups
-    if whole:
-        df, groups = df.withColumn("_all", F.lit(0)), ["_all"]
+    groups, extra = list(groups), extra or {}
     valued = df.where(F.col(value).isNotNull())
-    counted = valued.groupBy(*groups, F.col(value).alias("_v")).agg(F.count("*").alias("_c"))
-    # Saved once, because the sampled range limits may differ when they are computed again.
-    ranges = materialize(counted.repartitionByRange(*groups, "_v").withColumn("_range", F.spark_partition_id()))
-
-    every = Window.partitionBy(*groups)
-    sizes = ranges.groupBy(*groups, "_range").agg(F.sum("_c").alias("_rows")).withColumns({
-        "n": F.sum("_rows").over(every),
-        "_below": F.sum("_rows").over(every.orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_rows"),
-    })
-    lower, upper = F.floor((F.col("n") - 1) / 2), F.floor(F.col("n") / 2)
-    middle = sizes.where((F.col("_below") <= upper) & (lower < F.col("_below") + F.col("_rows")))
-
-    in_range = Window.partitionBy(*groups, "_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = join_null_safe(ranges, middle, [*groups, "_range"]).withColumn("_end", F.col("_below") + F.sum("_c").over(in_range))
+    near = [0.5 - 4 / ACCURACY, 0.5 + 4 / ACCURACY]
+    profile = valued.groupBy(*groups).agg(
+        F.count("*").alias("n"), F.percentile_approx(value, near, ACCURACY).alias("_near"), *[agg.alias(name) for name, agg in extra.items()]
+    ).where("n > 0")
+    bounds = profile.select(*groups, "n", "_near")
+    below = F.col(value) < F.col("_near")[0]
+    counted = (join_null_safe(valued.select(*groups, value), bounds, groups) if groups else valued.select(value).crossJoin(bounds)).where(
+        F.col(value) <= F.col("_near")[1]).groupBy(*groups, F.when(~below, F.col(value)).alias("_v")).agg(F.count("*").alias("_c"), F.first("n").alias("n"))
+    # The rows below the lower bound have no _v and come first.
+    in_order = Window.partitionBy(*groups).orderBy(F.asc_nulls_first("_v")).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counted.withColumn("_end", F.sum("_c").over(in_order)).where("_v IS NOT NULL")
 
     def value_at(rank: Column) -> Column:
-        return F.max(F.when((F.col("_end") - F.col("_c") <= rank) & (rank < F.col("_end")), F.col("_v")))
-
-    result = ranked.groupBy(*groups).agg(
-        F.first("n").alias("n"), value_at(lower).alias("lower_middle"), value_at(upper).alias("upper_middle")
-    ).withColumn("median", (F.col("lower_middle") + F.col("upper_middle")) / 2)
-    if extra:
-        result = join_null_safe(result, valued.groupBy(*groups).agg(*[agg.alias(name) for name, agg in extra.items()]), groups)
-    return result.drop("_all") if whole else result
+        found = F.max(F.when((F.col("_end") - F.col("_c") <= rank) & (rank < F.col("_end")), F.col("_v")))
+        return F.coalesce(found, F.raise_error(F.lit("the middle value lies outside the sketched bounds")))
+
+    middles = ranked.groupBy(*groups).agg(
+        value_at(F.floor((F.col("n") - 1) / 2)).alias("lower_middle"), value_at(F.floor(F.col("n") / 2)).alias("upper_middle"))
+    result = join_null_safe(middles, profile, groups) if groups else middles.crossJoin(profile)
+    return result.select(*groups, "n", "lower_middle", "upper_middle", ((F.col("lower_middle") + F.col("upper_middle")) / 2).alias("median"), *extra)

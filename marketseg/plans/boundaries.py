@@ -11,6 +11,7 @@ from marketseg.functions.formatting import fixed_decimals
 from marketseg.functions.text import UNICODE_SPACE, capitalize_first, district_label, name_key
 from marketseg.operators.matching import containment_pairs, first_related_key
 from marketseg.operators.ordinal import add_ordinal
+from marketseg.operators.spelling import closest_spellings
 from marketseg.plans.districts import (
     DISTRICT_ROWS_CTE_SQL, STATS_CTE_SQL, DistrictSegmentation, district_measures, drop_rollups, statistics_rows,
 )
@@ -33,6 +34,9 @@ MATCHED_STYLE = (0.7, 1.2)
 UNMATCHED_STYLE = ("#d9d9d9", 0.3, 0.6)
 OUTLINE_COLOR = "#2c3e50"
 
+# Edits at most between a misspelled name and its suggestion.
+MOST_EDITS = 3
+
 MATCH_KINDS = ("exact", "substring", "none")
 
 
@@ -239,6 +243,17 @@ def contained_name_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def misspelled_district_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each feature name that no district has: how many features bear it, and the districts spelled most alike, if any."""
+    districts = drop_rollups(statistics_rows(spark, tables_dir)).where(F.col("source") == "flat_sale_stats")
+    keys = districts.select(name_key(F.col("unit_name")).alias("suggestion"), "code").where("suggestion != ''").groupBy("suggestion").agg(F.min("code").alias("code"))
+    keys = stored(keys, "district-keys")
+    features = load_features(spark, tables_dir).where("name_key != ''").groupBy("name_key").agg(F.count("*").alias("features"))
+    unknown = stored(features.join(keys, F.col("name_key") == F.col("suggestion"), "left_anti"), "unknown-names")
+    close = closest_spellings(unknown, keys, "name_key", "suggestion", MOST_EDITS)
+    return unknown.join(close, "name_key", "left").join(keys, "suggestion", "left").select("name_key", "features", "suggestion", "distance", "code")
+
+
 def display_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Display labels for city slugs and district names."""
     slugs = read_table(spark, tables_dir, "city_slugs")

@@ -66,8 +66,11 @@ def parsed_values(rows: DataFrame) -> DataFrame:
     )
 
 
-def parse_statistic_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parsed_values(statistics_rows(spark, tables_dir)).select("source", "code", "value_text", "value", "status")
+def parse_statistic_values(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Every published value as a number with its status; text that is not a number also goes to a quarantine table in `out`."""
+    rows = parsed_values(statistics_rows(spark, tables_dir))
+    quarantine(rows).write.parquet(f"{out or work_dir(spark, 'statistic_values')}/quarantine")
+    return rows.select("source", "code", "value_text", "value", "status")
 
 
 def _pivot_measures(rows: DataFrame, keys: tuple[str, ...] = ("code",)) -> DataFrame:
@@ -321,10 +324,11 @@ def district_segment_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segment_changes(segments_under_variants(district_measures(spark, tables_dir)))
 
 
-def segment_districts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """District segments; writes the result table, real-unit centroids and pass count."""
+def segment_districts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """District segments; writes to `out` the result table, real-unit centroids with the pass count, and the district values that are not numbers."""
     seg = district_segmentation(spark, tables_dir)
-    out = work_dir(spark, "segment_districts")
+    out = out or work_dir(spark, "segment_districts")
+    quarantine(parsed_values(drop_rollups(statistics_rows(spark, tables_dir)))).write.parquet(f"{out}/quarantine")
     seg.table().write.parquet(f"{out}/districts")
     seg.centroids_real().withColumn("passes", F.lit(seg.result.passes[()])).write.parquet(f"{out}/centroids")
     return spark.read.parquet(f"{out}/districts")

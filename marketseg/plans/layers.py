@@ -11,7 +11,7 @@ from marketseg.plans.boundaries import BoundaryMatching, district_feature_lines
 from marketseg.plans.cities import city_segments
 from marketseg.plans.districts import district_segmentation, top_volume
 from marketseg.plans.tables import CENTROID_COLOR, MARKER_COLORS, TIER_COLORS
-from marketseg.session import work_dir
+from marketseg.session import shared_dir
 from marketseg.sources.sinks import publish
 
 # Label anchor offsets of the city scatter (price units, index units) and the
@@ -94,9 +94,13 @@ def city_feature_lines(markers: DataFrame) -> DataFrame:
                           F.to_json(feature).alias("feature_json"))
 
 
-def publish_market_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the cities and districts layers, one GeoJSON feature per line, each as a new committed version."""
-    root = work_dir(spark, "market_layers")
+def publish_market_layers(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Write the cities and districts layers, one GeoJSON feature per line, each in place of its last published version.
+
+    Without `root` the layers live in one fixed folder of the shared work folder. Renderers find the
+    current version of a layer with `sinks.latest_path`.
+    """
+    root = root or shared_dir(spark, "market_layers")
     cities = city_feature_lines(marker_layer(city_segments(spark, tables_dir).table()))
     districts = district_feature_lines(BoundaryMatching(spark, tables_dir).enriched())
     paths = {}

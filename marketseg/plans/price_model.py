@@ -57,7 +57,9 @@ def least_squares(means: np.ndarray, products: np.ndarray) -> tuple[np.ndarray,
 def wages_explain_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coefficients of the unit price's logarithm on wages alone, and on wages with size, age and location."""
     columns = ["ln_price", *MODELS["full"]]
-    n, means, products = moments(price_terms(spark, tables_dir).persist(), columns)
+    offers = price_terms(spark, tables_dir).persist()
+    n, means, products = moments(offers, columns)
+    offers.unpersist()
     rows = []
     for model, terms in MODELS.items():
         at = [0, *(columns.index(t) for t in terms)]

@@ -16,13 +16,19 @@ from marketseg.plans.offers import AREA_BOUNDS, NEWEST_ORDER, offers
 RENTAL_YEAR_TOKEN = 3
 
 
-def newest_rents(offer_rows: DataFrame) -> DataFrame:
-    """city and monthly rent per square metre of each rental offer's newest row, if its figures are plausible."""
+def newest_rentals(offer_rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Each rental offer's newest row, if its rent and area are plausible: id, city, price (monthly), area, and what orders versions."""
     name = F.col("file_name")
     rentals = offer_rows.where(is_rental(name)).withColumn("snapshot_date", snapshot_date(name, year_token=RENTAL_YEAR_TOKEN))
-    newest = latest_per_key(rentals.select("id", "city", "price", "square_meters", *NEWEST_ORDER), ["id"], NEWEST_ORDER)
+    newest = latest_per_key(rentals.select("id", "city", "price", "square_meters", *NEWEST_ORDER, *extra), ["id"], NEWEST_ORDER)
     price, area = nan_to_null(F.col("price")), nan_to_null(F.col("square_meters"))
-    return newest.where((price > 0) & (area > AREA_BOUNDS[0]) & (area < AREA_BOUNDS[1])).select("city", (price / area).alias("rent"))
+    return newest.where((price > 0) & (area > AREA_BOUNDS[0]) & (area < AREA_BOUNDS[1])).select(
+        "id", "city", "price", F.col("square_meters").alias("area"), *NEWEST_ORDER, *extra)
+
+
+def newest_rents(offer_rows: DataFrame) -> DataFrame:
+    """city and monthly rent per square metre of each rental offer's newest row."""
+    return newest_rentals(offer_rows).select("city", (F.col("price") / F.col("area")).alias("rent"))
 
 
 def city_rent_and_price(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,8 +16,8 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None)
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a job, inside the shared checkpoint folder.
+def shared_dir(spark: SparkSession, name: str) -> str:
+    """A job's folder inside the shared checkpoint folder, the same for all its runs.
 
     Output that must survive executor loss goes to shared storage, never to a
     machine-local temporary folder.
@@ -25,7 +25,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
     base = checkpoint_dir(spark)
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
-    return f"{base.rstrip('/')}/marketseg/{name}/{uuid.uuid4().hex}"
+    return f"{base.rstrip('/')}/marketseg/{name}"
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run of a job, inside the job's shared folder."""
+    return f"{shared_dir(spark, name)}/{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame, rebalance: bool = False) -> DataFrame:

@@ -25,14 +25,33 @@ def read_boundary_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(BOUNDARY_SCHEMA).parquet(path)
 
 
+def _collection(text: Column, name: Column) -> Column:
+    """The features of a GeoJSON collection's text, each as text of its own."""
+    return F.coalesce(F.from_json(text, "features array<string>")["features"],
+                      F.raise_error(F.concat(F.lit("not a feature collection: "), name.cast("string"))))
+
+
+def collection_features(files: DataFrame) -> DataFrame:
+    """Features of whole collection files (file_id, content): file_id, feature_no from 0 in each file, and feature."""
+    return files.select("file_id", F.posexplode(_collection(F.col("content"), F.col("file_id"))).alias("feature_no", "feature")).withColumn(
+        "feature_no", F.col("feature_no").cast("long"))
+
+
+def polygons_of(geometry: Column) -> Column:
+    """The polygons of a GeoJSON geometry text, each an array of rings of positions; NULL for other geometries."""
+    shape = F.try_parse_json(geometry)
+    kind = F.try_variant_get(shape, "$.type", "string")
+    return (F.when(kind == "Polygon", F.array(F.try_variant_get(shape, "$.coordinates", "array<array<array<double>>>")))
+            .when(kind == "MultiPolygon", F.try_variant_get(shape, "$.coordinates", "array<array<array<array<double>>>>")))
+
+
 def read_feature_collections(spark: SparkSession, path: str) -> DataFrame:
     """Features of GeoJSON collection files in the boundary table's layout; feature_no counts from 0 in each file.
 
     One task reads a whole file, because JSON cannot be split. A file that is
     no collection is an error.
     """
-    features = F.coalesce(F.from_json("value", "features array<string>")["features"],
-                          F.raise_error(F.concat(F.lit("not a feature collection: "), F.col("_metadata.file_path"))))
+    features = _collection(F.col("value"), F.col("_metadata.file_path"))
     rows = spark.read.text(path, wholetext=True).select(
         F.regexp_extract("_metadata.file_path", r"[^/]*$", 0).alias("source_file"), F.posexplode(features).alias("feature_no", "feature"))
     return rows.select(F.xxhash64("source_file", "feature_no").alias("shape_id"), "source_file", F.col("feature_no").cast("long"), "feature")

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from marketseg.plans import boundaries, cities, districts, ingest, offers
+from marketseg.plans import boundaries, cities, districts, ingest, map_districts, offers, price_history
 from marketseg.streaming import offers as streaming
 from tests.conftest import data_root
 from tests.oracle import assert_same, duckdb_over
@@ -42,6 +42,9 @@ CASES = {
     "stream_snapshot_arrivals": (streaming.stream_snapshot_arrivals, streaming.STREAM_SNAPSHOT_ARRIVALS_SQL),
     "duplicate_name_keys": (boundaries.duplicate_name_keys, boundaries.DUPLICATE_NAME_KEYS_SQL),
     "contained_name_pairs": (boundaries.contained_name_pairs, boundaries.CONTAINED_NAME_PAIRS_SQL),
+    "district_affordability": (map_districts.district_affordability, map_districts.DISTRICT_AFFORDABILITY_SQL),
+    "neighbouring_districts": (map_districts.neighbouring_districts, map_districts.NEIGHBOURING_DISTRICTS_SQL),
+    "offer_price_history": (price_history.offer_price_history, price_history.OFFER_PRICE_HISTORY_SQL),
     "display_names": (boundaries.display_names, boundaries.DISPLAY_NAMES_SQL),
 }
 
