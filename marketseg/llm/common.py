@@ -43,6 +43,23 @@ def numbered(documents: DataFrame, name: str) -> DataFrame:
     return saved(documents.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")), name)
 
 
+def with_numbers(rows: DataFrame, numbers: DataFrame, most: int, name: str) -> DataFrame:
+    """Add a column number to rows that `numbered` made: from 0 to `most`, 0 for those that `numbers` (row, number) leaves out.
+
+    The numbers travel as bit maps of a few bits for each row, so that they can be broadcast, and
+    the documents stay where they are, up to hundreds of millions of rows.
+    """
+    width = 1 << (most.bit_length() - 1).bit_length()
+    place, bits = F.col("row") * width, 8 * 4096
+    held = F.filter(F.sequence(F.lit(0), F.lit(width - 1)), lambda bit: F.getbit("number", bit) == 1)
+    maps = saved(numbers.select("row", F.col("number").cast("int").alias("number")).select(place.alias("place"), F.explode(held).alias("bit"))
+                 .groupBy(F.floor(F.col("place") / bits).alias("block")).agg(F.bitmap_construct_agg(F.col("place") % bits + F.col("bit")).alias("map")), name)
+    octet = F.conv(F.hex(F.substring("map", (place % bits / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    number = F.floor(octet / F.pow(F.lit(2), place % 8)) % (1 << width)
+    return (rows.join(maps, F.floor(place / bits) == F.col("block"), "left")
+            .withColumn("number", F.coalesce(number, F.lit(0)).cast("int")).drop("block", "map"))
+
+
 def uniform(*columns: Column) -> Column:
     """A reproducible number in [0, 1) drawn from the hash of the columns."""
     return F.pmod(F.xxhash64(*columns), F.lit(1 << 52)) / F.lit(float(1 << 52))

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketseg.llm.common import numbered, saved, uniform, word_count
+from marketseg.llm.common import numbered, saved, uniform, with_numbers, word_count
 
 GROUP = 64
 MOST_COPIES = 3
@@ -127,8 +127,6 @@ def mix_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_documents(documents: DataFrame) -> DataFrame:
     """The documents of the mix: each row as often as the mix takes it."""
     rows = numbered(documents, "numbered-documents")
-    # Saved by themselves: the planner then knows how small the counts are, and moves them rather than the texts.
-    copies = saved(copies_per_document(rows.select("document.doc_id", "document.source", "document.text", "row"), keep=["row"])
-                   .filter("copies > 0").select("row", "copies"), "document-copies")
-    return (rows.join(copies, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-            .select("document.*"))
+    copies = copies_per_document(rows.select("document.doc_id", "document.source", "document.text", "row"), keep=["row"])
+    counted = with_numbers(rows, copies.select("row", F.col("copies").alias("number")), MOST_COPIES, "document-copies")
+    return counted.withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("number")))).select("document.*")

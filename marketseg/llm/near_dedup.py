@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketseg.llm.common import numbered, saved, utf8
+from marketseg.llm.common import numbered, saved, utf8, with_numbers
 from marketseg.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -156,6 +156,6 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
     """One row of each near-duplicate group: the first of those with the smallest doc_id. A null doc_id comes after all others."""
     rows = numbered(documents, "numbered-documents")
     place = F.struct(F.col("document.doc_id").isNull().alias("missing"), F.col("document.doc_id").alias("id"), "row")
-    others = saved(near_duplicate_groups(rows.select(place.alias("doc_id"), "document.text")).filter("doc_id != component_id")
-                   .select("doc_id.row"), "near-copies")
-    return rows.join(others, "row", "left_anti").select("document.*")
+    others = (near_duplicate_groups(rows.select(place.alias("doc_id"), "document.text")).filter("doc_id != component_id")
+              .select("doc_id.row", F.lit(1).alias("number")))
+    return with_numbers(rows, others, 1, "near-copies").filter("number = 0").select("document.*")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from marketseg.llm import decontamination, exact_dedup, mixing, near_dedup, quality, sharding
+from marketseg.llm import common, decontamination, exact_dedup, mixing, near_dedup, quality, sharding
 from tests.oracle import assert_same, duckdb_over
 
 
@@ -34,6 +34,15 @@ def test_column_names_do_not_clash(spark, rows):
     assert sorted(sharding.with_shards(rows).columns) == sorted(rows.columns)
 
 
+@pytest.mark.parametrize("most", [1, 3, 9])
+def test_numbers_come_back_to_their_rows(spark, most):
+    rows = common.numbered(spark.range(100_000).repartition(3), "numbers-test")
+    given = rows.select("row", (F.xxhash64("document.id") % (most + 1)).alias("number")).withColumn("number", F.abs("number")).filter("row % 5 != 0").cache()
+    found = common.with_numbers(rows, given, most, "numbers-test")
+    wrong = found.join(given.withColumnRenamed("number", "own"), "row", "left").filter("number != coalesce(own, 0)")
+    assert found.count() == 100_000 and wrong.isEmpty() and given.agg(F.max("number")).first()[0] == most
+
+
 def test_no_labels_score_one_half(spark, rows):
     labels = spark.createDataFrame([], "doc_id bigint, quality int")
     assert [tuple(r) for r in quality.quality_scores(rows, labels).select("score", "predicted").distinct().collect()] == [(0.5, 1)]
