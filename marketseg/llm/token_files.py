@@ -80,12 +80,21 @@ class WordEncoder:
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         normalizer = self.tokenizer.normalizer
         self.ignores_case = normalizer is not None and normalizer.normalize_str("AZ") == "az"
+        # Most tokenizers hand a word of ASCII letters to their model as it is; asking the model itself then takes a quarter of the time.
+        self.model = self.tokenizer.model
+        self.models_words = all(self._ids(w) == self._model_ids(w) for w in ("a", "word", "qzxjv"))
         self.pieces = _Memory(self._piece, MOST_PIECES)
         self.words = _Memory(lambda word: b"".join(map(self.pieces.__getitem__, _PIECE.findall(word))), MOST_WORDS)
 
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _model_ids(self, word: str) -> list[int]:
+        return [token.id for token in self.model.tokenize(word)]
+
     def _piece(self, piece: bytes) -> bytes:
-        ids = self.tokenizer.encode(piece.decode(errors="replace"), add_special_tokens=False).ids
-        return np.array(ids, f"<u{self.width}").tobytes()
+        ids = self._model_ids if self.models_words and piece.isalpha() else self._ids
+        return np.array(ids(piece.decode(errors="replace")), f"<u{self.width}").tobytes()
 
     def encode(self, text: bytes) -> bytes:
         return b"".join(map(self.words.__getitem__, (text.lower() if self.ignores_case else text).split()))
