@@ -31,11 +31,11 @@ from marketseg.llm.common import saved, utf8
 from marketseg.llm.warc import filesystem
 from marketseg.session import work_dir
 
-TASK_BYTES = 32 << 20
+TASK_BYTES = 16 << 20
 MOST_TASKS = 20_000
 FILE_BYTES = 1 << 30
 # Entries that a Python worker remembers, about 200 bytes each. A forgotten word is cheap as long as its pieces are known.
-MOST_WORDS = 300_000
+MOST_WORDS = 150_000
 MOST_PIECES = 1_000_000
 # Ends where an ASCII sign follows an ASCII letter.
 _PIECE = re.compile(rb"(?:[^A-Za-z]|[A-Za-z]++(?=[\x80-\xff]))*+[A-Za-z]*+")
