@@ -84,7 +84,7 @@ class WordEncoder:
         self.model = self.tokenizer.model
         self.models_words = all(self._ids(w) == self._model_ids(w) for w in ("a", "word", "qzxjv"))
         self.pieces = _Memory(self._piece, MOST_PIECES)
-        self.words = _Memory(lambda word: b"".join(map(self.pieces.__getitem__, _PIECE.findall(word))), MOST_WORDS)
+        self.words = _Memory(self._word, MOST_WORDS)
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -92,9 +92,15 @@ class WordEncoder:
     def _model_ids(self, word: str) -> list[int]:
         return [token.id for token in self.model.tokenize(word)]
 
+    def _word(self, word: bytes) -> bytes:
+        if word.isalpha():
+            return self.pieces[word]
+        return b"".join(map(self.pieces.__getitem__, _PIECE.findall(word)))
+
     def _piece(self, piece: bytes) -> bytes:
-        ids = self._model_ids if self.models_words and piece.isalpha() else self._ids
-        return np.array(ids(piece.decode(errors="replace")), f"<u{self.width}").tobytes()
+        encode = self._model_ids if self.models_words and piece.isalpha() else self._ids
+        ids = encode(piece.decode(errors="replace"))
+        return struct.pack(f"<{len(ids)}{'H' if self.width == 2 else 'I'}", *ids)
 
     def encode(self, text: bytes) -> bytes:
         return b"".join(map(self.words.__getitem__, (text.lower() if self.ignores_case else text).split()))
