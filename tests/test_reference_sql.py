@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from marketseg.plans import boundaries, cities, districts, ingest, map_districts, offers, price_history
+from marketseg.plans import boundaries, cities, districts, ingest, map_districts, offers, price_history, price_index
 from marketseg.streaming import offers as streaming
 from tests.conftest import data_root
 from tests.oracle import assert_same, duckdb_over
@@ -45,6 +45,7 @@ CASES = {
     "district_affordability": (map_districts.district_affordability, map_districts.DISTRICT_AFFORDABILITY_SQL),
     "neighbouring_districts": (map_districts.neighbouring_districts, map_districts.NEIGHBOURING_DISTRICTS_SQL),
     "offer_price_history": (price_history.offer_price_history, price_history.OFFER_PRICE_HISTORY_SQL),
+    "city_price_index": (price_index.city_price_index, price_index.CITY_PRICE_INDEX_SQL),
     "display_names": (boundaries.display_names, boundaries.DISPLAY_NAMES_SQL),
 }
 
