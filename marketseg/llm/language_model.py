@@ -19,16 +19,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from marketseg.llm.common import hashed_sample, saved, utf8
+from marketseg.llm.common import saved, utf8
 
 STATES = 6
 FREQUENT = 50_000
 ENDINGS = 1024
 END = b""  # closes every text; no word is empty
-PASSES = 2
-# Texts that the first parameters are sought on before the passes over all, and rounds on them.
-SEED_TEXTS, SEED_ROUNDS = 2000, 12
-PIECE = 1024  # words; longer texts are trained on in pieces
+# The first rounds see one text in EARLY_SHARE. Passes over all texts follow until one gains less than SETTLED of the log likelihood.
+EARLY_SHARE, EARLY_ROUNDS = 8, 10
+SETTLED = 0.002
+# Words of a long text that are counted together, and the words on either side that are read with them.
+PIECE, CONTEXT = 1024, 64
 _BATCH_WORDS = 500_000
 
 
@@ -38,6 +39,14 @@ class Model(NamedTuple):
     emit: np.ndarray  # class, state
 
 
+class Piece(NamedTuple):
+    """Part of a text as class numbers, with words before and after it that belong to other pieces."""
+
+    classes: bytes
+    before: int = 0
+    after: int = 0
+
+
 def _words(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
@@ -128,29 +137,34 @@ def log_likelihoods(model: Model, coded: list[bytes]) -> np.ndarray:
     return found[np.argsort(order)]
 
 
-def expected_counts(model: Model, coded: list[bytes]) -> Model:
-    """Baum-Welch: expected first states, transitions and emissions over the sequences."""
-    classes, offsets, active, _ = _by_length(coded)
+def expected_counts(model: Model, pieces: list[Piece]) -> tuple[Model, float]:
+    """Baum-Welch: expected first states, transitions and emissions of the pieces' own words, and their log10 likelihood."""
+    classes, offsets, active, order = _by_length([p.classes for p in pieces])
+    lengths = np.diff(offsets, append=len(classes))
+    place = np.arange(len(classes)) - np.repeat(offsets, lengths)
+    before, after = (np.array(x)[order] for x in ([p.before for p in pieces], [p.after for p in pieces]))
+    own = ((place >= np.repeat(before, lengths)) & (place < np.repeat(lengths - after, lengths))).astype(float)
     states = np.empty((len(classes), len(model.start)))
-    scales, forward = np.empty(len(classes)), np.tile(model.start, (len(coded), 1))
+    scales, forward = np.empty(len(classes)), np.tile(model.start, (len(pieces), 1))
     for at, n in enumerate(active):
         here = offsets[:n] + at
         forward = (forward[:n] @ model.move if at else forward[:n]) * model.emit[classes[here]]
         scales[here] = forward.sum(axis=1)
         forward /= scales[here][:, None]
         states[here] = forward
-    moved, backward = np.zeros_like(model.move), np.ones((len(coded), len(model.start)))
+    moved, backward = np.zeros_like(model.move), np.ones((len(pieces), len(model.start)))
     for at in range(len(active) - 1, 0, -1):
         n = active[at]
         here = offsets[:n] + at
         ahead = backward[:n] * model.emit[classes[here]] / scales[here][:, None]
         states[here] *= backward[:n]
-        moved += states[here - 1].T @ ahead
+        moved += (states[here - 1] * own[here][:, None]).T @ ahead
         backward[:n] = ahead @ model.move.T
     first = states[offsets] * backward
     states[offsets] = first
+    states *= own[:, None]
     emitted = np.stack([np.bincount(classes, states[:, k], len(model.emit)) for k in range(len(model.start))], axis=1)
-    return Model(first.sum(axis=0), moved * model.move, emitted)
+    return Model(first[before == 0].sum(axis=0), moved * model.move, emitted), float(np.log10(scales) @ own)
 
 
 def _normalised(counts: Model, prior: np.ndarray) -> Model:
@@ -165,61 +179,73 @@ def _normalised(counts: Model, prior: np.ndarray) -> Model:
                  emit / emit.sum(axis=0))
 
 
-def _pieces(coded: Iterator[bytes]) -> Iterator[list[bytes]]:
-    """Batches of sequences of bounded length and total."""
+def text_pieces(text: bytes) -> Iterator[Piece]:
+    """A text's class numbers in pieces of bounded length.
+
+    What a word tells about the states fades within a few words, so the context stands in for the rest of the text.
+    """
+    words = len(text) // 2
+    for start in range(0, words, PIECE):
+        end = min(start + PIECE, words)
+        first, last = max(0, start - CONTEXT), min(end + CONTEXT, words)
+        yield Piece(text[2 * first:2 * last], start - first, last - end)
+
+
+def _batches(texts: Iterator[bytes]) -> Iterator[list[Piece]]:
+    """The texts' pieces in batches with a bounded number of words."""
     batch, total = [], 0
-    for text in coded:
-        for start in range(0, len(text), 2 * PIECE):
-            batch.append(text[start:start + 2 * PIECE])
-            total += len(batch[-1]) // 2
-            if total >= _BATCH_WORDS:
-                yield batch
-                batch, total = [], 0
+    for piece in (p for text in texts for p in text_pieces(text)):
+        batch.append(piece)
+        total += len(piece.classes) // 2
+        if total >= _BATCH_WORDS:
+            yield batch
+            batch, total = [], 0
     if batch:
         yield batch
 
 
-def _sum(parts: Iterator[Model], like: Model) -> Model:
-    total = Model(*(np.zeros_like(x) for x in like))
-    for part in parts:
-        for mine, more in zip(total, part):
-            mine += more
-    return total
-
-
-def _train_pass(texts: DataFrame, model: Model) -> Model:
-    """Baum-Welch counts over all texts. Tasks send one row per class, which are added up before they are gathered."""
+def _train_pass(texts: DataFrame, model: Model) -> tuple[Model, float]:
+    """Baum-Welch counts and log likelihood over all texts. Tasks send one row per class, which are added up before they are gathered."""
     sent, states = texts.sparkSession.sparkContext.broadcast(tuple(model)), len(model.start)
+    columns = [f"s{k}" for k in range(states)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Model(*sent.value)
-        coded = (c for batch in batches for c in batch.column("classes").to_pylist())
-        total = _sum((expected_counts(model, batch) for batch in _pieces(coded)), model)
-        rows = np.concatenate([total.emit, total.move, total.start[None, :]])
-        used = np.nonzero(rows.any(axis=1))[0]
-        yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(rows[used, k]) for k in range(states))], ["line", *(f"s{k}" for k in range(states))])
+        # The classes' lines come first, then those of the transitions, the first states and the likelihood.
+        lines = np.zeros((len(model.emit) + states + 2, states))
+        for batch in _batches(c for batch in batches for c in batch.column("classes").to_pylist()):
+            counts, likelihood = expected_counts(model, batch)
+            lines[:-states - 2] += counts.emit
+            lines[-states - 2:-2] += counts.move
+            lines[-2] += counts.start
+            lines[-1, 0] += likelihood
+        used = np.nonzero(lines.any(axis=1))[0]
+        yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(lines[used, k]) for k in range(states))], ["line", *columns])
 
-    columns = [f"s{k}" for k in range(states)]
     summed = (texts.select("classes").mapInArrow(count, "line bigint, " + ", ".join(f"{c} double" for c in columns))
               .groupBy("line").agg(*(F.sum(c).alias(c) for c in columns)))
-    rows = np.zeros((len(model.emit) + states + 1, states))
+    lines = np.zeros((len(model.emit) + states + 2, states))
     for r in summed.collect():
-        rows[r.line] = r[1:]
-    return Model(rows[-1], rows[-1 - states:-1], rows[:-1 - states])
+        lines[r.line] = r[1:]
+    sent.destroy()
+    return Model(lines[-2], lines[-states - 2:-2], lines[:-states - 2]), float(lines[-1, 0])
 
 
-def train(texts: DataFrame, prior: np.ndarray, states: int = STATES, passes: int = PASSES) -> Model:
-    """Fit the model on encoded texts. A few rounds on a small sample only give the passes over all texts a start."""
+def train(texts: DataFrame, prior: np.ndarray, states: int = STATES) -> Model:
+    """Fit the model on encoded texts (row, classes): rounds on a fixed share of them, then passes over all until the likelihood settles."""
     draws = np.random.default_rng(5)
     model = _normalised(Model(np.ones(states), np.ones((states, states)) + 50 * states * np.eye(states),
                               1e4 * prior[:, None] * draws.gamma(1.0, size=(len(prior), states))), prior)
-    beginnings = texts.select("doc_id", F.substring("classes", 1, 2 * PIECE).alias("classes"))
-    seeds = [bytes(r.classes) for r in hashed_sample(beginnings, "doc_id", SEED_TEXTS).collect()]
-    for _ in range(SEED_ROUNDS if seeds else 0):
-        model = _normalised(_sum((expected_counts(model, b) for b in _pieces(iter(seeds))), model), prior)
-    for _ in range(passes):
-        model = _normalised(_train_pass(texts, model), prior)
-    return model
+    early = saved(texts.filter(F.pmod(F.xxhash64("row"), F.lit(EARLY_SHARE)) == 0).select("classes"), "early-texts")
+    for _ in range(EARLY_ROUNDS):
+        model = _normalised(_train_pass(early, model)[0], prior)
+    last = -np.inf
+    while True:
+        counts, likelihood = _train_pass(texts, model)
+        model = _normalised(counts, prior)
+        if likelihood - last <= SETTLED * abs(likelihood):
+            return model
+        last = likelihood
 
 
 def text_scores(documents: DataFrame) -> DataFrame:
