@@ -41,6 +41,7 @@ _GRANT = ("Permission is hereby granted, free of charge, to any person obtaining
           "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so")
 _MIT = (_GRANT.format("in") + ", subject to the following conditions: The above copyright notice and this permission notice shall be included in all "
         "copies or substantial portions of the Software.")
+_ISC = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
 _GNU = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software "
         "Foundation, ")
 _GNU_LICENSES = [("GPL-2.0", "General Public License", "2"), ("GPL-3.0", "General Public License", "3"),
@@ -77,6 +78,17 @@ NOTICES = [
       for name, title, version in _GNU_LICENSES if name != "GPL-3.0"),
     *((f"{name}-or-later", f"{_GNU.format(title)}either version {version}, or (at your option) any later version.") for name, title, version in _GNU_LICENSES),
     *((name, f"{_GNU.format(title)}version {version}.") for name, title, version in _GNU_LICENSES),
+    ("ISC", f"{_ISC}, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("0BSD", f"{_ISC}. THE SOFTWARE IS PROVIDED"),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it "
+             "freely, subject to the following restrictions"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation "
+                "covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, and transmit the Software"),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    *((f"EPL-{version}", f"This program and the accompanying materials are made available under the terms of the Eclipse Public License {prefix}{version}")
+      for version in ("1.0", "2.0") for prefix in ("v", "v. ", "")),
 ]
 
 
@@ -128,7 +140,7 @@ def find_notices(documents: DataFrame, notices: list[tuple[str, str]] | None = N
 
     Returns doc_id, license, notice (its number in the list), share (of its shingles that the
     document has, at least 0.8) and first_word (start of the first window that led to it). Rows
-    that share a doc_id count as one document. Of notices with the same words only the best match is
+    that share a doc_id count as one document, and so do rows without one that share a text. Of notices with the same words only the best match is
     returned, unless most of what sets the other apart from it is also there. Null and empty texts hold nothing. The notices
     travel in the query's plan, so they are meant to be a list of hundreds, not a table.
     """
@@ -142,24 +154,28 @@ def find_notices(documents: DataFrame, notices: list[tuple[str, str]] | None = N
     for band, mask in enumerate(MASKS):
         matches = matches | _minimum(mask).isin(values[band])
 
-    texts = documents.select("doc_id", _words(F.col("text")).alias("words"))
+    # Rows without an id are told apart by their texts.
+    texts = documents.select(F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("nameless")).alias("document"),
+                             _words(F.col("text")).alias("words"))
     candidates = saved(_by_band(_windows(texts, STRIDE).filter(matches)).join(F.broadcast(bands), "key")
-                       .groupBy("doc_id", "notice").agg(F.min("start").alias("first_word")), "notice-candidates")
-    per_document = saved(candidates.groupBy(F.col("doc_id").alias("of")).agg(F.collect_list(F.struct("notice", "first_word")).alias("found")),
+                       .groupBy("document", "notice").agg(F.min("start").alias("first_word")), "notice-candidates")
+    per_document = saved(candidates.groupBy(F.col("document").alias("of")).agg(F.collect_list(F.struct("notice", "first_word")).alias("found")),
                          "notice-candidates")
-    held = (texts.join(per_document, F.col("doc_id").eqNullSafe(F.col("of")))
-            .select("doc_id", _shingles(F.col("words")).alias("held"), "found").select("doc_id", "held", F.inline_outer("found")))
     wanted = known.select(F.col("notice").alias("number"), "license", F.array_distinct(_shingles(F.col("words"))).alias("shingles"))
+    # Of a text's shingles only those of some notice go on, however long it is.
+    every = wanted.agg(F.array_distinct(F.flatten(F.collect_list("shingles"))).alias("every"))
+    held = (texts.join(per_document, F.col("document") == F.col("of")).crossJoin(F.broadcast(every))
+            .select("document", F.array_intersect(_shingles(F.col("words")), "every").alias("held"), "found").select("document", "held", F.inline("found")))
     hit = F.array_intersect("shingles", "held")
     found = (held.join(F.broadcast(wanted), F.col("notice") == F.col("number"))
-             .select("doc_id", "license", "notice", "shingles", hit.alias("hit"), "first_word")
-             .groupBy("doc_id", "license", "notice", "shingles").agg(F.max(F.struct(F.size("hit").alias("n"), "hit")).alias("best"), F.min("first_word").alias("first_word"))
+             .select("document", "license", "notice", "shingles", hit.alias("hit"), "first_word")
+             .groupBy("document", "license", "notice", "shingles").agg(F.max(F.struct(F.size("hit").alias("n"), "hit")).alias("best"), F.min("first_word").alias("first_word"))
              .withColumn("share", F.col("best.n") / F.size("shingles")).filter(F.col("share") >= LEAST_SHARE))
     entry = F.struct(F.struct(F.col("best.n").alias("n"), "share", (-F.col("notice")).alias("order")).alias("rank"),
                      "license", "notice", "share", "first_word", "shingles", F.col("best.hit").alias("hit"))
-    together = found.groupBy("doc_id").agg(F.collect_list(entry).alias("found"))
+    together = found.groupBy("document").agg(F.collect_list(entry).alias("found"))
     kept = F.filter("found", lambda a: ~F.exists("found", lambda b: (b["rank"] > a["rank"]) & _gives_way(a, b)))
-    return together.select("doc_id", F.inline(kept)).select("doc_id", "license", "notice", "share", "first_word")
+    return together.select("document.doc_id", F.inline(kept)).select("doc_id", "license", "notice", "share", "first_word")
 
 
 def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

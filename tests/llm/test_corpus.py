@@ -123,11 +123,25 @@ def test_forward_recursion_sums_over_all_paths():
                 p *= model.move[a, b] * model.emit[c, b]
             total += p
         assert score == pytest.approx(np.log10(total))
-    counts = language_model.expected_counts(model, [np.array(s, "<u2").tobytes() for s in sequences])
+    counts, likelihood = language_model.expected_counts(model, [language_model.Piece(np.array(s, "<u2").tobytes()) for s in sequences])
+    assert likelihood == pytest.approx(sum(found))
     assert counts.emit.sum(axis=1) == pytest.approx(np.bincount(sum(sequences, [])))
     assert counts.start.sum() == pytest.approx(3) and counts.move.sum() == pytest.approx(5)
 
 
+def test_pieces_of_a_long_text_count_like_the_whole():
+    draw = np.random.default_rng(4)
+    model = language_model.Model(draw.dirichlet([1, 1, 1]), draw.dirichlet([1, 1, 1], 3) / 5 + 0.8 * np.eye(3), draw.dirichlet([1] * 9, 3).T)
+    text = draw.integers(0, 9, 3 * language_model.PIECE + 10).astype("<u2").tobytes()
+    pieces = list(language_model.text_pieces(text))
+    assert b"".join(p.classes[2 * p.before:len(p.classes) - 2 * p.after] for p in pieces) == text and len(pieces) == 4
+    (whole, likelihood), (parts, summed) = (language_model.expected_counts(model, x) for x in ([language_model.Piece(text)], pieces))
+    assert summed == pytest.approx(likelihood, rel=1e-6)
+    for a, b in zip(whole, parts):
+        assert b == pytest.approx(a, rel=1e-4, abs=1e-6)
+    assert list(language_model.text_pieces(b"")) == []
+
+
 def test_frequent_words_and_samples_are_those_of_a_full_sort(spark):
     draw = random.Random(4)
     rows = [(f"w{i}".encode(), draw.choice([1, 2, 3, 5, 9, 17, 40])) for i in range(200)] + [(language_model.END, 1)]
@@ -178,6 +192,14 @@ def test_sibling_licenses_are_told_apart(spark):
     assert (found[100], sorted(found[101]), found[102]) == (["GPL-2.0-or-later"], ["BSD-2-Clause", "BSD-3-Clause"], ["BSD-3-Clause"])
 
 
+def test_licenses_without_ids_and_in_long_texts(spark):
+    notice = {name: text for name, text in licenses.NOTICES}
+    filler = " ".join(f"word{i}" for i in range(300_000))
+    rows = [(None, notice["ISC"]), (None, notice["Zlib"]), (None, notice["Zlib"]), (None, None), (None, "no notice"), (1, f"{filler} {notice['CC0-1.0']}. {filler}")]
+    found = licenses.find_notices(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id or 0, r.license) for r in found) == [(0, "ISC"), (0, "Zlib"), (1, "CC0-1.0")]
+
+
 def test_sharding_is_even_and_moves_little(spark, odd):
     records = odd.select("doc_id", sharding.document_size().alias("size"), sharding.virtual_slot("doc_id").alias("virtual_slot"))
     slots = {}
