@@ -99,17 +99,20 @@ def _encode(texts: DataFrame, frequent: list[bytes]) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = _Classes(sent.value)
-        for batch in batches:
-            coded, rare = [], []
+        # Few texts at a time, since their rare words take many times the texts' own memory.
+        for batch in (whole.slice(start, 500) for whole in batches for start in range(0, whole.num_rows, 500)):
+            coded, ends, rare, times = [], [0], [], []
             for text in batch.column("text").to_pylist():
                 words = _words(text)
                 numbers = np.fromiter(map(classes.__getitem__, words), "<u2", len(words))
                 coded.append(numbers.tobytes())
-                rare.append(list(Counter(words[i] for i in np.nonzero(numbers >= FREQUENT)[0]).items()))
-            kind = pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())]))
-            rows = pa.array([[{"word": w, "n": n} for w, n in every] for every in rare], kind)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), pa.array(coded, pa.binary()), rows],
-                                             ["doc_id", "held_out", "classes", "rare"])
+                counts = Counter(words[i] for i in np.nonzero(numbers >= FREQUENT)[0])
+                rare += counts.keys()
+                times += counts.values()
+                ends.append(len(rare))
+            listed = pa.StructArray.from_arrays([pa.array(rare, pa.binary()), pa.array(times, pa.int64())], ["word", "n"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), pa.array(coded, pa.binary()),
+                                              pa.ListArray.from_arrays(pa.array(ends, pa.int32()), listed)], ["doc_id", "held_out", "classes", "rare"])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
     return texts.mapInArrow(encode, f"doc_id {kind}, held_out boolean, classes binary, rare array<struct<word:binary,n:bigint>>")
