@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from marketseg.operators.nearby import EARTH_METRES, great_circle_metres
 from marketseg.session import stored
 
-# Cells of level n are 180 / 4^n degrees wide and high: half the globe at 0, about five metres at 11.
-FINEST = 11
+# Cells of level n are 180 / 2^n degrees wide and high: half the globe at 0, about five metres at 22.
+FINEST = 22
+
+# Cells of levels below this one (20 km and more) can hold most of a group, and few places visit them: each is kept in so many parts.
+WIDE, PARTS = 11, 16
 
 
 def _side(level: Column) -> Column:
-    return F.lit(180.0) / F.pow(F.lit(4.0), level)
+    return F.lit(180.0) / F.pow(F.lit(2.0), level)
 
 
 def _with_cells(places: DataFrame) -> DataFrame:
@@ -26,7 +29,7 @@ def _with_cells(places: DataFrame) -> DataFrame:
 
 
 def _columns() -> Column:
-    return (2 * F.pow(F.lit(4.0), F.col("level"))).cast("long")
+    return (2 * F.pow(F.lit(2.0), F.col("level"))).cast("long")
 
 
 def _farthest_corner() -> Column:
@@ -43,24 +46,25 @@ def _visits(places: DataFrame, by: Sequence[str], count: int) -> DataFrame:
     A place looks around as far as its smallest cell with `count` rows reaches. A crowded cell is so
     visited only from places close by and from the few places of emptier cells beside it.
     """
-    cells = _with_cells(places.select(*by, "latitude", "longitude", F.size("first").alias("rows")))
-    keys = [*by, "level", "row", "column"]
-    full = cells.where("level > 0").groupBy(*keys).agg(F.sum("rows").alias("inside")).where(F.col("inside") >= count).drop("inside")
-    own = cells.where("level > 0").join(full, keys).groupBy(*by, "latitude", "longitude").agg(
-        F.max(F.struct("level", "row", "column", _farthest_corner().alias("reach"))).alias("own")).select("*", "own.level", "own.reach").drop("own")
-    angle = F.col("reach") / EARTH_METRES
+    place, keys = [*by, "latitude", "longitude"], [*by, "level", "row", "column"]
+    cells = _with_cells(places.select(*place, F.size("first").alias("rows"))).where("level > 0")
+    full = cells.groupBy(*keys).agg((F.sum("rows") >= count).alias("full")).where("full")
+    levels = cells.join(full, keys, "left").groupBy(*place).agg(F.coalesce(F.max(F.when(F.col("full"), F.col("level"))), F.lit(0)).alias("level"))
+    side, angle = _side(F.col("level")), F.col("reach") / EARTH_METRES
+    own = levels.withColumns({"row": F.floor((F.col("latitude") + 90) / side), "column": F.floor((F.col("longitude") + 180) / side)})
+    # Exploded, the distance is worked out once per place; as a plain column the optimizer would repeat its formula in every use below.
+    own = own.withColumn("reach", F.explode(F.array(_farthest_corner())))
     # Circles that come near a pole touch all columns; they search the whole group instead.
-    polar = F.abs("latitude") + F.degrees(angle) > 89
-    near = own.where(~polar)
-    side, wide = _side(F.col("level")), F.degrees(F.asin(F.sin(angle) / F.cos(F.radians("latitude")))) + 1e-9
-    rows = F.sequence(F.floor((F.col("latitude") + 90 - F.degrees(angle)) / side), F.floor((F.col("latitude") + 90 + F.degrees(angle)) / side))
-    columns = F.array_distinct(F.transform(F.sequence(F.floor((F.col("longitude") + 180 - wide) / side), F.floor((F.col("longitude") + 180 + wide) / side)),
-                                           lambda c: F.pmod(c, _columns())))
-    around = near.withColumn("row", F.explode(rows)).withColumn("column", F.explode(columns))
-    place = [*by, "latitude", "longitude"]
-    everywhere = (places.select(*place).join(near.select(*place), place, "left_anti")
-                  .select(*place, F.lit(0).alias("level"), F.lit(float("inf")).alias("reach"), F.lit(0).cast("long").alias("row"), F.lit(0).cast("long").alias("column")))
-    return around.select(*everywhere.columns).unionByName(everywhere)
+    own = own.withColumn("level", F.when(F.abs("latitude") + F.degrees(angle) > 89, 0).otherwise(F.col("level")))
+    wide = F.degrees(F.asin(F.sin(angle) / F.cos(F.radians("latitude")))) + 1e-9
+    between = lambda low, high: F.sequence(F.floor(low / side), F.floor(high / side))
+    rows = between(F.col("latitude") + 90 - F.degrees(angle), F.col("latitude") + 90 + F.degrees(angle))
+    columns = F.array_distinct(F.transform(between(F.col("longitude") + 180 - wide, F.col("longitude") + 180 + wide), lambda c: F.pmod(c, _columns())))
+    whole, zero = F.col("level") == 0, F.array(F.lit(0).cast("long"))
+    return (own.select(*place, "level", F.when(whole, float("inf")).otherwise(F.col("reach")).alias("reach"),
+                       F.when(whole, zero).otherwise(rows).alias("rows"), F.when(whole, zero).otherwise(columns).alias("columns"))
+            .withColumn("row", F.explode("rows")).withColumn("column", F.explode("columns")).drop("rows", "columns")
+            .withColumn("part", F.explode(F.sequence(F.lit(0), F.when(F.col("level") < WIDE, PARTS - 1).otherwise(0)))))
 
 
 def with_nearest(rows: DataFrame, by: Sequence[str], key: str, value: str, count: int) -> DataFrame:
@@ -79,7 +83,10 @@ def with_nearest(rows: DataFrame, by: Sequence[str], key: str, value: str, count
     places = stored(first.withColumn("n", F.row_number().over(one_place)).where(F.col("n") <= count + 1)
                     .groupBy(*place).agg(F.collect_list("entry").alias("first")), "places")
     found = _with_cells(places.withColumnsRenamed({"latitude": "lat", "longitude": "lon"}).withColumns({"latitude": F.col("lat"), "longitude": F.col("lon")}))
-    pairs = (_visits(places, by, count + 1).join(found.drop("latitude", "longitude"), [*by, "level", "row", "column"])
+    found = found.withColumn("part", F.when(F.col("level") < WIDE, F.pmod(F.hash("lat", "lon"), F.lit(PARTS))).otherwise(0)).drop("latitude", "longitude")
+    cell = [*by, "level", "row", "column", "part"]
+    # Partitioned by cell also where the other side is small enough to broadcast: one place makes hundreds of pairs.
+    pairs = (_visits(places, by, count + 1).repartition(*cell).join(found, cell)
              .withColumn("metres", great_circle_metres(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon")))
              .where(F.col("metres") <= F.col("reach")).select(*place, "metres", F.explode("first").alias("entry")))
     order = Window.partitionBy(*place).orderBy("metres", F.col("entry.key").asc_nulls_first())
