@@ -123,8 +123,9 @@ def close_fingerprints(prints: DataFrame, dense: int = DENSE_ANCHOR) -> DataFram
     """Links (a, b) that connect all distinct fingerprints at most two bits apart."""
     home, visits = anchored(prints, False), anchored(prints, True)
     crowded = saved(home.groupBy("anchor").count().filter(F.col("count") > dense).select("anchor"), "dense-anchors")
+    # The planner takes both sides for as small as the fingerprints, though each makes about sixty visits: too many to broadcast.
     pairs = (home.join(crowded, "anchor", "left_anti").withColumnRenamed("fingerprint", "a")
-             .join(visits.withColumnRenamed("fingerprint", "b"), "anchor")
+             .join(visits.withColumnRenamed("fingerprint", "b").hint("merge"), "anchor")
              .filter((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MOST_BITS)).select("a", "b"))
     if crowded.isEmpty():
         return pairs

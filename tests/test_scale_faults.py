@@ -7,6 +7,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from marketseg.llm.common import saved
+from marketseg.llm.near_dedup import close_fingerprints
 from marketseg.operators.kmeans import best_of_restarts
 from marketseg.operators.ordinal import add_ordinal
 from marketseg.streaming import offers as streams
@@ -37,3 +39,18 @@ def test_streams_read_a_table_of_several_files(spark, tmp_path):
     assert sorted(streams.stream_snapshot_arrivals(spark, str(tmp_path)).collect()) == sorted(streams.stream_snapshot_arrivals(spark, whole).collect())
     offers = streams.stream_current_offers(spark, str(tmp_path))
     assert offers.count() == streams.stream_current_offers(spark, whole).count() > 0
+
+
+def plan_of(df, capsys) -> str:
+    """The plan as Spark means to run it."""
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_visits_of_anchors_are_not_broadcast(spark, capsys):
+    prints = saved(spark.range(1000).select(F.xxhash64("id").alias("fingerprint")), "test-fingerprints")
+    plan = plan_of(close_fingerprints(prints), capsys)
+    assert "SortMergeJoin [anchor" in plan
+    # Only the list of crowded anchors may go to all tasks.
+    assert plan.count("BroadcastHashJoin") == plan.count("LeftAnti")
