@@ -114,9 +114,10 @@ def _links_through_neighbours(prints: DataFrame) -> DataFrame:
     Two fingerprints are that close exactly if some value is at most one bit from both.
     """
     flips = F.array(F.lit(0).cast("bigint"), *(F.lit(1 << b if b < 63 else -(1 << 63)).cast("bigint") for b in range(64)))
+    # Sixty-five rows for each fingerprint, which the planner would count as one: too many to broadcast.
     near = prints.select("fingerprint", F.explode(F.transform(flips, lambda f: F.col("fingerprint").bitwiseXOR(f))).alias("value"))
     first = near.groupBy("value").agg(F.min("fingerprint").alias("b"), F.count("*").alias("n")).filter("n > 1")
-    return near.join(first, "value").select(F.col("fingerprint").alias("a"), "b").filter("a != b")
+    return near.hint("merge").join(first, "value").select(F.col("fingerprint").alias("a"), "b").filter("a != b")
 
 
 def close_fingerprints(prints: DataFrame, dense: int = DENSE_ANCHOR) -> DataFrame:

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from marketseg.llm.common import saved
-from marketseg.llm.near_dedup import close_fingerprints
+from marketseg.llm.near_dedup import _links_through_neighbours, close_fingerprints
+from marketseg.operators.components import connected_components
+from marketseg.operators.containment import containing
 from marketseg.operators.kmeans import best_of_restarts
+from marketseg.operators.matching import containment_pairs, first_related_key
 from marketseg.operators.ordinal import add_ordinal
+from marketseg.plans import flats, rolling_prices
 from marketseg.streaming import offers as streams
 from tests.conftest import data_root
 
@@ -54,3 +59,9 @@ def test_visits_of_anchors_are_not_broadcast(spark, capsys):
     assert "SortMergeJoin [anchor" in plan
     # Only the list of crowded anchors may go to all tasks.
     assert plan.count("BroadcastHashJoin") == plan.count("LeftAnti")
+
+
+def test_values_near_many_fingerprints_are_not_broadcast(spark, capsys):
+    prints = saved(spark.range(1000).select(F.xxhash64("id").alias("fingerprint")), "test-fingerprints")
+    plan = plan_of(_links_through_neighbours(prints), capsys)
+    assert "SortMergeJoin [value" in plan and "BroadcastHashJoin" not in plan
