@@ -42,7 +42,8 @@ def containment_pairs(inner: DataFrame, outer: DataFrame, inner_col: str = "inne
     # A trigram missing from every outer string rules the inner string out.
     rarest = rated.groupBy("inner").agg(F.min_by("gram", F.struct("freq", "gram")).alias("gram"), F.min("freq").alias("freq"))
     rarest = rarest.where(F.col("freq") > 0).select("inner", "gram")
-    long_pairs = rarest.join(out_grams, "gram").where(F.col("outer").contains(F.col("inner"))).select("inner", "outer")
+    # The planner takes the trigrams for as small as the strings they come from, so it would broadcast them at any size.
+    long_pairs = rarest.join(out_grams.hint("merge"), "gram").where(F.col("outer").contains(F.col("inner"))).select("inner", "outer")
 
     short_inner = ins.where(F.length("inner") < GRAM)
     short_grams = outs.select(

@@ -65,3 +65,8 @@ def test_values_near_many_fingerprints_are_not_broadcast(spark, capsys):
     prints = saved(spark.range(1000).select(F.xxhash64("id").alias("fingerprint")), "test-fingerprints")
     plan = plan_of(_links_through_neighbours(prints), capsys)
     assert "SortMergeJoin [value" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_trigrams_of_names_are_not_broadcast(spark, capsys):
+    names = saved(spark.range(1000).select(F.concat(F.lit("name "), F.col("id")).alias("k")), "test-names")
+    assert re.search(r"SortMergeJoin \[gram.*Inner", plan_of(containment_pairs(names, names, "k", "k"), capsys))
