@@ -70,3 +70,9 @@ def test_values_near_many_fingerprints_are_not_broadcast(spark, capsys):
 def test_trigrams_of_names_are_not_broadcast(spark, capsys):
     names = saved(spark.range(1000).select(F.concat(F.lit("name "), F.col("id")).alias("k")), "test-names")
     assert re.search(r"SortMergeJoin \[gram.*Inner", plan_of(containment_pairs(names, names, "k", "k"), capsys))
+
+
+def test_matching_names_to_keys_broadcasts_no_trigrams(spark, capsys):
+    keys = saved(spark.range(1000).select(F.concat(F.lit("name "), F.col("id")).alias("name_key"), F.col("id").alias("code")), "test-keys")
+    names = saved(spark.range(1000).select(F.concat(F.lit("ame "), F.col("id")).alias("name_key")), "test-names")
+    assert len(re.findall(r"SortMergeJoin \[gram.*Inner", plan_of(first_related_key(names, keys), capsys))) == 2
