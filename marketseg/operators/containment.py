@@ -3,8 +3,8 @@
 A point lies in a ring if a line from it to the east crosses the ring's edges an odd number of times.
 Each grid cell that a polygon may reach keeps the edges that such lines can meet, while edges that
 all of the cell's lines cross are only counted. So a point meets few polygons and few edges, and a
-cell inside or outside a polygon needs no edge at all. Points and edges meet in an ordinary join on
-the cell, which adaptive execution may broadcast or split like any other.
+cell inside or outside a polygon needs no edge at all. Points and edges meet in a sorted join on
+the cell, whose crowded cells adaptive execution may split.
 """
 
 from __future__ import annotations
@@ -61,5 +61,6 @@ def containing(points: DataFrame, polygons: DataFrame, keys: Sequence[str], x: s
     inside = F.exists("parts", lambda p: (p["crossings"] + F.size(F.filter(p["edges"], crossed))) % 2 == 1)
     grid = edge_grid(polygons, keys, cell)
     placed = points.filter(F.col(x).isNotNull() & F.col(y).isNotNull() & ~F.isnan(x) & ~F.isnan(y))
-    return (placed.join(grid, (F.floor(px) == F.col("column")) & (F.floor(py) == F.col("row")))
+    # The planner takes the grid for as small as the text of the polygons, so it would broadcast it at any size.
+    return (placed.join(grid.hint("merge"), (F.floor(px) == F.col("column")) & (F.floor(py) == F.col("row")))
             .filter(inside).drop("row", "column", "parts"))

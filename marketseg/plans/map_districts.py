@@ -15,6 +15,7 @@ from marketseg.plans.districts import (
 )
 from marketseg.plans.offers import CLEAN_CTE_SQL, LATEST_CTE_SQL, SALE_CTE_SQL, filter_price_outliers
 from marketseg.plans.tables import read_table
+from marketseg.session import stored
 from marketseg.sources.boundaries import collection_features, parse_features, polygons_of
 from marketseg.sources.statistics import read_statistics_table, unit_code
 
@@ -36,7 +37,8 @@ def _first_by_name(districts: DataFrame) -> DataFrame:
 
 def affordability_inside(offers: DataFrame, features: DataFrame, wages: DataFrame) -> DataFrame:
     """Per feature that holds offers: their number, median unit price, and that price in the district's net wages."""
-    placed = containing(offers.select("unit_price", "latitude", "longitude"), features, FEATURE)
+    # Stored, because the medians read it twice.
+    placed = stored(containing(offers.select("unit_price", "latitude", "longitude"), features, FEATURE).select(*FEATURE, "unit_price"), "placed-offers")
     prices = exact_medians(placed, FEATURE, "unit_price")
     return (prices.join(features.select(*FEATURE, "name", "name_key"), list(FEATURE))
             .join(_first_by_name(wages), "name_key", "left")

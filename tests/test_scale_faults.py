@@ -76,3 +76,13 @@ def test_matching_names_to_keys_broadcasts_no_trigrams(spark, capsys):
     keys = saved(spark.range(1000).select(F.concat(F.lit("name "), F.col("id")).alias("name_key"), F.col("id").alias("code")), "test-keys")
     names = saved(spark.range(1000).select(F.concat(F.lit("ame "), F.col("id")).alias("name_key")), "test-names")
     assert len(re.findall(r"SortMergeJoin \[gram.*Inner", plan_of(first_related_key(names, keys), capsys))) == 2
+
+
+def test_grid_of_polygons_is_not_broadcast(spark, capsys):
+    points = saved(spark.range(10).select("id", (F.col("id") / 10).alias("longitude"), (F.col("id") / 10).alias("latitude")), "test-points")
+    square = "array(array(array(array(0D, 0D), array(0D, 1D), array(1D, 1D), array(1D, 0D), array(0D, 0D))))"
+    polygons = saved(spark.range(1).selectExpr("id AS square", f"{square} AS polygons"), "test-squares")
+    inside = containing(points, polygons, ["square"])
+    assert inside.where("longitude > 0 AND longitude < 1").count() == 9
+    plan = plan_of(inside, capsys)
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
