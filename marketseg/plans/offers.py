@@ -88,6 +88,11 @@ def _in_bounds() -> F.Column:
     return F.coalesce((up > lo) & (up < hi) & (area > alo) & (area < ahi), F.lit(False))
 
 
+def plausible_prices(rows: DataFrame) -> DataFrame:
+    """The rows with a plausible unit price and area, and their unit_price."""
+    return rows.where(_in_bounds()).withColumn("unit_price", _unit_price())
+
+
 def clean_offers(latest: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Newest rows with a plausible unit price and area (deduplicate first, then filter)."""
     return latest.where(_in_bounds()).select(

@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketseg.operators.dedup import latest_per_key
-from marketseg.plans.offers import clean_offers, monthly_versions, offers
+from marketseg.plans.offers import offers, plausible_prices
 from marketseg.plans.price_history import load_months
 from marketseg.session import work_dir
 from marketseg.sources.sinks import latest_path, publish
+from marketseg.sources.snapshots import sale_rows
 
 # Items a sketch keeps at its top level. Ranks are then off by about 0.3 % of the rows, and exact for small groups.
 SKETCH_SIZE = 2000
+PRICE_COLUMNS = ("id", "file_name", "row_no", "city", "snapshot_date", "price", "square_meters", "loaded_at")
 SUMMARY_SCHEMA = "city string, snapshot_date date, offers bigint, sketch binary"
 
 
@@ -33,23 +35,23 @@ def _months(spark: SparkSession, root: str) -> dict[dt.date, tuple[str, str]]:
 
 def summarize_prices(rows: DataFrame) -> DataFrame:
     """Offers and a sketch of their unit prices, per city and month; implausible rows and rows without a city are left out."""
-    return clean_offers(rows).filter("city IS NOT NULL").groupBy("city", "snapshot_date").agg(
+    return plausible_prices(rows).filter("city IS NOT NULL").groupBy("city", "snapshot_date").agg(
         F.count("*").alias("offers"), F.kll_sketch_agg_double("unit_price", F.lit(SKETCH_SIZE)).alias("sketch"))
 
 
 def load_rows(spark: SparkSession, root: str, batch: DataFrame) -> list[dt.date]:
     """Merge the offer rows of one load into the store under `root`, and return the months renewed."""
-    rows, held = monthly_versions(batch).persist(), _months(spark, root)
+    rows, held = sale_rows(batch).select(*PRICE_COLUMNS), _months(spark, root)
     touched = sorted(r.snapshot_date for r in rows.select("snapshot_date").distinct().collect())
     if not touched:
         return []
-    merged = rows
+    # New and stored rows are compared in one go, so that each moves once.
+    seen = rows
     if stored := [held[m][0] for m in touched if m in held]:
-        merged = latest_per_key(rows.unionByName(spark.read.schema(rows.schema).parquet(*stored)),
-                                ["id", "snapshot_date"], ("loaded_at", "row_no", "file_name"))
+        seen = rows.unionByName(spark.read.schema(rows.schema).parquet(*stored))
+    merged = latest_per_key(seen, ["id", "snapshot_date"], ("loaded_at", "row_no", "file_name"))
     folder, month = f"{root}/loads/{uuid.uuid4().hex}", F.col("snapshot_date").alias("month")
-    merged.select("*", month).hint("rebalance", "month").write.partitionBy("month").parquet(f"{folder}/rows")
-    rows.unpersist()
+    merged.select("*", month).write.partitionBy("month").parquet(f"{folder}/rows")
     # A row without a city stands for each month, so that a month without plausible offers has a folder as well.
     marks = spark.createDataFrame([(None, m, 0, None) for m in touched], SUMMARY_SCHEMA)
     summaries = summarize_prices(spark.read.schema(rows.schema).parquet(f"{folder}/rows")).unionByName(marks)

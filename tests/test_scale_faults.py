@@ -86,3 +86,11 @@ def test_grid_of_polygons_is_not_broadcast(spark, capsys):
     assert inside.where("longitude > 0 AND longitude < 1").count() == 9
     plan = plan_of(inside, capsys)
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_stored_months_keep_only_what_medians_need(spark, tmp_path):
+    offers = spark.read.parquet(f"{data_root()}/sf0.001/offer_snapshots.parquet")
+    rolling_prices.load_rows(spark, str(tmp_path), offers)
+    kept = spark.read.parquet(f"{tmp_path}/loads/*/rows")
+    assert not {"latitude", "longitude"} & set(kept.columns)
+    assert kept.count() == kept.select("id", "snapshot_date").distinct().count() > 0
