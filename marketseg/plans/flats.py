@@ -39,11 +39,14 @@ def same_flats(located: DataFrame) -> DataFrame:
     alike = ["latitude", "longitude", "area", *FACTS]
     rows = stored(located.withColumn("shape", F.xxhash64(*(F.coalesce(F.col(c).cast("string"), F.lit("-")) for c in alike)))
                   .withColumn("own", F.xxhash64(F.lit("id"), "id")), "located-offers")
-    shapes = rows.select("shape", *alike).dropDuplicates(["shape"])
+    # The lowest offer stands for all that are alike, so only repeated offers make links.
+    shapes = rows.groupBy("shape").agg(F.min("own").alias("own"), F.max("own").alias("last"), *(F.first(c).alias(c) for c in alike))
+    repeated = shapes.where("own < last").select("shape", F.col("own").alias("b"))
     agree = (F.least("p.area", "q.area") > AREA_SHARE * F.greatest("p.area", "q.area"))
     for fact in FACTS:
         agree = agree & F.coalesce(F.col(f"p.{fact}") == F.col(f"q.{fact}"), F.lit(True))
-    links = near_pairs(shapes, "shape", SAME_PLACE_METRES, agree).unionByName(rows.select(F.col("own").alias("a"), F.col("shape").alias("b")))
+    links = near_pairs(shapes.select("own", *alike), "own", SAME_PLACE_METRES, agree).unionByName(
+        rows.select("shape", F.col("own").alias("a")).join(repeated, "shape").select("a", "b"))
     roots = connected_components(links)
     return rows.join(roots, F.col("own") == F.col("node"), "left").withColumn("flat", F.coalesce("root", "own")).drop("node", "root", "own", "shape")
 

@@ -88,6 +88,16 @@ def test_grid_of_polygons_is_not_broadcast(spark, capsys):
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
 
 
+def test_offers_unlike_all_others_make_no_links(spark, monkeypatch):
+    found = []
+    monkeypatch.setattr(flats, "connected_components", lambda links: found.append(links.where("a != b").count()) or connected_components(links))
+    offers = spark.createDataFrame([(f"flat {i}", 50.0 + i, 20.0, 40.0, 2, 1, 1990) for i in range(5)] + [("again", 50.0, 20.0, 40.0, 2, 1, 1990)],
+                                   "id string, latitude double, longitude double, area double, rooms long, floor long, build_year long")
+    groups = flats.same_flats(offers).groupBy("flat").agg(F.sort_array(F.collect_list("id")).alias("ids")).collect()
+    assert found == [1]
+    assert sorted(r.ids for r in groups) == [["again", "flat 0"], *([f"flat {i}"] for i in range(1, 5))]
+
+
 def test_stored_months_keep_only_what_medians_need(spark, tmp_path):
     offers = spark.read.parquet(f"{data_root()}/sf0.001/offer_snapshots.parquet")
     rolling_prices.load_rows(spark, str(tmp_path), offers)
