@@ -49,7 +49,7 @@ def containment_pairs(inner: DataFrame, outer: DataFrame, inner_col: str = "inne
     short_grams = outs.select(
         "outer", F.explode(F.array_union(_grams(F.col("outer"), 1), _grams(F.col("outer"), 2))).alias("inner")
     )
-    short_pairs = short_grams.join(short_inner, "inner", "left_semi").select("inner", "outer")
+    short_pairs = short_grams.join(short_inner.hint("merge"), "inner", "left_semi").select("inner", "outer")
     return long_pairs.unionByName(short_pairs).distinct()
 
 
@@ -61,7 +61,8 @@ def first_related_key(names: DataFrame, keys: DataFrame) -> DataFrame:
     all; an empty key is contained in every name. Returns name_key, code.
     """
     nm = names.select("name_key").distinct()
-    ks = keys.select("name_key", "code")
+    # Keys are as many as districts: sorted for each join, they never pass the driver whole.
+    ks = keys.select("name_key", "code").hint("merge")
     name_in_key = containment_pairs(nm, ks, "name_key", "name_key").join(
         ks.withColumnRenamed("name_key", "outer"), "outer"
     ).select(F.col("inner").alias("name_key"), "code")

@@ -74,7 +74,11 @@ def district_keys(districts: DataFrame) -> DataFrame:
 
 
 class BoundaryMatching:
-    """Matches boundary features to segmented districts by their distinct names, computed once per job."""
+    """Matches boundary features to segmented districts by their distinct names, computed once per job.
+
+    Names and districts grow with the map, and the planner takes them for smaller than they are: all
+    joins sort both sides, so that none collects one on the driver to broadcast it.
+    """
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
@@ -88,13 +92,13 @@ class BoundaryMatching:
 
     def exact(self) -> DataFrame:
         k = self.keys.select("name_key", F.col("code").alias("matched_code"))
-        return self.features.select("shape_id", "name_key").join(k, "name_key", "left")
+        return self.features.select("shape_id", "name_key").join(k.hint("merge"), "name_key", "left")
 
     @cached_property
     def name_matches(self) -> DataFrame:
         """One row per distinct feature name: how it matches, and the matched district's figures."""
         names = self.features.select("name_key").distinct()
-        exact = stored(names.join(self.keys.select("name_key", F.col("code").alias("exact_code")), "name_key", "left"), "feature-names")
+        exact = stored(names.join(self.keys.select("name_key", F.col("code").alias("exact_code")).hint("merge"), "name_key", "left"), "feature-names")
         misses = exact.where(F.col("exact_code").isNull()).select("name_key")
         fallback = first_related_key(misses, self.keys).withColumnRenamed("code", "substring_code")
         kind = (
@@ -102,19 +106,19 @@ class BoundaryMatching:
             .when(F.col("substring_code").isNotNull(), F.lit("substring"))
             .otherwise(F.lit("none"))
         )
-        matched = exact.join(fallback, "name_key", "left").select(
+        matched = exact.join(fallback.hint("merge"), "name_key", "left").select(
             "name_key", kind.alias("match_kind"), F.coalesce("exact_code", "substring_code").alias("matched_code"))
         d = DistrictSegmentation(self.measured).table().select(
             F.col("code").alias("matched_code"), "segment", "tier", "transactions", "mean_area", "net_wage",
             "income_per_area",
         )
-        return stored(matched.join(d, "matched_code", "left"), "name-matches")
+        return stored(matched.join(d.hint("merge"), "matched_code", "left"), "name-matches")
 
     @cached_property
     def matches(self) -> DataFrame:
         """Every feature with its match. Geometry is read only by the jobs that select it."""
         feats = self.features.select("shape_id", "name", "name_key", "is_feature", "geometry", "properties_json")
-        return feats.join(self.name_matches, "name_key")
+        return feats.join(self.name_matches.hint("merge"), "name_key")
 
     def tooltips(self) -> DataFrame:
         m = self.matches

@@ -15,7 +15,7 @@ from marketseg.operators.containment import containing
 from marketseg.operators.kmeans import best_of_restarts
 from marketseg.operators.matching import containment_pairs, first_related_key
 from marketseg.operators.ordinal import add_ordinal
-from marketseg.plans import flats, rolling_prices
+from marketseg.plans import boundaries, flats, rolling_prices
 from marketseg.streaming import offers as streams
 from tests.conftest import data_root
 
@@ -78,6 +78,15 @@ def test_matching_names_to_keys_broadcasts_no_trigrams(spark, capsys):
     assert len(re.findall(r"SortMergeJoin \[gram.*Inner", plan_of(first_related_key(names, keys), capsys))) == 2
 
 
+def test_matching_the_map_broadcasts_no_names_or_districts(spark, sf0001, capsys):
+    matching = boundaries.BoundaryMatching(spark, sf0001)
+    for joined in (matching.exact(), matching.matches):
+        plan = plan_of(joined, capsys)
+        assert "SortMergeJoin [name_key" in plan and "BroadcastHashJoin" not in plan
+    keys = matching.keys
+    assert not re.search(r"BroadcastHashJoin \[(name_key|inner|outer)", plan_of(first_related_key(matching.features.select("name_key"), keys), capsys))
+
+
 def test_grid_of_polygons_is_not_broadcast(spark, capsys):
     points = saved(spark.range(10).select("id", (F.col("id") / 10).alias("longitude"), (F.col("id") / 10).alias("latitude")), "test-points")
     square = "array(array(array(array(0D, 0D), array(0D, 1D), array(1D, 1D), array(1D, 0D), array(0D, 0D))))"
