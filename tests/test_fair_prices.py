@@ -6,8 +6,11 @@ import math
 import random
 import statistics
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from marketseg.operators import nearest
 from marketseg.operators.nearest import with_nearest
 from marketseg.plans import fair_prices
 from marketseg.plans.offers import clean_offers, latest_offers
@@ -51,6 +54,31 @@ def test_nearest_rows_around_the_globe(spark):
     assert with_nearest(frame.limit(0), ["kind"], "key", "value", 5).count() == 0
 
 
+def test_nearest_rows_across_many_small_tiles(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "CROWDED", 6)
+    draw, rows = random.Random(5), []
+    for n in range(900):
+        spread = 10.0 ** -draw.uniform(0, 5)
+        rows.append(("a" if n % 4 else "b", f"k{n:03}", 52.2 + draw.gauss(0, spread), draw.choice([0.0, 179.999, -179.999]) + draw.uniform(0, spread), float(n)))
+    rows += [("a", f"grid{n:02}", 10.0 + n // 8, 20.0, float(n)) for n in range(64)] + [("a", "beyond", 91.0, 10.0, 1.0), ("a", "pole", 90.0, 180.0, 2.0)]
+    frame = spark.createDataFrame(rows, "kind string, key string, latitude double, longitude double, value double")
+    assert_same(with_nearest(frame, ["kind"], "key", "value", 5).collect(), brute_force(rows, 5))
+
+
+def test_each_place_visits_few_tiles(spark):
+    draw = random.Random(7)
+    spots = [(draw.uniform(50, 51), draw.uniform(20, 21)) for _ in range(20_000)]
+    frame = spark.createDataFrame([("a", *s, [1]) for s in spots], "kind string, latitude double, longitude double, first array<int>")
+    places = frame.withColumns({"group": F.xxhash64("kind"), **nearest._grid_position()})
+    crowded = nearest._crowded_tiles(places, nearest.CROWDED)
+    at = places.select("group", "row", "column").toPandas().to_numpy().T
+    tiles = nearest._own_tiles(*at, crowded)
+    # Eleven of 20,000 places lie within about 1.6 km.
+    around = nearest._tiles_around(*at, np.full(len(spots), 1600.0), crowded)
+    assert max(np.unique(tiles, return_counts=True)[1]) <= nearest.CROWDED
+    assert all(t in a for t, a in zip(tiles, around)) and sum(map(len, around)) < 2 * len(spots)
+
+
 def test_fair_prices_equal_brute_force(spark, sf001):
     table = read_offer_table(spark, f"{sf001}/offer_snapshots.parquet", (*OFFER_COLUMNS, "rooms"))
     rows = clean_offers(latest_offers(table, ("rooms",)), ("rooms",)).dropna(subset=["latitude", "longitude"]).collect()
