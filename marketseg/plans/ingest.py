@@ -22,6 +22,9 @@ STATE_COLUMNS = ("id", "city", "snapshot_date", "price", "area", "latitude", "lo
 # Seen line identities, one folder per merge and per file: root/lines/merge=<tag>/file_name=<name>/.
 LINES_SCHEMA = "id string, row_no bigint, merge string, file_name string"
 
+# Up to so many rows of a batch go to all tasks, to be looked up where the stored rows lie.
+FEW_ROWS = 300_000
+
 
 def _merge_tag(path: str) -> str:
     """The tag of a merge: the folder name of the current table it committed."""
@@ -46,6 +49,20 @@ def _seen_lines(spark: SparkSession, root: str, batch_files: list[str]) -> DataF
     return lines.where(F.col("merge").isin(tags) & F.col("file_name").isin(batch_files)).select("file_name", "row_no")
 
 
+def _new_lines(batch_lines: DataFrame, seen: DataFrame) -> DataFrame:
+    """The lines of a batch that no earlier merge has seen.
+
+    A batch mostly brings new files and some late lines of old ones. The stored lines of an old file are
+    many more than those, so they stay in place unless the batch repeats much of what was merged.
+    """
+    line = ["file_name", "row_no"]
+    old_files = [r["file_name"] for r in seen.select("file_name").distinct().collect()]
+    again = batch_lines.where(F.col("file_name").isin(old_files)).select(*line)
+    if again.count() <= FEW_ROWS:
+        seen = F.broadcast(seen.join(F.broadcast(again), line, "left_semi"))
+    return batch_lines.distinct().join(seen, line, "left_anti")
+
+
 def merge_batch(spark: SparkSession, root: str, batch: DataFrame, version: int | None = None) -> str:
     """Merge one batch of landing rows into the current-offers table under `root`.
 
@@ -56,7 +73,8 @@ def merge_batch(spark: SparkSession, root: str, batch: DataFrame, version: int |
 
     Per batch, only the batch's own new lines are appended, and only the lines
     of the batch's files are scanned; the current table (one row per id) is
-    rewritten by one aggregate over it and the batch. Each merge commits a new
+    rewritten by one aggregate over it and the batch, or, for a small batch,
+    over the batch's ids only, while all other rows are copied. Each merge commits a new
     version, and its lines count only once that commit exists. Versions count
     on from the newest committed one, so later runs go on with a kept table; a
     `version` that is not above it is an error.
@@ -68,11 +86,11 @@ def merge_batch(spark: SparkSession, root: str, batch: DataFrame, version: int |
         raise ValueError(f"version {version} of the current offers is taken; the newest is {newest}")
     rows = batch.select(*STATE_COLUMNS)
     prev = latest_path(spark, root, "current")
-    batch_lines = rows.select("id", "file_name", "row_no").distinct()
+    batch_lines = rows.select("id", "file_name", "row_no")
     # File names of one batch: as many as the files it was loaded from.
     batch_files = [r["file_name"] for r in batch_lines.select("file_name").distinct().collect()]
     seen = _seen_lines(spark, root, batch_files) if prev else None
-    new_lines = batch_lines if seen is None else batch_lines.join(seen, ["file_name", "row_no"], "left_anti")
+    new_lines = batch_lines.distinct() if seen is None else _new_lines(batch_lines, seen)
 
     def write(path: str) -> None:
         tag = _merge_tag(path)
@@ -81,7 +99,13 @@ def merge_batch(spark: SparkSession, root: str, batch: DataFrame, version: int |
         )
         added = spark.read.schema(LINES_SCHEMA).parquet(f"{root}/lines").where(F.col("merge") == tag)
         state = spark.read.parquet(prev) if prev else None
-        _current_table(rows, added, state).write.parquet(path)
+        if state is None or rows.count() > FEW_ROWS:
+            _current_table(rows, added, state).write.parquet(path)
+            return
+        ids = F.broadcast(rows.select(F.col("id").alias("batch_id")).distinct())
+        in_batch = F.col("id").eqNullSafe(F.col("batch_id"))
+        merged = _current_table(rows, added, state.join(ids, in_batch, "left_semi"))
+        merged.unionByName(state.join(ids, in_batch, "left_anti")).write.parquet(path)
 
     return publish(spark, root, "current", write, version)
 

@@ -234,6 +234,28 @@ def test_refresh_grouping_does_not_change_the_table(spark, sf0001):
     assert by_file.exceptAll(by_month).isEmpty() and by_month.exceptAll(by_file).isEmpty()
 
 
+def test_small_batch_leaves_other_offers_in_place(spark, sf0001, monkeypatch):
+    landing = offers.landing_rows(offers.offers(spark, sf0001))
+    late, aggregate, stored_rows = F.col("row_no") % 50 == 0, ingest._current_table, []
+
+    def counted(rows, added, state):
+        stored_rows.append(0 if state is None else state.count())
+        return aggregate(rows, added, state)
+
+    monkeypatch.setattr(ingest, "_current_table", counted)
+    tables = []
+    for few in (ingest.FEW_ROWS, 0):
+        monkeypatch.setattr(ingest, "FEW_ROWS", few)
+        root = tempfile.mkdtemp(prefix="current-")
+        for batch in (landing.where(~late), landing.where(late), landing.where(late)):
+            path = ingest.merge_batch(spark, root, batch)
+        tables.append(spark.read.parquet(path))
+    once = spark.read.parquet(ingest.merge_batch(spark, tempfile.mkdtemp(prefix="current-"), landing))
+    for table in tables:
+        assert table.exceptAll(once).isEmpty() and once.exceptAll(table).isEmpty()
+    assert 0 < stored_rows[1] <= landing.where(late).select("id").distinct().count() < stored_rows[4]
+
+
 def test_approximations_within_bounds(spark, sf001):
     clean = offers.filter_price_outliers(spark, sf001).collect()
     by_city: dict = {}
