@@ -1,9 +1,10 @@
 """The price history of every sale offer, kept in a stored table that each monthly load extends and corrects.
 
-The table is split by a hash of the offer id. A load rewrites only the parts that its rows fall into
-and then commits a new list of parts, so readers see either the old state or the new one. Each
-version of a price keeps the rows it stands for: a row that arrives late can still split, join or
-move versions, and a month loaded again changes nothing.
+A load adds its own rows to the stored ones, and writes the versions anew of just the offers that it
+brings: an offer's versions are those of the last load that had it. All other offers stay as they lie. The rows
+behind the versions are kept: one that arrives late can still split, join or move versions, and a
+month loaded again changes nothing. What a load wrote counts once it is on the committed list of
+loads, so readers see either the old state or the new one.
 """
 
 from __future__ import annotations
@@ -16,68 +17,83 @@ from pyspark.sql import functions as F
 
 from marketseg.functions.numbers import nan_to_null
 from marketseg.operators.dedup import latest_per_key
-from marketseg.plans.offers import MONTHLY_CTE_SQL, SALE_CTE_SQL, monthly_versions, offers
+from marketseg.plans.offers import MONTHLY_CTE_SQL, SALE_CTE_SQL, offers
 from marketseg.session import work_dir
 from marketseg.sources.sinks import latest_path, publish
+from marketseg.sources.snapshots import sale_rows
 
 PARTS = 16
-SEEN = ("snapshot_date", "price", "loaded_at", "row_no", "file_name")
-HISTORY_SCHEMA = ("id string, valid_from date, valid_to date, price double, months bigint, change double, "
-                  "seen array<struct<snapshot_date: date, price: double, loaded_at: timestamp, row_no: bigint, file_name: string>>")
+# Tasks that share the offers of one part; each writes a file of its own.
+SHARES = 16
+# What decides between rows of the same offer and month, newest last.
+ARRIVAL = ("loaded_at", "row_no", "file_name")
+# An offer with the part and share that its id falls into: rows of equal offers lie together after one move.
+OFFER = ("part", "share", "id")
+SEEN_SCHEMA = "share int, id string, snapshot_date date, price double, loaded_at timestamp, row_no bigint, file_name string, load string, part int"
+VERSION_COLUMNS = ("id", "valid_from", "valid_to", "price", "months", "change")
+VERSION_SCHEMA = "id string, valid_from date, valid_to date, price double, months bigint, change double, load string, part int"
 
 
 def observed(offer_rows: DataFrame) -> DataFrame:
     """The newest sale row of each offer and snapshot month, with what decides between it and later arrivals."""
-    return monthly_versions(offer_rows).select("id", *SEEN).withColumn("price", nan_to_null(F.col("price")))
+    rows = sale_rows(offer_rows).select("id", "snapshot_date", "price", *ARRIVAL)
+    return latest_per_key(rows, ["id", "snapshot_date"], ARRIVAL).withColumn("price", nan_to_null(F.col("price")))
 
 
 def versions(rows: DataFrame) -> DataFrame:
     """Neighbouring months of an offer with equal prices as one version each; null prices equal each other.
 
-    `rows` has at most one row per id and month, so an id never holds more rows than there are months.
+    `rows` has at most one row per offer and month, so an offer never holds more rows than there are months.
     """
-    months = Window.partitionBy("id").orderBy("snapshot_date")
-    begins = F.lag("snapshot_date").over(months).isNull() | ~F.col("price").eqNullSafe(F.lag("price").over(months))
-    numbered = rows.withColumn("begins", begins.cast("int")).withColumn("version", F.sum("begins").over(months))
-    grouped = numbered.groupBy("id", "version").agg(
-        F.min("snapshot_date").alias("valid_from"), F.first("price").alias("price"), F.count("*").alias("months"),
-        F.sort_array(F.collect_list(F.struct(*SEEN))).alias("seen"))
-    in_turn = Window.partitionBy("id").orderBy("valid_from")
-    return grouped.select("id", "valid_from", F.lead("valid_from").over(in_turn).alias("valid_to"), "price", "months",
-                          (F.col("price") - F.lag("price").over(in_turn)).alias("change"), "seen")
+    months = Window.partitionBy(*OFFER).orderBy("snapshot_date")
+    before = F.lag("price").over(months)
+    # The month before a version belongs to the previous one, so its price is that version's.
+    numbered = rows.select(*OFFER, "snapshot_date", "price", F.row_number().over(months).alias("n"), F.count("*").over(Window.partitionBy(*OFFER)).alias("all"),
+                           (F.lag("snapshot_date").over(months).isNull() | ~F.col("price").eqNullSafe(before)).alias("begins"),
+                           (F.col("price") - before).alias("change"))
+    return numbered.where("begins").select(
+        *OFFER, F.col("snapshot_date").alias("valid_from"), F.lead("snapshot_date").over(months).alias("valid_to"), "price",
+        (F.coalesce(F.lead("n").over(months), F.col("all") + 1) - F.col("n")).cast("long").alias("months"), "change")
 
 
-def _parts(spark: SparkSession, root: str) -> dict[int, str]:
-    """The folder of each stored part, as last committed; at most as many as the table has parts."""
-    path = latest_path(spark, root, "parts")
-    return {} if path is None else {r.part: r.path for r in spark.read.parquet(path).collect()}
+def _loads(spark: SparkSession, root: str) -> list[str]:
+    """The names of the loads in the table as last committed, oldest first."""
+    path = latest_path(spark, root, "loads")
+    return [] if path is None else sorted(r.load for r in spark.read.parquet(path).collect())
 
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:
-    """The stored table as last committed."""
-    paths = _parts(spark, root).values()
-    return spark.read.schema(HISTORY_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], HISTORY_SCHEMA)
+    """The stored table as last committed: the versions of each offer from the last load that had it."""
+    if not (loads := _loads(spark, root)):
+        return spark.createDataFrame([], VERSION_SCHEMA).select(*VERSION_COLUMNS)
+    written = spark.read.schema(VERSION_SCHEMA).parquet(f"{root}/versions").where(F.col("load").isin(loads))
+    last = F.max("load").over(Window.partitionBy("id"))
+    return written.withColumn("last", last).where("load = last").select(*VERSION_COLUMNS)
 
 
 def load_prices(spark: SparkSession, root: str, batch: DataFrame, parts: int = PARTS) -> list[int]:
-    """Merge the offer rows of one load into the table under `root`, and return the numbers of the parts rewritten.
+    """Merge the offer rows of one load into the table under `root`, and return the numbers of the parts it adds to.
 
-    `parts` must stay the same for a table; more of them make late rows cheaper, and the table's files smaller.
+    Offers are split into parts by a hash of their id, and a load reads only the parts that its rows fall into.
+    `parts` must stay the same for a table; more of them make small loads cheaper, and the table's files smaller.
     """
-    part = F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int").alias("part")
-    rows, held = observed(batch).persist(), _parts(spark, root)
-    touched = sorted(r.part for r in rows.select(part).distinct().collect())
+    part, share = F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"), F.pmod(F.hash("id"), F.lit(SHARES))
+    loads = _loads(spark, root)
+    load = f"{len(loads):06}-{uuid.uuid4().hex}"
+    fresh = observed(batch).withColumns({"part": part, "share": share})
+    fresh.repartition("part", "share").write.partitionBy("part").parquet(f"{root}/seen/load={load}")
+    # Read from its own folder, so that the planner knows the size of a small load and moves no stored rows for it.
+    brought = spark.read.schema("id string, part int").parquet(f"{root}/seen/load={load}")
+    touched = sorted(r.part for r in brought.select("part").distinct().collect())
     if not touched:
         return []
-    merged = rows
-    if stored := [held[p] for p in touched if p in held]:
-        kept = spark.read.schema(HISTORY_SCHEMA).parquet(*stored).select("id", F.explode("seen").alias("row")).select("id", "row.*")
-        merged = latest_per_key(rows.unionByName(kept), ["id", "snapshot_date"], ("loaded_at", "row_no", "file_name"))
-    folder = f"{root}/history/{uuid.uuid4().hex}"
-    versions(merged).withColumn("part", part).repartition("part").write.partitionBy("part").parquet(folder)
-    rows.unpersist()
-    listed = sorted((held | {p: f"{folder}/part={p}" for p in touched}).items())
-    publish(spark, root, "parts", lambda path: spark.createDataFrame(listed, "part int, path string").coalesce(1).write.parquet(path))
+    seen = spark.read.schema(SEEN_SCHEMA).parquet(f"{root}/seen")
+    known = seen.where(F.col("load").isin([*loads, load]) & F.col("part").isin(touched)).drop("load")
+    offer = brought.select(F.col("id").alias("brought"))
+    rows = known.join(offer, F.col("id").eqNullSafe(F.col("brought")), "left_semi").repartition("part", "share")
+    newest = latest_per_key(rows, [*OFFER, "snapshot_date"], ARRIVAL)
+    versions(newest).drop("share").write.partitionBy("part").parquet(f"{root}/versions/load={load}")
+    publish(spark, root, "loads", lambda path: spark.createDataFrame([(x,) for x in [*loads, load]], "load string").coalesce(1).write.parquet(path))
     return touched
 
 
@@ -93,7 +109,7 @@ def offer_price_history(spark: SparkSession, tables_dir: str, root: str | None =
     root, rows = root or work_dir(spark, "offer_price_history"), offers(spark, tables_dir)
     for start, end in load_months(rows):
         load_prices(spark, root, rows.where((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end))))
-    return read_history(spark, root).drop("seen")
+    return read_history(spark, root)
 
 
 OFFER_PRICE_HISTORY_SQL = f"""

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
+
+import pyarrow.parquet as pq
 
 from marketseg.plans import price_history
 from marketseg.session import work_dir
@@ -45,3 +48,15 @@ def test_nothing_loaded(spark):
     root = work_dir(spark, "history-test")
     assert price_history.load_prices(spark, root, spark.createDataFrame([], SCHEMA)) == []
     assert price_history.read_history(spark, root).count() == 0
+
+
+def test_a_load_leaves_other_offers_in_place(spark):
+    root = work_dir(spark, "history-test")
+    stored = lambda: {f: pq.read_metadata(f).num_rows for f in Path(root.removeprefix("file:")).rglob("*.parquet")}
+    price_history.load_prices(spark, root, spark.createDataFrame([row(1, f"o{i}", 100.0 + i, 1, i) for i in range(500)], SCHEMA), parts=1)
+    before = stored()
+    price_history.load_prices(spark, root, spark.createDataFrame([row(2, "o7", 90.0, 2)], SCHEMA), parts=1)
+    assert sum(n for f, n in stored().items() if f not in before) < 20
+    found = price_history.read_history(spark, root).collect()
+    assert len(found) == 501 and sum(r.valid_to is None for r in found) == 500
+    assert sorted((r.valid_from.month, r.price, r.change) for r in found if r.id == "o7") == [(1, 107.0, None), (2, 90.0, -17.0)]
