@@ -27,11 +27,14 @@ PARTS = 16
 SHARES = 16
 # What decides between rows of the same offer and month, newest last.
 ARRIVAL = ("loaded_at", "row_no", "file_name")
+# A load of at most this many rows looks its offers up in the stored rows, so that only theirs are moved.
+FEW = 250_000
 # An offer with the part and share that its id falls into: rows of equal offers lie together after one move.
-OFFER = ("part", "share", "id")
+# The id stands first, as sorting is fastest where the first column differs.
+OFFER = ("id", "part", "share")
 SEEN_SCHEMA = "share int, id string, snapshot_date date, price double, loaded_at timestamp, row_no bigint, file_name string, load string, part int"
 VERSION_COLUMNS = ("id", "valid_from", "valid_to", "price", "months", "change")
-VERSION_SCHEMA = "id string, valid_from date, valid_to date, price double, months bigint, change double, load string, part int"
+VERSION_SCHEMA = "id string, valid_from date, valid_to date, price double, months bigint, change double, load string"
 
 
 def observed(offer_rows: DataFrame) -> DataFrame:
@@ -52,10 +55,17 @@ def versions(rows: DataFrame) -> DataFrame:
                            (F.lag("snapshot_date").over(months).isNull() | ~F.col("price").eqNullSafe(before)).alias("begins"),
                            (F.col("price") - before).alias("change"))
     return numbered.where("begins").select(
-        *OFFER, F.col("snapshot_date").alias("valid_from"), F.lead("snapshot_date").over(months).alias("valid_to"), "price",
+        "id", F.col("snapshot_date").alias("valid_from"), F.lead("snapshot_date").over(months).alias("valid_to"), "price",
         (F.coalesce(F.lead("n").over(months), F.col("all") + 1) - F.col("n")).cast("long").alias("months"), "change")
 
 
+def changed_versions(known: DataFrame, load: str) -> DataFrame:
+    """The versions of each offer for which `load` brought a row that counts, from all `known` rows; these are moved once."""
+    newest = latest_per_key(known.repartition("part", "share"), [*OFFER, "snapshot_date"], ARRIVAL)
+    last = F.max("load").over(Window.partitionBy(*OFFER))
+    return versions(newest.withColumn("last", last).where(F.col("last") == load))
+
+
 def _loads(spark: SparkSession, root: str) -> list[str]:
     """The names of the loads in the table as last committed, oldest first."""
     path = latest_path(spark, root, "loads")
@@ -82,17 +92,16 @@ def load_prices(spark: SparkSession, root: str, batch: DataFrame, parts: int = P
     load = f"{len(loads):06}-{uuid.uuid4().hex}"
     fresh = observed(batch).withColumns({"part": part, "share": share})
     fresh.repartition("part", "share").write.partitionBy("part").parquet(f"{root}/seen/load={load}")
-    # Read from its own folder, so that the planner knows the size of a small load and moves no stored rows for it.
     brought = spark.read.schema("id string, part int").parquet(f"{root}/seen/load={load}")
-    touched = sorted(r.part for r in brought.select("part").distinct().collect())
-    if not touched:
+    counts = {r["part"]: r["count"] for r in brought.groupBy("part").count().collect()}
+    if not (touched := sorted(counts)):
         return []
     seen = spark.read.schema(SEEN_SCHEMA).parquet(f"{root}/seen")
-    known = seen.where(F.col("load").isin([*loads, load]) & F.col("part").isin(touched)).drop("load")
-    offer = brought.select(F.col("id").alias("brought"))
-    rows = known.join(offer, F.col("id").eqNullSafe(F.col("brought")), "left_semi").repartition("part", "share")
-    newest = latest_per_key(rows, [*OFFER, "snapshot_date"], ARRIVAL)
-    versions(newest).drop("share").write.partitionBy("part").parquet(f"{root}/versions/load={load}")
+    known = seen.where(F.col("load").isin([*loads, load]) & F.col("part").isin(touched))
+    if sum(counts.values()) <= FEW:
+        offer = F.broadcast(brought.select(F.col("id").alias("brought")))
+        known = known.join(offer, F.col("id").eqNullSafe(F.col("brought")), "left_semi")
+    changed_versions(known, load).write.parquet(f"{root}/versions/load={load}")
     publish(spark, root, "loads", lambda path: spark.createDataFrame([(x,) for x in [*loads, load]], "load string").coalesce(1).write.parquet(path))
     return touched
 

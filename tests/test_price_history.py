@@ -60,3 +60,19 @@ def test_a_load_leaves_other_offers_in_place(spark):
     found = price_history.read_history(spark, root).collect()
     assert len(found) == 501 and sum(r.valid_to is None for r in found) == 500
     assert sorted((r.valid_from.month, r.price, r.change) for r in found if r.id == "o7") == [(1, 107.0, None), (2, 90.0, -17.0)]
+
+
+def test_a_large_load_moves_stored_rows_once(spark, monkeypatch, capsys):
+    monkeypatch.setattr(price_history, "FEW", 0)
+    root = work_dir(spark, "history-test")
+    price_history.load_prices(spark, root, spark.createDataFrame([row(1, "a", 100.0, 5), row(1, None, 7.0, 5), row(2, "b", 3.0, 5)], SCHEMA), parts=2)
+    price_history.load_prices(spark, root, spark.createDataFrame([row(1, "a", 90.0, 4), row(2, None, 8.0, 6)], SCHEMA), parts=2)
+    found = price_history.read_history(spark, root).collect()
+    assert sorted((str(r.id), r.valid_from.month, r.price, r.months, r.change) for r in found) == [
+        ("None", 1, 7.0, 1, None), ("None", 2, 8.0, 1, 1.0), ("a", 1, 100.0, 1, None), ("b", 2, 3.0, 1, None)]
+    # The older row of "a" changes nothing, so only the offer without an id is written again.
+    assert spark.read.parquet(f"{root}/versions").count() == 5
+    known = spark.read.schema(price_history.SEEN_SCHEMA).parquet(f"{root}/seen")
+    capsys.readouterr()
+    price_history.changed_versions(known, "x").explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1
