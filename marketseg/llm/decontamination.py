@@ -7,13 +7,11 @@ documents are probed for it, and each candidate place is checked against the win
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
 from marketseg.llm.common import saved, utf8
 
@@ -21,6 +19,7 @@ WINDOW_WORDS = 13
 SHINGLE_WORDS = 5
 # Benchmark windows that are broadcast at a time, about 100 MB; more of them are scanned for in further passes.
 BLOCK_WINDOWS = 200_000
+FOUND = "struct<hit:binary,items:array<string>,n_words:bigint,n_hit:bigint>"
 
 # Digits, letters of ASCII in lower case, and all bytes of other characters form words.
 _FOLD = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)).lower()
@@ -53,20 +52,14 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
 
 def _shingle_counts(texts: DataFrame, wanted: set[tuple[bytes, ...]]) -> dict[tuple[bytes, ...], int]:
     """Occurrences of the wanted shingles in all texts."""
-    sent = texts.sparkSession.sparkContext.broadcast(wanted)
+    sent, lengths = texts.sparkSession.sparkContext.broadcast(wanted), {len(s) for s in wanted}
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        members, counts = sent.value, Counter()
-        lengths = {len(s) for s in members}
-        for batch in batches:
-            for text in batch.column("text").to_pylist():
-                words = words_of(text)
-                for length in lengths:
-                    counts.update(filter(members.__contains__, shingles(words, length)))
-        yield pa.RecordBatch.from_arrays([pa.array([b" ".join(s) for s in counts], pa.binary()), pa.array(counts.values(), pa.int64())],
-                                         ["shingle", "n"])
+    @F.udf("array<binary>", useArrow=False)
+    def occurring(text: bytes) -> list[bytes]:
+        words = words_of(bytes(text))
+        return [b" ".join(s) for length in lengths for s in filter(sent.value.__contains__, shingles(words, length))]
 
-    counted = texts.select("text").mapInArrow(count, "shingle binary, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
+    counted = texts.select(F.explode(occurring.asNondeterministic()("text")).alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"))
     return {tuple(bytes(r.shingle).split(b" ")): r.n for r in counted.collect()}
 
 
@@ -84,35 +77,27 @@ def _index_by_rarest(windows: dict[bytes, set[str]], texts: DataFrame) -> dict:
 
 
 def _scan(documents: DataFrame, index: dict) -> DataFrame:
-    """Add the places and items of the index's windows to hit, one byte per word, and items."""
+    """Add the places and items of the index's windows to `found`: hit, one byte per word, and items.
+
+    Only texts and what was found go to Python, a hundred rows at a time; all other columns stay with Spark.
+    """
     sent = documents.sparkSession.sparkContext.broadcast(index)
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hits, all_items, n_words = [], [], []
-            for text, hit, items in zip(*(batch.column(c).to_pylist() for c in ("text", "hit", "items"))):
-                words = words_of(text)
-                hit, items = bytearray(hit or b""), set(items or ())
-                for length, windows in sent.value.items():
-                    for at in [i for i, s in enumerate(shingles(words, length)) if s in windows]:
-                        for offset, window, found in windows[tuple(words[at:at + length])]:
-                            start, end = at - offset, at - offset + len(window)
-                            if start >= 0 and end <= len(words) and words[start:end] == window:
-                                hit = hit or bytearray(len(words))
-                                hit[start:end] = b"\1" * len(window)
-                                items |= found
-                hits.append(bytes(hit))
-                all_items.append(sorted(items))
-                n_words.append(len(words))
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in kept.fieldNames()), pa.array(hits, pa.binary()), pa.array(all_items, pa.list_(pa.string())),
-                 pa.array(n_words, pa.int64()), pa.array([h.count(1) for h in hits], pa.int64())],
-                schema.fieldNames())
-
-    kept = documents.drop("hit", "items", "n_words", "n_hit").schema
-    schema = StructType([*kept, StructField("hit", BinaryType()), StructField("items", ArrayType(StringType())),
-                         StructField("n_words", LongType()), StructField("n_hit", LongType())])
-    return documents.drop("n_words", "n_hit").mapInArrow(scan, schema)
+    @F.udf(FOUND, useArrow=False)
+    def scan(text: bytes, hit: bytes | None, items: list[str] | None) -> tuple[bytes, list[str], int, int]:
+        words = words_of(bytes(text))
+        hit, items = bytearray(hit or b""), set(items or ())
+        for length, windows in sent.value.items():
+            for at in [i for i, s in enumerate(shingles(words, length)) if s in windows]:
+                for offset, window, found in windows[tuple(words[at:at + length])]:
+                    start, end = at - offset, at - offset + len(window)
+                    if start >= 0 and end <= len(words) and words[start:end] == window:
+                        hit = hit or bytearray(len(words))
+                        hit[start:end] = b"\1" * len(window)
+                        items |= found
+        return bytes(hit), sorted(items), len(words), hit.count(1)
+
+    return documents.withColumn("found", scan.asNondeterministic()("text", "found.hit", "found.items"))
 
 
 def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, block: int = BLOCK_WINDOWS, keep: Sequence[Column] = ()) -> DataFrame:
@@ -124,15 +109,14 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, block: int = B
     """
     windows = saved(benchmark_windows(benchmark), "benchmark-windows")
     blocks = -(-windows.count() // block) or 1
-    found = documents.select("doc_id", utf8(F.col("text")).alias("text"), F.lit(None).cast("binary").alias("hit"),
-                             F.lit(None).cast("array<string>").alias("items"), *keep)
+    found = documents.select("doc_id", utf8(F.col("text")).alias("text"), F.lit(None).cast(FOUND).alias("found"), *keep)
     texts = found
     for number in range(blocks):
         part: dict[bytes, set[str]] = {}
         for r in windows.filter(F.pmod(F.xxhash64("window"), F.lit(blocks)) == number).collect():
             part.setdefault(bytes(r.window), set()).add(r.item_id)
         found = _scan(found, _index_by_rarest(part, texts))
-    return found.drop("text", "hit")
+    return found.select("*", "found.items", "found.n_words", "found.n_hit").drop("text", "found")
 
 
 def contaminated(n_hit="n_hit", n_words="n_words"):

@@ -53,15 +53,12 @@ def fingerprint(text: bytes) -> int:
 
 
 def fingerprints(documents: DataFrame) -> DataFrame:
-    """doc_id and fingerprint of every row; a null text is empty."""
+    """doc_id and fingerprint of every row; a null text is empty.
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = pa.array([fingerprint(t) for t in batch.column("text").to_pylist()], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), found], ["doc_id", "fingerprint"])
-
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", utf8(F.col("text")).alias("text")).mapInArrow(hashed, f"doc_id {kind}, fingerprint bigint")
+    Texts go to Python a hundred at a time, so long ones need little memory.
+    """
+    hashed = F.udf(lambda text: fingerprint(bytes(text)), "bigint", useArrow=False).asNondeterministic()
+    return documents.select("doc_id", hashed(utf8(F.col("text"))).alias("fingerprint"))
 
 
 def _pairs_within_rows(rows_a: np.ndarray, rows_b: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:

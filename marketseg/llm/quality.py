@@ -112,22 +112,26 @@ def fit_quality(documents: DataFrame, labels: DataFrame, metadata: Sequence[str]
     return model
 
 
+def _score(model: FactorisationMachine, documents: DataFrame, metadata: Sequence[str]) -> Column:
+    """Score of each row's text. Texts go to Python a hundred at a time, so long ones need little memory; all other columns stay with Spark."""
+    sent = documents.sparkSession.sparkContext.broadcast(model)
+
+    @F.udf("double", useArrow=False)
+    def score(text: bytes, values: list[float | None]) -> float:
+        return float(sent.value.score(*features(bytes(text), values)))
+
+    # Spark computes a column like this once a row, however often it is used.
+    return score.asNondeterministic()(*_inputs(documents, metadata))
+
+
 def quality_scores(documents: DataFrame, labels: DataFrame, metadata: Sequence[str] = METADATA, key: str = "doc_id") -> DataFrame:
     """Score every document from 0 to 1; higher means that label 1 is likelier.
 
     Returns one row per input row: the column `key`, held_out, score and predicted (1 from 0.5 on). Null texts
     score like empty ones, and missing metadata has a value of its own.
     """
-    model = documents.sparkSession.sparkContext.broadcast(fit_quality(documents, labels, metadata))
-
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = [model.value.score(*features(t, m)) for t, m in zip(batch.column("text").to_pylist(), batch.column("metadata").to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column(key), batch.column("held_out"), pa.array(scores, pa.float64())], [key, "held_out", "score"])
-
-    kind = documents.schema[key].dataType.simpleString()
-    return (documents.select(key, held_out().alias("held_out"), *_inputs(documents, metadata))
-            .mapInArrow(judge, f"{key} {kind}, held_out boolean, score double")
+    score = _score(fit_quality(documents, labels, metadata), documents, metadata)
+    return (documents.select(key, held_out().alias("held_out"), score.alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
 
@@ -138,12 +142,4 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def good_documents(documents: DataFrame, labels: DataFrame, metadata: Sequence[str] = METADATA) -> DataFrame:
     """The documents that the classifier accepts. Each row is judged by its own text, and all stay if there are no labels."""
-    model = documents.sparkSession.sparkContext.broadcast(fit_quality(documents, labels, metadata))
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            good = [model.value.score(*features(t, m)) >= 0.5 for t, m in zip(batch.column("text").to_pylist(), batch.column("metadata").to_pylist())]
-            yield batch.select(["document"]).filter(pa.array(good, pa.bool_()))
-
-    rows = documents.select(F.struct("*").alias("document"), *_inputs(documents, metadata))
-    return rows.mapInArrow(keep, rows.select("document").schema).select("document.*")
+    return documents.filter(_score(fit_quality(documents, labels, metadata), documents, metadata) >= 0.5)

@@ -8,8 +8,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from marketseg.llm import decontamination, quality
 from marketseg.llm.common import saved
-from marketseg.llm.near_dedup import _links_through_neighbours, close_fingerprints
+from marketseg.llm.near_dedup import _links_through_neighbours, close_fingerprints, fingerprints
 from marketseg.operators.components import connected_components
 from marketseg.operators.containment import containing
 from marketseg.operators.kmeans import best_of_restarts
@@ -113,3 +114,13 @@ def test_stored_months_keep_only_what_medians_need(spark, tmp_path):
     kept = spark.read.parquet(f"{tmp_path}/loads/*/rows")
     assert not {"latitude", "longitude"} & set(kept.columns)
     assert kept.count() == kept.select("id", "snapshot_date").distinct().count() > 0
+
+
+def test_whole_texts_go_to_python_in_small_lots(spark, capsys):
+    documents = spark.createDataFrame([(i, f"made up text number {i}", "web") for i in range(9)], "doc_id bigint, text string, source string")
+    labels, items = documents.selectExpr("doc_id", "1 AS quality"), documents.selectExpr("doc_id AS item_id", "text").limit(1)
+    for found in (quality.good_documents(documents, labels), quality.quality_scores(documents, labels), fingerprints(documents),
+                  decontamination.clean_documents(documents, items)):
+        plan = plan_of(found, capsys)
+        # Arrow would hold ten thousand texts at once, on both sides.
+        assert plan.count("BatchEvalPython") == 1 and "Arrow" not in plan
